@@ -1,0 +1,2 @@
+-- The snapshot table: cleaned, validated and deduplicated capture lines.
+SELECT * FROM ({snapshot_rows}) s

@@ -1,0 +1,6 @@
+-- Capture time and date of each distinct capture file path.
+SELECT source_path, scraped_at, CAST(scraped_at AS DATE) AS scraped_date FROM (
+    SELECT DISTINCT source_path,
+        CAST(try_strptime(nullif(regexp_extract(source_path, '(\d{8}_\d{6})', 1), ''), '%Y%m%d_%H%M%S') AS TIMESTAMP) AS scraped_at
+    FROM capture_rows
+) p

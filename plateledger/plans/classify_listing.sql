@@ -1,0 +1,5 @@
+-- Auction or fixed price for every capture line, from the raw current offer.
+SELECT source_path, row_pos,
+    CASE WHEN upper(coalesce(trim(current_offer, ' '), '')) IN ('', 'N/A', 'NA', 'NULL', 'NONE') THEN 'fixed_price'
+         ELSE 'auction' END AS listing_type
+FROM capture_rows

@@ -1,0 +1,8 @@
+-- Digit strings recorded both bare and with the 'TI ' prefix.
+WITH totals AS (
+    SELECT plate_number, count(*) AS n, max(current_offer) AS m FROM ({snapshot_rows}) s GROUP BY plate_number
+)
+SELECT d.plate_number AS plate_digits, d.n AS digits_rows, p.n AS prefixed_rows,
+       d.m AS digits_max_offer, p.m AS prefixed_max_offer
+FROM totals d JOIN totals p ON p.plate_number = 'TI ' || d.plate_number
+WHERE regexp_full_match(d.plate_number, '[0-9]+')

@@ -1,0 +1,5 @@
+-- Per capture day, the highest current offer or, failing that, starting price.
+SELECT scraped_date, max(coalesce(current_offer, starting_price)) AS max_offer
+FROM ({snapshot_rows}) s
+GROUP BY scraped_date
+ORDER BY scraped_date

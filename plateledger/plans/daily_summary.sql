@@ -1,0 +1,11 @@
+-- Per capture day: rows, distinct plates, rows per listing type, average and highest offer.
+SELECT scraped_date,
+       count(*) AS rows_count,
+       count(DISTINCT plate_number) AS unique_plates,
+       count(*) FILTER (WHERE listing_type = 'auction') AS auction_rows,
+       count(*) FILTER (WHERE listing_type = 'fixed_price') AS fixed_price_rows,
+       avg(current_offer) AS avg_current_offer,
+       max(current_offer) AS max_current_offer
+FROM ({snapshot_rows}) s
+GROUP BY scraped_date
+ORDER BY scraped_date

@@ -1,0 +1,5 @@
+-- The first line of each (capture file, plate key).
+SELECT source_file, plate_key, arg_min(source_path, (row_pos, source_path)) AS source_path, min(row_pos) AS row_pos
+FROM ({keyed_lines}) k
+WHERE plate_key IS NOT NULL
+GROUP BY source_file, plate_key

@@ -1,0 +1,3 @@
+-- Base name of each distinct capture file path.
+SELECT DISTINCT source_path, regexp_extract(source_path, '([^/\\]*)$', 1) AS source_file
+FROM capture_rows

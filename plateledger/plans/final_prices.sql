@@ -1,0 +1,6 @@
+-- Highest offer per plate over all captures, top 120.
+SELECT plate_number, max(current_offer) AS final_price
+FROM ({snapshot_rows}) s
+GROUP BY plate_number
+ORDER BY final_price DESC NULLS LAST, plate_number
+LIMIT 120

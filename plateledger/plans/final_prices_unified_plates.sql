@@ -1,0 +1,8 @@
+-- Highest offer per plate with a leading 'TI ' dropped before digits, top 120.
+SELECT plate_id, max(current_offer) AS final_price, count(DISTINCT plate_number) AS keys
+FROM (SELECT *, CASE WHEN regexp_full_match(plate_number, 'TI [0-9]+') THEN substr(plate_number, 4)
+                     ELSE plate_number END AS plate_id
+      FROM ({snapshot_rows}) s) u
+GROUP BY plate_id
+ORDER BY final_price DESC NULLS LAST, plate_id
+LIMIT 120

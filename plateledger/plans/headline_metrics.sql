@@ -1,0 +1,6 @@
+-- One row: rows, distinct plates, distinct capture times, newest capture time.
+SELECT count(*) AS rows_count,
+       count(DISTINCT plate_number) AS unique_plates,
+       count(DISTINCT scraped_at) AS snapshots_count,
+       max(scraped_at) AS latest_snapshot
+FROM ({snapshot_rows}) s

@@ -1,0 +1,5 @@
+-- Rows of the newest capture time, highest offers first, numbered.
+SELECT *, row_number() OVER (ORDER BY current_offer DESC NULLS LAST, starting_price DESC NULLS LAST,
+                                      plate_number, source_file) AS position
+FROM ({snapshot_rows}) s
+WHERE scraped_at = (SELECT max(scraped_at) FROM ({snapshot_rows}) m)

@@ -1,0 +1,6 @@
+-- Plate label as layout B's capture writes it: dot to space, white-space runs collapsed, ends stripped.
+SELECT source_path, row_pos,
+       regexp_replace(
+           regexp_replace(replace(coalesce(plate_number, ''), '•', ' '), '[\t\n\x0B\f\r\x{85}\p{Z}]+', ' ', 'g'),
+           '^ | $', '', 'g') AS plate_label
+FROM capture_rows

@@ -1,0 +1,15 @@
+-- Countdown label and remaining seconds of every capture line.
+SELECT source_path, row_pos,
+    nullif(trim(time_to_go, ' '), '') AS time_to_go_label,
+    CASE WHEN upper(coalesce(trim(time_to_go, ' '), '')) IN ('', 'N/A', 'NA', 'NULL', 'NONE') THEN NULL
+         ELSE (
+             SELECT CASE WHEN t <= 2147483647 THEN CAST(t AS INTEGER) END
+             FROM (SELECT CASE WHEN d <= 24855 THEN d * 86400
+                               + coalesce(TRY_CAST(nullif(regexp_extract(time_to_go, '(\d{1,2}):(\d{2}):(\d{2})', 1), '') AS BIGINT), 0) * 3600
+                               + coalesce(TRY_CAST(nullif(regexp_extract(time_to_go, '(\d{1,2}):(\d{2}):(\d{2})', 2), '') AS BIGINT), 0) * 60
+                               + coalesce(TRY_CAST(nullif(regexp_extract(time_to_go, '(\d{1,2}):(\d{2}):(\d{2})', 3), '') AS BIGINT), 0)
+                          END AS t
+                   FROM (SELECT CASE WHEN regexp_extract(time_to_go, '(\d+)\s+giorni', 1) = '' THEN 0
+                                     ELSE TRY_CAST(regexp_extract(time_to_go, '(\d+)\s+giorni', 1) AS BIGINT) END AS d))
+         ) END AS time_to_go_seconds
+FROM capture_rows

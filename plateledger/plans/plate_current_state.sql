@@ -1,0 +1,14 @@
+-- Each plate's first and last sighting, counts, and its state at the last sighting.
+SELECT plate_number, first_seen, last_seen, sightings, sites,
+       last_state.t AS last_listing_type, last_state.p AS last_price, last_state.f AS last_source_file
+FROM (
+    SELECT plate_number,
+           min(scraped_at) AS first_seen,
+           max(scraped_at) AS last_seen,
+           count(*) AS sightings,
+           count(DISTINCT site_code) AS sites,
+           arg_max({'t': listing_type, 'p': coalesce(current_offer, starting_price), 'f': source_file},
+                   (scraped_at, source_file)) AS last_state
+    FROM ({snapshot_sites}) s
+    GROUP BY plate_number
+) g

@@ -1,0 +1,9 @@
+-- Prices by number of digits in the plate, per listing type.
+SELECT CAST(length(regexp_replace(plate_number, '[^0-9]', '', 'g')) AS INTEGER) AS digits,
+       listing_type,
+       count(DISTINCT plate_number) AS plates,
+       count(*) AS rows_count,
+       avg(coalesce(current_offer, starting_price)) AS avg_price,
+       max(coalesce(current_offer, starting_price)) AS max_price
+FROM ({snapshot_rows}) s
+GROUP BY 1, 2

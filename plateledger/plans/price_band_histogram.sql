@@ -1,0 +1,10 @@
+-- Per day, rows and auction rows per effective-price band.
+SELECT scraped_date, band, count(*) AS rows_count, count(*) FILTER (WHERE listing_type = 'auction') AS auction_rows
+FROM (
+    SELECT *, CASE
+        WHEN p IS NULL THEN 'unknown' WHEN p < 500 THEN '0' WHEN p < 1000 THEN '500'
+        WHEN p < 2000 THEN '1000' WHEN p < 5000 THEN '2000' WHEN p < 10000 THEN '5000'
+        WHEN p < 50000 THEN '10000' ELSE '50000' END AS band
+    FROM (SELECT *, coalesce(current_offer, starting_price) AS p FROM ({snapshot_rows}) s) q
+) b
+GROUP BY scraped_date, band

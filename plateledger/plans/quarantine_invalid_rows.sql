@@ -1,0 +1,6 @@
+-- Lines without a plate key or a valid capture time, with the reason.
+SELECT source_path, row_pos, plate_number, starting_price, min_increment, current_offer, time_to_go, offers_number,
+    CASE WHEN plate_key IS NULL AND scraped_at IS NULL THEN 'no_plate_and_capture_time'
+         WHEN plate_key IS NULL THEN 'no_plate' ELSE 'no_capture_time' END AS reason
+FROM ({keyed_lines}) k
+WHERE plate_key IS NULL OR scraped_at IS NULL

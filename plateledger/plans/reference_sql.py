@@ -1,0 +1,37 @@
+"""DuckDB SQL that states what each job returns, used to test the jobs.
+
+Each ``<name>.sql`` file beside this module is one query over the input
+tables, registered as views under their table names. ``{snapshot_rows}``,
+``{snapshot_sites}`` and ``{keyed_lines}`` stand for the shared queries of
+the same names and are expanded by :func:`reference_sql`.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).resolve().parent
+_SHARED = ("snapshot_sites", "keyed_lines", "snapshot_rows")
+
+
+def _read(name: str) -> str:
+    return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def reference_sql(name: str) -> str:
+    """The expanded SQL text of the query ``name``."""
+    text = _read(name)
+    for shared in _SHARED:
+        token = "{" + shared + "}"
+        if token in text:
+            text = text.replace(token, "\n" + _read(shared) + "\n")
+    for shared in _SHARED:
+        token = "{" + shared + "}"
+        if token in text:
+            text = text.replace(token, "\n" + _read(shared) + "\n")
+    return text
+
+
+def available() -> list[str]:
+    """Names of all queries that have reference SQL."""
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in _SHARED)

@@ -1,0 +1,4 @@
+-- Plate key of every capture line.
+SELECT source_path, row_pos,
+       nullif(trim(regexp_replace(coalesce(plate_number, ''), '[^0-9A-Za-z ]', '', 'g'), ' '), '') AS plate_key
+FROM capture_rows

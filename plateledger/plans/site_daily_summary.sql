@@ -1,0 +1,12 @@
+-- Daily summary per listing site.
+SELECT site_code, scraped_date,
+       count(DISTINCT source_file) AS captures,
+       count(*) AS rows_count,
+       count(DISTINCT plate_number) AS unique_plates,
+       count(*) FILTER (WHERE listing_type = 'auction') AS auction_rows,
+       count(*) FILTER (WHERE listing_type = 'fixed_price') AS fixed_price_rows,
+       avg(current_offer) AS avg_current_offer,
+       max(current_offer) AS max_current_offer
+FROM ({snapshot_sites}) s
+GROUP BY site_code, scraped_date
+ORDER BY site_code, scraped_date

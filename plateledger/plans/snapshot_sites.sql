@@ -1,0 +1,5 @@
+-- Snapshot rows with the site whose code, followed by '_', is the longest prefix of the file name.
+SELECT s.*,
+       (SELECT arg_max(c.site_code, length(c.site_code)) FROM capture_sites c
+        WHERE starts_with(s.source_file, c.site_code || '_')) AS site_code
+FROM ({snapshot_rows}) s

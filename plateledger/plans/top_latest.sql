@@ -1,0 +1,8 @@
+-- Plates and effective prices of the newest capture, top 15.
+SELECT plate_number, price FROM (
+    SELECT plate_number, coalesce(current_offer, starting_price) AS price, source_file
+    FROM ({snapshot_rows}) s
+    WHERE scraped_at = (SELECT max(scraped_at) FROM ({snapshot_rows}) m)
+    ORDER BY price DESC NULLS LAST, plate_number, source_file
+    LIMIT 15
+) t

@@ -1,0 +1,9 @@
+-- Per day, plates whose highest offer ranks in the top three, ties included.
+SELECT scraped_date, plate_number, day_offer, CAST(rank AS INTEGER) AS rank FROM (
+    SELECT scraped_date, plate_number, day_offer,
+           rank() OVER (PARTITION BY scraped_date ORDER BY day_offer DESC) AS rank
+    FROM (SELECT scraped_date, plate_number, max(current_offer) AS day_offer
+          FROM ({snapshot_rows}) s
+          WHERE listing_type = 'auction' AND current_offer IS NOT NULL
+          GROUP BY scraped_date, plate_number) d
+) r WHERE rank <= 3

@@ -1,0 +1,8 @@
+-- Weekly totals for every combination of week, site and listing type.
+SELECT CAST(grouping(week_start) + 2 * grouping(site_code) + 4 * grouping(listing_type) AS INTEGER) AS level,
+       week_start, site_code, listing_type,
+       count(*) AS rows_count,
+       count(DISTINCT plate_number) AS unique_plates,
+       max(coalesce(current_offer, starting_price)) AS max_price
+FROM (SELECT *, CAST(date_trunc('week', scraped_date) AS DATE) AS week_start FROM ({snapshot_sites}) s) w
+GROUP BY CUBE (week_start, site_code, listing_type)
