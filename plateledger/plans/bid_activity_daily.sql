@@ -1,0 +1,10 @@
+-- Per capture day, bids added to auctions since their previous sighting at the site.
+SELECT scraped_date,
+       CAST(sum(greatest(offers_number - prev_offers, 0)) AS BIGINT) AS new_bids,
+       count(DISTINCT CASE WHEN offers_number > prev_offers THEN (site_code, plate_number) END) AS auctions_with_bids,
+       count(*) AS sightings
+FROM (SELECT *, lag(offers_number) OVER w AS prev_offers, row_number() OVER w AS n
+      FROM ({sightings}) r WHERE listing_type = 'auction'
+      WINDOW w AS (PARTITION BY site_code, plate_number ORDER BY capture_idx)) q
+WHERE n > 1 AND offers_number IS NOT NULL AND prev_offers IS NOT NULL
+GROUP BY scraped_date

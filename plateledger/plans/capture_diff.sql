@@ -1,0 +1,13 @@
+-- Plates added or removed between a capture and the site's previous capture.
+WITH r AS ({sightings}),
+caps AS (SELECT DISTINCT site_code, source_file, capture_idx, capture_at FROM (
+    SELECT site_code, source_file, capture_idx, min(scraped_at) OVER (PARTITION BY source_file) AS capture_at FROM r) c)
+SELECT c.site_code, c.source_file, c.scraped_at, 'added' AS change, c.plate_number
+FROM r c
+WHERE NOT EXISTS (SELECT 1 FROM r p WHERE p.site_code IS NOT DISTINCT FROM c.site_code
+                  AND p.plate_number = c.plate_number AND p.capture_idx = c.capture_idx - 1)
+UNION ALL
+SELECT n.site_code, n.source_file, n.capture_at AS scraped_at, 'removed' AS change, p.plate_number
+FROM r p JOIN caps n ON n.site_code IS NOT DISTINCT FROM p.site_code AND n.capture_idx = p.capture_idx + 1
+WHERE NOT EXISTS (SELECT 1 FROM r c WHERE c.site_code IS NOT DISTINCT FROM p.site_code
+                  AND c.plate_number = p.plate_number AND c.capture_idx = p.capture_idx + 1)

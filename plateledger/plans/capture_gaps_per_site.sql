@@ -1,0 +1,15 @@
+-- Gaps of more than 36 hours between consecutive capture times of a site.
+WITH t AS (
+    SELECT DISTINCT
+        (SELECT arg_max(c.site_code, length(c.site_code)) FROM capture_sites c
+         WHERE starts_with(regexp_extract(k.source_path, '([^/\\]*)$', 1), c.site_code || '_')) AS site_code,
+        CAST(try_strptime(nullif(regexp_extract(k.source_path, '(\d{8}_\d{6})', 1), ''), '%Y%m%d_%H%M%S') AS TIMESTAMP) AS scraped_at
+    FROM (SELECT DISTINCT source_path FROM capture_rows) k
+)
+SELECT site_code, gap_start, gap_end, gap_hours FROM (
+    SELECT site_code, lag(scraped_at) OVER (PARTITION BY site_code ORDER BY scraped_at) AS gap_start,
+           scraped_at AS gap_end,
+           date_diff('second', lag(scraped_at) OVER (PARTITION BY site_code ORDER BY scraped_at), scraped_at) / 3600.0 AS gap_hours
+    FROM t WHERE site_code IS NOT NULL AND scraped_at IS NOT NULL
+) g
+WHERE gap_hours > 36

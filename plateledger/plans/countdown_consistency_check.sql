@@ -1,0 +1,15 @@
+-- Auction sightings whose countdown drifts more than 120 s from the time elapsed since the previous one.
+SELECT site_code, plate_number, source_file, scraped_at, previous_seconds, seconds, elapsed_seconds, drift
+FROM (
+    SELECT site_code, plate_number, source_file, scraped_at,
+           lag(time_to_go_seconds) OVER w AS previous_seconds,
+           time_to_go_seconds AS seconds,
+           date_diff('second', lag(scraped_at) OVER w, scraped_at) AS elapsed_seconds,
+           CAST(time_to_go_seconds AS BIGINT)
+             - (lag(time_to_go_seconds) OVER w - date_diff('second', lag(scraped_at) OVER w, scraped_at)) AS drift
+    FROM ({sightings}) r
+    WHERE listing_type = 'auction' AND regexp_matches(time_to_go_label, '\d{1,2}:\d{2}:\d{2}')
+      AND time_to_go_seconds IS NOT NULL
+    WINDOW w AS (PARTITION BY site_code, plate_number ORDER BY capture_idx)
+) q
+WHERE previous_seconds IS NOT NULL AND abs(drift) > 120

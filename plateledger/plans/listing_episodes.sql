@@ -1,0 +1,11 @@
+-- Unbroken runs of consecutive captures of a site containing a plate.
+SELECT site_code, plate_number,
+       min(scraped_at) AS first_seen, max(scraped_at) AS last_seen, count(*) AS captures,
+       arg_min({'v': price}, capture_idx).v AS first_price,
+       arg_max({'v': price}, capture_idx).v AS last_price,
+       max(current_offer) AS max_offer,
+       arg_max({'v': listing_type}, capture_idx).v AS last_listing_type,
+       arg_max({'v': offers_number}, capture_idx).v AS last_offers_number
+FROM (SELECT *, capture_idx - row_number() OVER (PARTITION BY site_code, plate_number ORDER BY capture_idx) AS ep
+      FROM ({sightings}) r) q
+GROUP BY site_code, plate_number, ep

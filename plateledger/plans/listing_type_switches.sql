@@ -1,0 +1,5 @@
+-- Listings whose type differs from their previous sighting's at the same site.
+SELECT site_code, plate_number, source_file, scraped_at AS switched_at, prev_type AS from_type, listing_type AS to_type
+FROM (SELECT *, lag(listing_type) OVER (PARTITION BY site_code, plate_number ORDER BY capture_idx) AS prev_type
+      FROM ({sightings}) r) q
+WHERE prev_type IS NOT NULL AND prev_type <> listing_type

@@ -1,0 +1,9 @@
+-- Versions of each listing's (listing type, effective price), valid until the next version starts.
+SELECT site_code, plate_number, scraped_at AS valid_from,
+       lead(scraped_at) OVER (PARTITION BY site_code, plate_number ORDER BY capture_idx) AS valid_to,
+       listing_type, price,
+       lead(scraped_at) OVER (PARTITION BY site_code, plate_number ORDER BY capture_idx) IS NULL AS is_current
+FROM (SELECT *, lag(listing_type) OVER w AS prev_type, lag(price) OVER w AS prev_price, row_number() OVER w AS n
+      FROM ({sightings}) r
+      WINDOW w AS (PARTITION BY site_code, plate_number ORDER BY capture_idx)) q
+WHERE n = 1 OR listing_type IS DISTINCT FROM prev_type OR price IS DISTINCT FROM prev_price

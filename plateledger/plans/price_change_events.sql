@@ -1,0 +1,7 @@
+-- Changes of a listing's effective price between consecutive sightings at a site.
+SELECT site_code, plate_number, scraped_at AS changed_at, source_file,
+       prev_price AS previous_price, price AS new_price, price - prev_price AS change
+FROM (SELECT *, lag(price) OVER w AS prev_price, row_number() OVER w AS n
+      FROM ({sightings}) r
+      WINDOW w AS (PARTITION BY site_code, plate_number ORDER BY capture_idx)) q
+WHERE n > 1 AND price IS DISTINCT FROM prev_price

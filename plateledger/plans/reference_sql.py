@@ -2,7 +2,7 @@
 
 Each ``<name>.sql`` file beside this module is one query over the input
 tables, registered as views under their table names. ``{snapshot_rows}``,
-``{snapshot_sites}`` and ``{keyed_lines}`` stand for the shared queries of
+``{snapshot_sites}``, ``{sightings}`` and ``{keyed_lines}`` stand for the shared queries of
 the same names and are expanded by :func:`reference_sql`.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).resolve().parent
-_SHARED = ("snapshot_sites", "keyed_lines", "snapshot_rows")
+_SHARED = ("sightings", "snapshot_sites", "keyed_lines", "snapshot_rows")
 
 
 def _read(name: str) -> str:
@@ -21,14 +21,14 @@ def _read(name: str) -> str:
 def reference_sql(name: str) -> str:
     """The expanded SQL text of the query ``name``."""
     text = _read(name)
-    for shared in _SHARED:
-        token = "{" + shared + "}"
-        if token in text:
-            text = text.replace(token, "\n" + _read(shared) + "\n")
-    for shared in _SHARED:
-        token = "{" + shared + "}"
-        if token in text:
-            text = text.replace(token, "\n" + _read(shared) + "\n")
+    expanded = True
+    while expanded:
+        expanded = False
+        for shared in _SHARED:
+            token = "{" + shared + "}"
+            if token in text:
+                text = text.replace(token, "\n" + _read(shared) + "\n")
+                expanded = True
     return text
 
 

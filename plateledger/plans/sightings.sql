@@ -1,0 +1,8 @@
+-- Snapshot rows with site, the file's 1-based capture index within its site, and effective price.
+SELECT s.*, i.capture_idx, coalesce(s.current_offer, s.starting_price) AS price
+FROM ({snapshot_sites}) s
+JOIN (
+    SELECT source_file, capture_at,
+           row_number() OVER (PARTITION BY site_code ORDER BY capture_at, source_file) AS capture_idx
+    FROM (SELECT site_code, source_file, min(scraped_at) AS capture_at FROM ({snapshot_sites}) x GROUP BY site_code, source_file) c
+) i ON i.source_file = s.source_file
