@@ -1,0 +1,15 @@
+-- Per arrival day: stamped files, redeliveries, mean lag in hours, late files, unstamped files.
+WITH f AS (
+    SELECT *, CAST(try_strptime(nullif(regexp_extract(path, '(\d{8}_\d{6})', 1), ''), '%Y%m%d_%H%M%S') AS TIMESTAMP) AS scraped_at,
+           row_number() OVER (PARTITION BY path ORDER BY modified_at, file_id) AS nth
+    FROM capture_files
+)
+SELECT CAST(modified_at AS DATE) AS arrival_date,
+       count(*) FILTER (WHERE scraped_at IS NOT NULL) AS files,
+       count(*) FILTER (WHERE scraped_at IS NOT NULL AND nth > 1) AS redeliveries,
+       avg(CASE WHEN scraped_at IS NOT NULL THEN date_diff('second', scraped_at, modified_at) / 3600.0 END) AS avg_lag_hours,
+       count(*) FILTER (WHERE scraped_at IS NOT NULL AND date_diff('second', scraped_at, modified_at) / 3600.0 > 24) AS late_files,
+       count(*) FILTER (WHERE scraped_at IS NULL) AS no_stamp_files
+FROM f
+GROUP BY 1
+HAVING count(*) FILTER (WHERE scraped_at IS NOT NULL) > 0

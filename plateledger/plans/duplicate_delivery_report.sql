@@ -1,0 +1,9 @@
+-- Paths delivered more than once: from the file table and from the line table.
+SELECT 'files' AS origin, path, count(*) AS deliveries, count(DISTINCT content) = 1 AS identical
+FROM capture_files GROUP BY path HAVING count(*) >= 2
+UNION ALL
+SELECT 'rows' AS origin, source_path AS path, max(copies) AS deliveries, max(variants) = 1 AS identical
+FROM (SELECT source_path, row_pos, count(*) AS copies,
+             count(DISTINCT (plate_number, starting_price, min_increment, current_offer, time_to_go, offers_number)) AS variants
+      FROM capture_rows GROUP BY source_path, row_pos) p
+GROUP BY source_path HAVING max(copies) > 1
