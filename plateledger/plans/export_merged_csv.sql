@@ -1,0 +1,3 @@
+-- The snapshot rows in export order, numbered by their line in the export.
+SELECT *, row_number() OVER (ORDER BY scraped_at, plate_number, source_file) AS export_line
+FROM ({snapshot_rows}) s

@@ -1,0 +1,2 @@
+-- The snapshot table, read back from where the job stored it.
+SELECT * FROM ({snapshot_rows}) s
