@@ -70,7 +70,7 @@ CAPTURE_FILE_SCHEMA = T.StructType(
     [
         T.StructField("file_id", T.LongType()),
         T.StructField("path", T.StringType()),
-        T.StructField("modified_at", T.TimestampType()),
+        T.StructField("modified_at", T.TimestampNTZType()),
         T.StructField("content", T.StringType()),
     ]
 )

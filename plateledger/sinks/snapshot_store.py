@@ -125,12 +125,24 @@ def replace_partitions(spark: SparkSession, table_dir: str, rows: DataFrame, dat
     overwrite of that one static partition. Partitions of other dates are
     not touched.
     """
+    # The dates are resolved before anything is written: they may be derived
+    # from the table being rewritten. There is one per capture day, so the
+    # list stays small.
+    days = sorted({r[PARTITION] for r in dates.select(PARTITION).distinct().collect() if r[PARTITION] is not None})
+    if not days:
+        return
     stage = new_work_folder(spark, "partition-stage")
     _clustered_by_date(rows.select(*SNAPSHOT_COLUMNS)).write.mode("overwrite").partitionBy(PARTITION).parquet(stage)
     staged = read_snapshot_table(spark, stage)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(table_dir)
-    empty = dates.select(PARTITION).distinct().join(staged.select(PARTITION).distinct(), PARTITION, "left_anti")
-    emptied = [r[PARTITION] for r in empty.collect()]
+    staged_days = {r[PARTITION] for r in staged.select(PARTITION).distinct().collect()}
+    if staged_days:
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PARTITION)
+            .parquet(table_dir)
+        )
+    emptied = [d for d in days if d not in staged_days]
     if emptied:
         table = _snapshot_catalog_table(spark, table_dir)
         cols = ", ".join(c for c in SNAPSHOT_COLUMNS if c != PARTITION)
