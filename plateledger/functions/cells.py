@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from plateledger.schema import SENTINELS
 
-_INT_MAX = 2147483647
-_MAX_DAYS = _INT_MAX // 86400
+INT_MAX = 2147483647
+# More countdown days than this overflow the int range whatever the clock says.
+MAX_COUNTDOWN_DAYS = INT_MAX // 86400
+_INT_MAX = INT_MAX
+_MAX_DAYS = MAX_COUNTDOWN_DAYS
 
 
 def _col(c: str | Column) -> Column:

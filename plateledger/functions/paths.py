@@ -5,16 +5,34 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plateledger.schema import STAMP_PATTERN
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def base_name(path: str | Column) -> Column:
-    """The part after the last '/' or backslash; the whole path if neither occurs."""
-    return F.regexp_extract(_col(path), r"([^/\\]*)$", 1)
+    """The part after the last '/' or backslash; the whole path if neither occurs.
+
+    Two scans from the end (after the last '/', then after the last
+    backslash of that): linear in the path length, where an end-anchored
+    regular expression is quadratic.
+    """
+    return F.substring_index(F.substring_index(_col(path), "/", -1), "\\", -1)
+
+
+def capture_stamp_text(path: str | Column) -> Column:
+    """The first YYYYMMDD_HHMMSS run in the path, or '' when there is none."""
+    return F.regexp_extract(_col(path), r"\d{8}_\d{6}", 0)
+
+
+def stamp_to_time(stamp: str | Column) -> Column:
+    """Wall-clock time of a YYYYMMDD_HHMMSS stamp; null when empty or invalid."""
+    s = _col(stamp)
+
+    def num(start: int, length: int) -> Column:
+        return F.substring(s, start, length).try_cast("int")
+
+    return F.try_make_timestamp_ntz(num(1, 4), num(5, 2), num(7, 2), num(10, 2), num(12, 2), num(14, 2))
 
 
 def capture_time(path: str | Column) -> Column:
@@ -25,17 +43,7 @@ def capture_time(path: str | Column) -> Column:
     session time zone and daylight-saving gaps do not move it. A stamped
     parent folder wins over the file name, since the first stamp is taken.
     """
-    p = _col(path)
-    day = F.regexp_extract(p, STAMP_PATTERN, 1)
-    clock = F.regexp_extract(p, STAMP_PATTERN, 2)
-
-    def num(text: Column, start: int, length: int) -> Column:
-        return F.substring(text, start, length).try_cast("int")
-
-    return F.try_make_timestamp_ntz(
-        num(day, 1, 4), num(day, 5, 2), num(day, 7, 2),
-        num(clock, 1, 2), num(clock, 3, 2), num(clock, 5, 2),
-    )
+    return stamp_to_time(capture_stamp_text(path))
 
 
 def capture_stamp(ts: str | Column) -> Column:

@@ -48,11 +48,28 @@ def parse_amounts(lines: DataFrame, cols: Iterable[str] = AMOUNT_CELLS) -> DataF
 
 
 def parse_countdown(lines: DataFrame, col: str = "time_to_go") -> DataFrame:
-    """Adds ``time_to_go_label`` and ``time_to_go_seconds`` from the countdown cell."""
-    label = PF.countdown_label(col)
-    return lines.withColumn("time_to_go_label", label).withColumn(
-        "time_to_go_seconds", PF.countdown_seconds("time_to_go_label")
+    """Adds ``time_to_go_label`` and ``time_to_go_seconds`` from the countdown cell.
+
+    Each regular expression runs once per line: the day count and the clock
+    are extracted into their own columns before the arithmetic uses them.
+    """
+    label = F.col("time_to_go_label")
+    staged = (
+        lines.withColumn("time_to_go_label", PF.countdown_label(col))
+        .withColumn("_days", F.regexp_extract(label, r"(\d+)\s+giorni", 1))
+        .withColumn("_clock", F.split(F.regexp_extract(label, r"\d{1,2}:\d{2}:\d{2}", 0), ":"))
+    )
+    days = F.when(F.col("_days") == "", F.lit(0).cast("bigint")).otherwise(F.col("_days").try_cast("bigint"))
+
+    def clock(i: int):
+        return F.when(F.size("_clock") == 3, F.element_at("_clock", i).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+
+    staged = staged.withColumn("_d", days).withColumn(
+        "_total",
+        F.when(F.col("_d") <= PF.MAX_COUNTDOWN_DAYS, F.col("_d") * 86400 + clock(1) * 3600 + clock(2) * 60 + clock(3)),
     )
+    seconds = F.when(~PF.is_sentinel(label) & (F.col("_total") <= PF.INT_MAX), F.col("_total").cast("int"))
+    return staged.withColumn("time_to_go_seconds", seconds).drop("_days", "_clock", "_d", "_total")
 
 
 def classify_listing(lines: DataFrame, col: str = "current_offer") -> DataFrame:
@@ -61,9 +78,16 @@ def classify_listing(lines: DataFrame, col: str = "current_offer") -> DataFrame:
 
 
 def capture_time(lines: DataFrame, path_col: str = "source_path") -> DataFrame:
-    """Adds ``scraped_at`` and ``scraped_date`` from the path's capture stamp."""
-    return lines.withColumn("scraped_at", PF.capture_time(path_col)).withColumn(
-        "scraped_date", F.to_date("scraped_at")
+    """Adds ``scraped_at`` and ``scraped_date`` from the path's capture stamp.
+
+    The stamp is extracted once into its own column; the date and time
+    fields are then cut from it.
+    """
+    return (
+        lines.withColumn("_stamp", PF.capture_stamp_text(path_col))
+        .withColumn("scraped_at", PF.stamp_to_time("_stamp"))
+        .withColumn("scraped_date", F.to_date("scraped_at"))
+        .drop("_stamp")
     )
 
 
@@ -92,12 +116,12 @@ def dedupe_per_capture(
 
 def keyed_lines(lines: DataFrame) -> DataFrame:
     """Raw lines with the derived key columns the build needs to validate them."""
-    return (
+    keyed = (
         lines.select("source_path", "row_pos", *RAW_CELLS)
         .withColumn("source_file", PF.base_name("source_path"))
         .withColumn("plate_key", PF.plate_key("plate_number"))
-        .withColumn("scraped_at", PF.capture_time("source_path"))
     )
+    return capture_time(keyed).drop("scraped_date")
 
 
 def build_snapshots(lines: DataFrame) -> DataFrame:
@@ -105,16 +129,24 @@ def build_snapshots(lines: DataFrame) -> DataFrame:
 
     Lines without a plate or a valid capture time are dropped before
     deduplication; one row per (source_file, plate key) survives, the first
-    in the file; then the survivors' cells are typed.
+    in the file; then only the survivors' cells are typed.
+
+    Validity is part of the grouping key and the invalid groups are dropped
+    after the aggregation, which is the same as filtering first but keeps
+    the key expressions from being evaluated twice (a filter on derived
+    columns would be pushed below their projection and recompute them).
     """
-    valid = filter_valid(keyed_lines(lines))
-    survivors = dedupe_per_capture(valid.drop("plate_number"))
-    return survivors.select(
+    keyed = keyed_lines(lines).drop("plate_number").withColumn("_timed", F.col("scraped_at").isNotNull())
+    survivors = dedupe_per_capture(keyed, keys=("source_file", "plate_key", "_timed")).where(
+        F.col("plate_key").isNotNull() & F.col("_timed")
+    )
+    typed = parse_countdown(survivors)
+    return typed.select(
         F.col("plate_key").alias("plate_number"),
         *[PF.parse_amount(c).alias(c) for c in AMOUNT_CELLS[:3]],
         PF.parse_amount("offers_number").alias("offers_number"),
-        PF.countdown_label("time_to_go").alias("time_to_go_label"),
-        PF.countdown_seconds(PF.countdown_label("time_to_go")).alias("time_to_go_seconds"),
+        "time_to_go_label",
+        "time_to_go_seconds",
         PF.classify_listing("current_offer").alias("listing_type"),
         "source_file",
         "scraped_at",
