@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plateledger.operators.sequence import ordered_scan
 from plateledger.schema import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
@@ -145,12 +146,15 @@ def replace_partitions(spark: SparkSession, table_dir: str, rows: DataFrame, dat
     emptied = [d for d in days if d not in staged_days]
     if emptied:
         table = _snapshot_catalog_table(spark, table_dir)
-        cols = ", ".join(c for c in SNAPSHOT_COLUMNS if c != PARTITION)
+        nothing = f"{table}_nothing"
+        fields = [f for f in SNAPSHOT_SCHEMA.fields if f.name != PARTITION]
+        spark.createDataFrame([], StructType(fields)).createOrReplaceTempView(nothing)
         try:
             for day in emptied:
                 spark.sql(
                     f"INSERT OVERWRITE TABLE {table} PARTITION ({PARTITION} = DATE'{day.isoformat()}') "
-                    f"SELECT {cols} FROM {table} WHERE false"
+                    f"SELECT * FROM {nothing}"
                 )
         finally:
+            spark.catalog.dropTempView(nothing)
             spark.sql(f"DROP TABLE IF EXISTS {table}")

@@ -1,0 +1,36 @@
+"""Every job that has reference SQL returns exactly what the SQL states."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from plateledger.plans import analysis, captures, cleaning, deliveries, history, pages, reports, store
+from plateledger.plans.reference_sql import available, reference_sql
+from tests.helpers import bag, duck
+
+MODULES = (cleaning, reports, history, deliveries, store, pages, captures, analysis)
+# Jobs whose name differs from their SQL's: the SQL box runs the default query.
+RENAMED = {"run_sql": "run_default_sql"}
+
+
+def job(name: str):
+    fn_name = RENAMED.get(name, f"run_{name}")
+    for module in MODULES:
+        if hasattr(module, fn_name):
+            return getattr(module, fn_name)
+    raise KeyError(name)
+
+
+NAMES = available()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_reference_sql(spark, data_root, name, folder):
+    tables = os.path.join(data_root, folder)
+    got = job(name)(spark, tables)
+    rel = duck(tables).sql(reference_sql(name))
+    assert got.columns == rel.columns
+    assert bag(got.collect()) == bag(rel.fetchall())
