@@ -8,6 +8,7 @@ from plateledger.functions.cells import (
     countdown_label,
     countdown_seconds,
     effective_price,
+    first_nonempty_text,
     is_sentinel,
     parse_amount,
     plate_key,
@@ -30,6 +31,7 @@ __all__ = [
     "countdown_label",
     "countdown_seconds",
     "effective_price",
+    "first_nonempty_text",
     "is_sentinel",
     "parse_amount",
     "plate_key",

@@ -101,6 +101,16 @@ def plate_label(c: str | Column) -> Column:
     return F.regexp_replace(collapsed, r"^ | $", "")
 
 
+def first_nonempty_text(*cols: str | Column) -> Column:
+    """The first candidate that is not null or empty, stripped of white space.
+
+    A white-space-only candidate counts as non-empty, so it wins and strips
+    to ''.
+    """
+    picked = F.coalesce(*[F.nullif(_col(c), F.lit("")) for c in cols])
+    return F.regexp_replace(picked, r"^(?U)\s+|(?U)\s+$", "")
+
+
 def effective_price(current_offer: str | Column = "current_offer", starting_price: str | Column = "starting_price") -> Column:
     """Current offer, or the starting price when there is no offer."""
     return F.coalesce(_col(current_offer), _col(starting_price))

@@ -27,6 +27,11 @@ def sanitize_plate_key(lines: DataFrame, col: str = "plate_number", out: str = "
     return lines.withColumn(out, PF.plate_key(col))
 
 
+def first_nonempty_text(lines: DataFrame, cols: Iterable[str], out: str) -> DataFrame:
+    """Adds ``out``: the first non-empty of the candidate texts, stripped."""
+    return lines.withColumn(out, PF.first_nonempty_text(*cols))
+
+
 def normalize_plate_label(lines: DataFrame, col: str = "plate_number", out: str = "plate_label") -> DataFrame:
     """Adds the plate label as layout B's capture writes it."""
     return lines.withColumn(out, PF.plate_label(col))
@@ -47,16 +52,20 @@ def parse_amounts(lines: DataFrame, cols: Iterable[str] = AMOUNT_CELLS) -> DataF
     return lines.withColumns({c: PF.parse_amount(c) for c in cols})
 
 
-def parse_countdown(lines: DataFrame, col: str = "time_to_go") -> DataFrame:
+def parse_countdown(lines: DataFrame, col: str = "time_to_go", count_singular_day: bool = False) -> DataFrame:
     """Adds ``time_to_go_label`` and ``time_to_go_seconds`` from the countdown cell.
 
-    Each regular expression runs once per line: the day count and the clock
-    are extracted into their own columns before the arithmetic uses them.
+    Only the plural 'giorni' counts days by default, so '1 giorno 00:01:25'
+    gives 85 seconds, as the stored history has always been computed;
+    ``count_singular_day`` also counts the singular 'giorno'. Each regular
+    expression runs once per line: the day count and the clock are
+    extracted into their own columns before the arithmetic uses them.
     """
+    day_word = r"giorn[io]" if count_singular_day else "giorni"
     label = F.col("time_to_go_label")
     staged = (
         lines.withColumn("time_to_go_label", PF.countdown_label(col))
-        .withColumn("_days", F.regexp_extract(label, r"(\d+)\s+giorni", 1))
+        .withColumn("_days", F.regexp_extract(label, r"(\d+)\s+" + day_word, 1))
         .withColumn("_clock", F.split(F.regexp_extract(label, r"\d{1,2}:\d{2}:\d{2}", 0), ":"))
     )
     days = F.when(F.col("_days") == "", F.lit(0).cast("bigint")).otherwise(F.col("_days").try_cast("bigint"))
@@ -124,7 +133,11 @@ def keyed_lines(lines: DataFrame) -> DataFrame:
     return capture_time(keyed).drop("scraped_date")
 
 
-def build_snapshots(lines: DataFrame) -> DataFrame:
+class MissingCaptureTime(ValueError):
+    """Raised in strict builds when a line's path carries no valid capture stamp."""
+
+
+def build_snapshots(lines: DataFrame, strict: bool = False, count_singular_day: bool = False) -> DataFrame:
     """The whole cleaning job, giving the eleven snapshot columns.
 
     Lines without a plate or a valid capture time are dropped before
@@ -135,12 +148,19 @@ def build_snapshots(lines: DataFrame) -> DataFrame:
     after the aggregation, which is the same as filtering first but keeps
     the key expressions from being evaluated twice (a filter on derived
     columns would be pushed below their projection and recompute them).
+
+    With ``strict`` a line whose path has no valid stamp is an error instead
+    of being dropped (this runs one extra pass over the lines).
     """
     keyed = keyed_lines(lines).drop("plate_number").withColumn("_timed", F.col("scraped_at").isNotNull())
+    if strict:
+        bad = keyed.where(~F.col("_timed")).select("source_path").limit(1).collect()
+        if bad:
+            raise MissingCaptureTime(f"no valid capture stamp in {bad[0].source_path!r}")
     survivors = dedupe_per_capture(keyed, keys=("source_file", "plate_key", "_timed")).where(
         F.col("plate_key").isNotNull() & F.col("_timed")
     )
-    typed = parse_countdown(survivors)
+    typed = parse_countdown(survivors, count_singular_day=count_singular_day)
     return typed.select(
         F.col("plate_key").alias("plate_number"),
         *[PF.parse_amount(c).alias(c) for c in AMOUNT_CELLS[:3]],

@@ -22,12 +22,20 @@ cloudpickle.register_pickle_by_value(page_parse)
 MISSING = "N/A"
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(
+    pages: DataFrame, stride: int = page_parse.AUCTION_STRIDE_A, max_auctions_b: int = page_parse.MAX_AUCTIONS_B
+) -> DataFrame:
     """One 'page' row per page plus one row per extracted listing.
 
-    Only ``page_id`` and ``html`` cross into Python.
+    ``stride`` picks layout A's auction rows (1, 1 + stride, ...);
+    ``max_auctions_b`` caps layout B's auctions per page. Only ``page_id``
+    and ``html`` cross into Python, in Arrow batches.
     """
-    return pages.select("page_id", "html").mapInArrow(page_parse.extract_batches, page_parse.OUTPUT_DDL)
+
+    def run(batches):
+        return page_parse.extract_batches(batches, stride, max_auctions_b)
+
+    return pages.select("page_id", "html").mapInArrow(run, page_parse.OUTPUT_DDL)
 
 
 def extract_auctions_a(parsed: DataFrame) -> DataFrame:

@@ -218,21 +218,21 @@ def _section(tree: _TreeBuilder, rows_at: tuple[str, str], cells: tuple[str, ...
     return len(rows), out
 
 
-def extract_page(page_id: int, html: str) -> list[dict]:
+def extract_page(page_id: int, html: str, stride: int = AUCTION_STRIDE_A, max_auctions_b: int = MAX_AUCTIONS_B) -> list[dict]:
     """All rows of one page: a 'page' row, then auction and fixed-price rows."""
     tree = parse_page(html)
     ids = tree.by_id
     layout = "A" if "tabContent1" in ids else ("B" if "CAR" in ids else "outage")
     title = tree.title.text().strip() if tree.title is not None else None
     rows: list[dict] = []
-    _, auctions_a = _section(tree, AUCTION_ROWS_A, AUCTION_CELLS_A, stride=AUCTION_STRIDE_A)
+    _, auctions_a = _section(tree, AUCTION_ROWS_A, AUCTION_CELLS_A, stride=stride)
     for i, (plate, start, inc, offer, ttg, bids) in enumerate(auctions_a, 1):
         rows.append(dict(kind="auction_a", pos=i, plate=plate, starting_price=start, min_increment=inc,
                          current_offer=offer, time_to_go=ttg, offers_number=bids))
     _, fixed_a = _section(tree, FIXED_CARDS_A, FIXED_CELLS_A)
     for i, (plate, price) in enumerate(fixed_a, 1):
         rows.append(dict(kind="fixed_a", pos=i, plate=plate, price=price))
-    listed_b, auctions_b = _section(tree, AUCTION_ROWS_B, AUCTION_CELLS_B, cap=MAX_AUCTIONS_B)
+    listed_b, auctions_b = _section(tree, AUCTION_ROWS_B, AUCTION_CELLS_B, cap=max_auctions_b)
     for i, (plate, ttg, offer, bids) in enumerate(auctions_b, 1):
         rows.append(dict(kind="auction_b", pos=i, plate=plate, time_to_go=ttg, current_offer=offer, offers_number=bids))
     _, fixed_b = _section(tree, FIXED_ROWS_B, FIXED_CELLS_B)
@@ -242,7 +242,9 @@ def extract_page(page_id: int, html: str) -> list[dict]:
     return [page] + rows
 
 
-def extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def extract_batches(
+    batches: Iterator[pa.RecordBatch], stride: int = AUCTION_STRIDE_A, max_auctions_b: int = MAX_AUCTIONS_B
+) -> Iterator[pa.RecordBatch]:
     """mapInArrow body: (page_id, html) batches in, extracted rows out."""
     names = OUTPUT_SCHEMA.names
     for batch in batches:
@@ -250,7 +252,7 @@ def extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         pages = batch.column("html").to_pylist()
         cols: dict[str, list] = {n: [] for n in names}
         for page_id, html in zip(ids, pages):
-            for row in extract_page(page_id, html):
+            for row in extract_page(page_id, html, stride, max_auctions_b):
                 row["page_id"] = page_id
                 for n in names:
                     cols[n].append(row.get(n))

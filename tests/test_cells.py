@@ -99,3 +99,24 @@ def test_build_drops_invalid_and_keeps_first_line(spark):
     cap = report["cap_20240105_080000.csv"]
     assert (cap.lines, cap.no_plate, cap.duplicates, cap.snapshot_rows) == (4, 1, 2, 1)
     assert cap.lines == cap.snapshot_rows + cap.duplicates + cap.no_plate
+
+
+def test_first_nonempty_text(spark):
+    df = spark.createDataFrame([("", " 7 ", "8"), (" ", "7", None), (None, "", " 9\t")], "a string, b string, c string")
+    got = [r[0] for r in df.select(PF.first_nonempty_text("a", "b", "c")).collect()]
+    assert got == ["7", "", "9"]
+
+
+def test_singular_day_and_strict_build(spark):
+    import pytest
+
+    df = spark.createDataFrame([("1 giorno 00:00:30",)], "time_to_go string")
+    assert clean.parse_countdown(df, count_singular_day=True).first().time_to_go_seconds == 86430
+    lines = spark.createDataFrame(
+        [("/c/nostamp.csv", 1, "1", "2", None, "3", "N/A", "0")],
+        "source_path string, row_pos int, plate_number string, starting_price string, min_increment string,"
+        " current_offer string, time_to_go string, offers_number string",
+    )
+    assert clean.build_snapshots(lines).count() == 0
+    with pytest.raises(clean.MissingCaptureTime):
+        clean.build_snapshots(lines, strict=True)

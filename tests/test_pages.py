@@ -110,3 +110,24 @@ def test_driver_pages_without_tables_give_nothing(spark, small_tables):
     pages = spark.read.parquet(f"{small_tables}/pages.parquet").selectExpr("page_id", "html")
     parsed = extract.parse_pages(pages)
     assert parsed.where("kind != 'page'").count() == 0
+
+
+def test_saved_page_folder(spark):
+    import os
+    import tempfile
+
+    from plateledger.sources.pages import read_saved_pages
+
+    root = tempfile.mkdtemp(prefix="pages-")
+    os.makedirs(os.path.join(root, "s_b"))
+    with open(os.path.join(root, "s_b", "s_b_20260106_080000.html"), "w", encoding="utf-8") as fh:
+        fh.write(page_b(B_AUCTIONS, B_FIXED))
+    pages = read_saved_pages(spark, root)
+    parsed = extract.parse_pages(pages, max_auctions_b=7)
+    assert extract.extract_auctions_b(parsed).count() == 7
+    assert [r.path.endswith("s_b_20260106_080000.html") for r in pages.collect()] == [True]
+
+
+def test_stride_parameter(spark):
+    pages = pages_df(spark).where("page_id = 1")
+    assert extract.extract_auctions_a(extract.parse_pages(pages, stride=1)).count() == 1
