@@ -3,14 +3,15 @@
 Input lines carry ``source_path``, ``row_pos`` and the six raw cells as text
 (see :data:`plateledger.schema.LINE_SCHEMA`). Every step is a DataFrame
 transform built from JVM-side expressions; the whole job has a single
-shuffle, the deduplication, and that shuffle combines map-side first.
+shuffle, the deduplication, which keeps only the first line per key within
+each task before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateledger import functions as PF
@@ -108,19 +109,19 @@ def filter_valid(lines: DataFrame, plate_col: str = "plate_key", time_col: str =
 def dedupe_per_capture(
     lines: DataFrame,
     keys: tuple[str, ...] = ("source_file", "plate_key"),
-    order_col: str = "row_pos",
+    order_by: tuple[str, ...] = ("row_pos", "source_path"),
 ) -> DataFrame:
-    """One whole line per key: the one with the lowest ``order_col``.
-
-    Implemented as a grouped minimum over a struct led by the order column,
-    so Spark pre-aggregates on the map side: repeated lines and hot plates
-    collapse before the shuffle, and no group is ever held whole by a task.
-    Ties on the order column fall to the remaining fields, which makes the
-    survivor independent of input order and partitioning.
+    """One whole line per key: the first by ``order_by`` (lowest row_pos).
+
+    Lines equal in (source_path, row_pos) are copies of one line, so that
+    order decides the survivor completely and the result does not depend on
+    input order or partitioning. As a ``row_number() = 1`` filter, Spark
+    keeps only the first line per key within each task before the shuffle
+    (a partial window-group limit), and columns no consumer reads are
+    pruned all the way to the scan.
     """
-    rest = [c for c in lines.columns if c not in keys and c != order_col]
-    first = F.min(F.struct(order_col, *rest)).alias("_first")
-    return lines.groupBy(*keys).agg(first).select(*keys, f"_first.{order_col}", *[f"_first.{c}" for c in rest])
+    w = Window.partitionBy(*keys).orderBy(*order_by)
+    return lines.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).drop("_first")
 
 
 def keyed_lines(lines: DataFrame) -> DataFrame:
@@ -144,22 +145,25 @@ def build_snapshots(lines: DataFrame, strict: bool = False, count_singular_day:
     deduplication; one row per (source_file, plate key) survives, the first
     in the file; then only the survivors' cells are typed.
 
-    Validity is part of the grouping key and the invalid groups are dropped
-    after the aggregation, which is the same as filtering first but keeps
-    the key expressions from being evaluated twice (a filter on derived
-    columns would be pushed below their projection and recompute them).
+    Validity leads the ordering of each (file, plate key) group, so the
+    first line of a group is a valid one whenever the group has any, and
+    groups without one are dropped after the window. Filtering first would
+    give the same rows, but Catalyst would push that filter (on derived
+    columns) below their projection and evaluate the regular expressions
+    twice.
 
     With ``strict`` a line whose path has no valid stamp is an error instead
     of being dropped (this runs one extra pass over the lines).
     """
-    keyed = keyed_lines(lines).drop("plate_number").withColumn("_timed", F.col("scraped_at").isNotNull())
+    keyed = keyed_lines(lines).drop("plate_number")
+    keyed = keyed.withColumn("_valid", F.col("plate_key").isNotNull() & F.col("scraped_at").isNotNull())
     if strict:
-        bad = keyed.where(~F.col("_timed")).select("source_path").limit(1).collect()
+        bad = keyed.where(F.col("scraped_at").isNull()).select("source_path").limit(1).collect()
         if bad:
             raise MissingCaptureTime(f"no valid capture stamp in {bad[0].source_path!r}")
-    survivors = dedupe_per_capture(keyed, keys=("source_file", "plate_key", "_timed")).where(
-        F.col("plate_key").isNotNull() & F.col("_timed")
-    )
+    survivors = dedupe_per_capture(
+        keyed, keys=("source_file", "plate_key"), order_by=(F.col("_valid").desc(), "row_pos", "source_path")
+    ).where(F.col("_valid"))
     typed = parse_countdown(survivors, count_singular_day=count_singular_day)
     return typed.select(
         F.col("plate_key").alias("plate_number"),

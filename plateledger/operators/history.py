@@ -67,6 +67,42 @@ def listing_episodes(snapshots_with_site: DataFrame) -> DataFrame:
     )
 
 
+def auction_closing_offers(snapshots_with_site: DataFrame) -> DataFrame:
+    """Closing-price estimates: auction runs that ended before their site's newest capture.
+
+    A run (as in :func:`listing_episodes`) whose last sighting is an auction
+    and which is absent from the site's next capture has closed; its last
+    offer, bid count and remaining seconds are the best evidence of the
+    sale price the captures hold. Runs still listed in the site's newest
+    capture are open and left out.
+    """
+    rows = sightings(snapshots_with_site)
+    newest = rows.groupBy("site_code").agg(F.max("capture_idx").alias("_site_last"))
+    scanned = _listing_scan(rows, carry=["capture_idx"]).withColumn("_episode", F.col("capture_idx") - F.col("seq"))
+    last = F.struct("listing_type", "current_offer", "offers_number", "time_to_go_seconds", "scraped_at")
+    runs = scanned.groupBy("site_code", "plate_number", "_episode").agg(
+        F.min("scraped_at").alias("first_seen"),
+        F.count(F.lit(1)).alias("captures"),
+        F.max("capture_idx").alias("_last_idx"),
+        F.min_by("starting_price", "capture_idx").alias("starting_price"),
+        F.max_by(last, "capture_idx").alias("_last"),
+    )
+    closed = join_on(runs, newest, ["site_code"]).where(
+        (F.col("_last.listing_type") == AUCTION) & (F.col("_last_idx") < F.col("_site_last"))
+    )
+    return closed.select(
+        "site_code",
+        "plate_number",
+        "first_seen",
+        F.col("_last.scraped_at").alias("last_seen"),
+        "captures",
+        "starting_price",
+        F.col("_last.current_offer").alias("closing_offer"),
+        F.col("_last.offers_number").alias("closing_bids"),
+        F.col("_last.time_to_go_seconds").alias("seconds_left"),
+    )
+
+
 def price_change_events(snapshots_with_site: DataFrame) -> DataFrame:
     """Every change of a listing's effective price between consecutive sightings."""
     rows = _listing_scan(sightings(snapshots_with_site), carry=["price"])

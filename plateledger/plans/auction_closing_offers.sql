@@ -1,0 +1,18 @@
+-- Auction runs that closed before their site's newest capture, with their last offer.
+WITH r AS ({sightings}),
+runs AS (
+    SELECT site_code, plate_number,
+           min(scraped_at) AS first_seen,
+           count(*) AS captures,
+           max(capture_idx) AS last_idx,
+           arg_min({'v': starting_price}, capture_idx).v AS starting_price,
+           arg_max({'t': listing_type, 'o': current_offer, 'b': offers_number, 's': time_to_go_seconds, 'at': scraped_at},
+                   capture_idx) AS last
+    FROM (SELECT *, capture_idx - row_number() OVER (PARTITION BY site_code, plate_number ORDER BY capture_idx) AS ep FROM r) q
+    GROUP BY site_code, plate_number, ep
+),
+newest AS (SELECT site_code, max(capture_idx) AS site_last FROM r GROUP BY site_code)
+SELECT runs.site_code, plate_number, first_seen, last.at AS last_seen, captures, starting_price,
+       last.o AS closing_offer, last.b AS closing_bids, last.s AS seconds_left
+FROM runs JOIN newest ON newest.site_code IS NOT DISTINCT FROM runs.site_code
+WHERE last.t = 'auction' AND last_idx < site_last

@@ -16,6 +16,11 @@ def run_listing_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.listing_episodes(snapshots_with_site(spark, tables_dir))
 
 
+def run_auction_closing_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last offer of each auction run that closed before its site's newest capture."""
+    return history.auction_closing_offers(snapshots_with_site(spark, tables_dir))
+
+
 def run_price_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change of a listing's effective price between consecutive sightings."""
     return history.price_change_events(snapshots_with_site(spark, tables_dir))
