@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Captures per chunk when a sequence is cut by capture index.
 CAPTURE_CHUNK = 512
@@ -44,6 +45,41 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return out.drop(*[f"_r_{k}" for k in keys])
 
 
+def _default_of(dtype: T.DataType) -> Column | None:
+    """A non-null stand-in value of the type, or None if the type has none here."""
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)):
+        return F.lit(0).cast(dtype)
+    if isinstance(dtype, T.DateType):
+        return F.lit("1970-01-01").cast("date")
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.lit("1970-01-01 00:00:00").cast(dtype)
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    return None
+
+
+def _plain_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Replaces each nullable key by a non-null value column and an is-null flag.
+
+    Windows and the stitching join then use plain equality on the same
+    columns, so the join reuses the windows' partitioning instead of
+    shuffling the rows again on rewritten null-safe keys. Null keys still
+    form their own group, distinct from any real value.
+    """
+    out: list[str] = []
+    for i, k in enumerate(keys):
+        field = df.schema[k]
+        default = _default_of(field.dataType)
+        if not field.nullable or default is None:
+            out.append(k)
+            continue
+        df = df.withColumn(f"_kv{i}", F.coalesce(F.col(k), default)).withColumn(f"_kn{i}", F.col(k).isNull())
+        out += [f"_kv{i}", f"_kn{i}"]
+    return df, out
+
+
 def ordered_scan(
     df: DataFrame,
     keys: Sequence[str],
@@ -54,13 +90,14 @@ def ordered_scan(
 ) -> DataFrame:
     """Numbers rows within each group and links each to its neighbours.
 
-    ``chunk`` must never decrease along ``order`` within a group. Adds:
-    ``seq`` (1-based position in the group), ``prev`` (struct of the
-    ``carry`` columns of the previous row, null for the first) and, when
-    ``with_next`` is set, ``next`` (the same for the following row).
+    ``chunk`` must never decrease along ``order`` within a group, and must
+    not be null. Adds: ``seq`` (1-based position in the group), ``prev``
+    (struct of the ``carry`` columns of the previous row, null for the
+    first) and, when ``with_next`` is set, ``next`` (the same for the
+    following row).
     """
-    keys = list(keys)
-    kc = keys + [chunk]
+    df, plain = _plain_keys(df, keys)
+    kc = plain + [chunk]
     carried = F.struct(*[F.col(c) for c in carry])
     ordering = F.struct(*[F.col(c) for c in order])
     w = Window.partitionBy(*kc).orderBy(*order)
@@ -71,7 +108,7 @@ def ordered_scan(
     aggs = [F.count(F.lit(1)).alias("_n"), F.max_by(carried, ordering).alias("_last")]
     if with_next:
         aggs.append(F.min_by(carried, ordering).alias("_first"))
-    wc = Window.partitionBy(*keys).orderBy(chunk)
+    wc = Window.partitionBy(*plain).orderBy(chunk)
     chunks = (
         rows.groupBy(*kc)
         .agg(*aggs)
@@ -83,9 +120,10 @@ def ordered_scan(
         chunks = chunks.withColumn("_next_first", F.lead("_first").over(wc))
         picked.append("_next_first")
 
-    out = join_on(rows, chunks.select(*picked), kc).withColumn("seq", (F.col("_before") + F.col("_pos")).cast("long"))
+    out = rows.join(chunks.select(*picked), kc).withColumn("seq", (F.col("_before") + F.col("_pos")).cast("long"))
     out = out.withColumn("prev", F.when(F.col("_pos") == 1, F.col("_prev_last")).otherwise(F.col("_prev_in")))
     if with_next:
         out = out.withColumn("next", F.coalesce(F.col("_next_in"), F.col("_next_first")))
         out = out.drop("_next_in", "_next_first")
-    return out.drop("_pos", "_prev_in", "_before", "_prev_last")
+    stand_ins = [c for c in plain if c not in keys]
+    return out.drop("_pos", "_prev_in", "_before", "_prev_last", *stand_ins)

@@ -7,10 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from plateledger import functions as PF
 from plateledger.operators import history
 from plateledger.operators.sites import with_site
-from plateledger.plans.reports import snapshots_with_site
+from plateledger.plans import reports
 from plateledger.sources.tables import capture_lines, capture_sites
 
 
+def snapshots_with_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot rows with their site, checkpointed to the shared folder.
+
+    Each history report reads these rows several times (capture index,
+    sightings, chunk offsets); checkpointing builds them once.
+    """
+    return reports.snapshots_with_site(spark, tables_dir).checkpoint(eager=True)
+
+
 def run_listing_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unbroken runs of consecutive captures in which a listing appears."""
     return history.listing_episodes(snapshots_with_site(spark, tables_dir))
