@@ -17,8 +17,12 @@ log = logging.getLogger(__name__)
 
 
 def run_approx_unique_plates_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct plates per capture day."""
-    return approx.approx_unique_plates_daily(snapshots(spark, tables_dir))
+    """Estimated distinct plates per capture day.
+
+    The sketch pass and the exact recount of small days both read the
+    snapshot rows, so they are checkpointed once to the shared folder.
+    """
+    return approx.approx_unique_plates_daily(snapshots(spark, tables_dir).checkpoint(eager=True))
 
 
 def run_approx_price_quantiles_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,8 +31,8 @@ def run_approx_price_quantiles_daily(spark: SparkSession, tables_dir: str) -> Da
 
 
 def run_approx_frequent_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Plates with at least 1% of all snapshot rows."""
-    return approx.approx_frequent_plates(snapshots(spark, tables_dir), share=0.01)
+    """Plates with at least 1% of all snapshot rows (three passes over one checkpoint)."""
+    return approx.approx_frequent_plates(snapshots(spark, tables_dir).checkpoint(eager=True), share=0.01)
 
 
 def run_plate_price_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
