@@ -10,8 +10,6 @@ from plateledger.schema import SENTINELS
 INT_MAX = 2147483647
 # More countdown days than this overflow the int range whatever the clock says.
 MAX_COUNTDOWN_DAYS = INT_MAX // 86400
-_INT_MAX = INT_MAX
-_MAX_DAYS = MAX_COUNTDOWN_DAYS
 
 
 def _col(c: str | Column) -> Column:
@@ -71,9 +69,8 @@ def countdown_seconds(label: str | Column) -> Column:
         text = F.regexp_extract(lab, clock, group)
         return F.when(text == "", F.lit(0).cast("bigint")).otherwise(text.cast("bigint"))
 
-    # More days than this overflow the int range whatever the clock says.
-    total = F.when(days <= _MAX_DAYS, days * 86400 + part(1) * 3600 + part(2) * 60 + part(3))
-    return F.when(~is_sentinel(lab), F.when(total <= _INT_MAX, total.cast("int")))
+    total = F.when(days <= MAX_COUNTDOWN_DAYS, days * 86400 + part(1) * 3600 + part(2) * 60 + part(3))
+    return F.when(~is_sentinel(lab), F.when(total <= INT_MAX, total.cast("int")))
 
 
 def classify_listing(current_offer: str | Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plateledger import functions as PF
 from plateledger.operators.sequence import capture_chunk, join_on, ordered_scan
-from plateledger.schema import AUCTION
+from plateledger.schema import AUCTION, FIXED_PRICE
 
 
 def capture_index(snapshots_with_site: DataFrame) -> DataFrame:
@@ -199,6 +199,37 @@ def plate_state_history(snapshots_with_site: DataFrame) -> DataFrame:
     )
 
 
+def stale_fixed_price_listings(snapshots_with_site: DataFrame, min_sightings: int = 10) -> DataFrame:
+    """Fixed-price listings whose current price has held for ``min_sightings`` sightings or more.
+
+    The current version of each listing (as in :func:`plate_state_history`)
+    starts at position ``seq`` among the listing's sightings; the sightings
+    since then are the listing's total minus ``seq`` plus one.
+    """
+    rows = _listing_scan(sightings(snapshots_with_site), carry=["listing_type", "price"])
+    same = F.col("listing_type").eqNullSafe(F.col("prev.listing_type")) & F.col("price").eqNullSafe(F.col("prev.price"))
+    starts = rows.where(F.col("prev").isNull() | ~same).select(
+        "site_code", "plate_number", "capture_idx", "capture_chunk", "scraped_at", "listing_type", "price", "seq"
+    )
+    current = _listing_scan(starts.withColumnRenamed("seq", "start_seq"), carry=["scraped_at"], with_next=True).where(
+        F.col("next").isNull()
+    )
+    totals = rows.groupBy("site_code", "plate_number").agg(
+        F.count(F.lit(1)).alias("_total"), F.max("scraped_at").alias("last_seen")
+    )
+    held = join_on(current, totals, ["site_code", "plate_number"]).withColumn(
+        "sightings", F.col("_total") - F.col("start_seq") + 1
+    )
+    return held.where((F.col("listing_type") == FIXED_PRICE) & (F.col("sightings") >= min_sightings)).select(
+        "site_code",
+        "plate_number",
+        "price",
+        F.col("scraped_at").alias("unchanged_since"),
+        "last_seen",
+        "sightings",
+    )
+
+
 CLOCK_PATTERN = r"\d{1,2}:\d{2}:\d{2}"
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateledger import functions as PF
-from plateledger.schema import AUCTION, FIXED_PRICE, SNAPSHOT_COLUMNS
+from plateledger.schema import AUCTION, FIXED_PRICE
 
 
 def _newest_capture(snapshots: DataFrame) -> DataFrame:
@@ -290,13 +290,34 @@ def final_prices_unified_plates(snapshots: DataFrame, k: int = 120) -> DataFrame
     )
 
 
+def plate_cross_site_spread(snapshots_with_site: DataFrame) -> DataFrame:
+    """Per day, plates quoted at two or more sites, with the spread of their prices.
+
+    Plates are compared by :func:`unified_plate_id`, so both layouts'
+    spellings of a plate meet. The list of sites per plate and day is
+    bounded by the number of sites.
+    """
+    rows = snapshots_with_site.where(F.col("site_code").isNotNull()).withColumn("plate_id", unified_plate_id())
+    return (
+        rows.groupBy("scraped_date", "plate_id")
+        .agg(
+            F.count_distinct("site_code").alias("sites"),
+            F.min(PF.effective_price()).alias("min_price"),
+            F.max(PF.effective_price()).alias("max_price"),
+            F.array_join(F.array_sort(F.collect_set("site_code")), ",").alias("site_codes"),
+        )
+        .where(F.col("sites") >= 2)
+        .withColumn("spread", F.col("max_price") - F.col("min_price"))
+        .select("scraped_date", "plate_id", "sites", "min_price", "max_price", "spread", "site_codes")
+    )
+
+
 def effective_price(snapshots: DataFrame) -> DataFrame:
     """Adds ``price``: the current offer, or else the starting price."""
     return snapshots.withColumn("price", PF.effective_price())
 
 
 __all__ = [
-    "SNAPSHOT_COLUMNS",
     "build_report",
     "cross_layout_plate_aliases",
     "daily_max_offer",
@@ -306,6 +327,7 @@ __all__ = [
     "final_prices_unified_plates",
     "headline_metrics",
     "latest_snapshot",
+    "plate_cross_site_spread",
     "plate_current_state",
     "plate_length_price_stats",
     "price_band_histogram",

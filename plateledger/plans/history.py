@@ -30,6 +30,11 @@ def run_auction_closing_offers(spark: SparkSession, tables_dir: str) -> DataFram
     return history.auction_closing_offers(snapshots_with_site(spark, tables_dir))
 
 
+def run_stale_fixed_price_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixed-price listings unchanged for ten or more sightings."""
+    return history.stale_fixed_price_listings(snapshots_with_site(spark, tables_dir), min_sightings=10)
+
+
 def run_price_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change of a listing's effective price between consecutive sightings."""
     return history.price_change_events(snapshots_with_site(spark, tables_dir))

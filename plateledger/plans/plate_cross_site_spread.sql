@@ -1,0 +1,14 @@
+-- Per day, plates (digits-only and 'TI ' spellings merged) quoted at two or more sites, with the price spread.
+SELECT scraped_date, plate_id, sites, min_price, max_price, max_price - min_price AS spread, site_codes
+FROM (
+    SELECT scraped_date, plate_id,
+           count(DISTINCT site_code) AS sites,
+           min(coalesce(current_offer, starting_price)) AS min_price,
+           max(coalesce(current_offer, starting_price)) AS max_price,
+           string_agg(DISTINCT site_code, ',' ORDER BY site_code) AS site_codes
+    FROM (SELECT *, CASE WHEN regexp_full_match(plate_number, 'TI [0-9]+') THEN substr(plate_number, 4)
+                         ELSE plate_number END AS plate_id
+          FROM ({snapshot_sites}) s WHERE site_code IS NOT NULL) u
+    GROUP BY scraped_date, plate_id
+) g
+WHERE sites >= 2

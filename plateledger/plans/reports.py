@@ -83,3 +83,8 @@ def run_cross_layout_plate_aliases(spark: SparkSession, tables_dir: str) -> Data
 def run_final_prices_unified_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Highest offer per plate with both spellings merged, top 120."""
     return reports.final_prices_unified_plates(snapshots(spark, tables_dir), k=120)
+
+
+def run_plate_cross_site_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, plates quoted at two or more sites, with their price spread."""
+    return reports.plate_cross_site_spread(snapshots_with_site(spark, tables_dir))

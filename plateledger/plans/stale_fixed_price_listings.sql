@@ -1,0 +1,17 @@
+-- Fixed-price listings whose current (type, price) state has held for ten or more sightings.
+WITH r AS (
+    SELECT *, row_number() OVER w AS seq,
+           CASE WHEN row_number() OVER w = 1
+                  OR listing_type IS DISTINCT FROM lag(listing_type) OVER w
+                  OR price IS DISTINCT FROM lag(price) OVER w THEN 1 ELSE 0 END AS starts
+    FROM ({sightings}) s
+    WINDOW w AS (PARTITION BY site_code, plate_number ORDER BY capture_idx)
+),
+v AS (SELECT *, sum(starts) OVER (PARTITION BY site_code, plate_number ORDER BY capture_idx) AS version,
+             max(seq) OVER (PARTITION BY site_code, plate_number) AS total,
+             max(scraped_at) OVER (PARTITION BY site_code, plate_number) AS last_seen,
+             max(CASE WHEN starts = 1 THEN seq END) OVER (PARTITION BY site_code, plate_number) AS last_start
+      FROM r)
+SELECT site_code, plate_number, price, scraped_at AS unchanged_since, last_seen, total - seq + 1 AS sightings
+FROM v
+WHERE starts = 1 AND seq = last_start AND listing_type = 'fixed_price' AND total - seq + 1 >= 10
