@@ -28,9 +28,6 @@ SENTINELS = ("", "N/A", "NA", "NULL", "NONE")
 AUCTION = "auction"
 FIXED_PRICE = "fixed_price"
 
-# Capture stamp inside a path: YYYYMMDD_HHMMSS.
-STAMP_PATTERN = r"(\d{8})_(\d{6})"
-
 LINE_SCHEMA = T.StructType(
     [T.StructField("source_path", T.StringType()), T.StructField("row_pos", T.IntegerType())]
     + [T.StructField(c, T.StringType()) for c in RAW_CELLS]
