@@ -154,18 +154,24 @@ def weekly_rollup_cube(snapshots_with_site: DataFrame) -> DataFrame:
     """Weekly totals for every combination of week, site and listing type.
 
     ``level`` adds 1 when week_start is rolled up, 2 for site_code and 4 for
-    listing_type; rolled-up columns are null.
+    listing_type; rolled-up columns are null. Rows are first reduced to one
+    per (week, site, type, plate) with their count and highest price, so
+    the cube's eight-way expansion runs over distinct plates, not over rows;
+    row counts add up and the highest price is a maximum of maxima.
     """
     rows = snapshots_with_site.withColumn("week_start", F.date_trunc("week", "scraped_date").cast("date"))
+    per_plate = rows.groupBy("week_start", "site_code", "listing_type", "plate_number").agg(
+        F.count(F.lit(1)).alias("_rows"), F.max(PF.effective_price()).alias("_max")
+    )
     return (
-        rows.cube("week_start", "site_code", "listing_type")
+        per_plate.cube("week_start", "site_code", "listing_type")
         .agg(
             (F.grouping("week_start") + 2 * F.grouping("site_code") + 4 * F.grouping("listing_type"))
             .cast("int")
             .alias("level"),
-            F.count(F.lit(1)).alias("rows_count"),
+            F.sum("_rows").cast("bigint").alias("rows_count"),
             F.count_distinct("plate_number").alias("unique_plates"),
-            F.max(PF.effective_price()).alias("max_price"),
+            F.max("_max").alias("max_price"),
         )
         .select("level", "week_start", "site_code", "listing_type", "rows_count", "unique_plates", "max_price")
     )

@@ -1,20 +1,24 @@
 """Keeping the snapshot table, daily summary and newest capture current from a stream.
 
-Capture files arrive as a stream of (source_path, content). Each micro-batch:
-
-1. parses its files into raw lines and stores them, partitioned by capture
-   date and by batch id; a retried batch overwrites exactly what it wrote,
-   so the store is idempotent per batch;
-2. rebuilds the snapshot rows of the dates it touched from every stored line
-   of those dates, and overwrites just those date partitions of the
-   snapshot table and of the daily summary (a late file updates its own,
-   older day; other days are not rewritten);
-3. recomputes the newest capture's rows from the newest date partition.
-
-Progress lives in the streaming checkpoint, so a restart resumes with the
-next unprocessed files. A path delivered again only adds identical lines,
-which the per-capture deduplication collapses, so it changes nothing.
-Exact distinct counts stay exact because each day is recomputed whole.
+Capture files arrive as a stream of (source_path, content). Each micro-batch
+touches only what it brings:
+
+1. its files are parsed and cleaned (one row per capture file and plate);
+   files already stored for the same capture day are left out, so a path
+   delivered again changes nothing; the fresh rows are appended under
+   (scraped_date, batch);
+2. the daily summary is kept as additive per-batch partials (rows, rows per
+   listing type, offer sum, count and maximum) plus the (day, plate) pairs
+   seen for the first time; reading the summary adds the partials up and
+   counts the pairs, so distinct plates stay exact without re-reading a day;
+3. the newest capture's rows are carried from the previous batch and merged
+   with the batch's fresh rows: a newer stamp replaces them, an equal stamp
+   joins them, an older (late) file leaves them.
+
+Every write goes under the batch id with a dynamic partition overwrite, so
+a retried batch replaces exactly its own output; lookups of earlier state
+exclude the running batch. Progress lives in the streaming checkpoint, so a
+restart resumes with the next unprocessed files.
 """
 
 from __future__ import annotations
@@ -24,12 +28,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateledger import functions as PF
-from plateledger.operators import clean, reports
-from plateledger.schema import RAW_CELLS, SNAPSHOT_COLUMNS
-from plateledger.sinks.snapshot_store import PARTITION, read_snapshot_table, replace_partitions
+from plateledger.operators import clean
+from plateledger.schema import AUCTION, FIXED_PRICE, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from plateledger.sources.capture_csv import parse_capture_text
 
+DAY = "scraped_date"
+
 
 @dataclass(frozen=True)
 class RefreshLayout:
@@ -37,17 +41,21 @@ class RefreshLayout:
 
     root: str
 
-    @property
-    def lines(self) -> str:
-        return f"{self.root}/lines"
-
     @property
     def snapshots(self) -> str:
         return f"{self.root}/snapshots"
 
     @property
-    def daily_summary(self) -> str:
-        return f"{self.root}/daily_summary"
+    def files(self) -> str:
+        return f"{self.root}/files"
+
+    @property
+    def day_partials(self) -> str:
+        return f"{self.root}/day_partials"
+
+    @property
+    def day_plates(self) -> str:
+        return f"{self.root}/day_plates"
 
     @property
     def latest(self) -> str:
@@ -67,6 +75,24 @@ def capture_file_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     return raw.select(F.col("_metadata.file_path").alias("source_path"), F.col("value").alias("content"))
 
 
+def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions)
+        .parquet(path)
+    )
+
+
+def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """Stored state written by batches before ``batch_id`` (empty on the first batch)."""
+    try:
+        stored = spark.read.parquet(path)
+    except Exception:
+        return spark.createDataFrame([], schema)
+    return stored.where(F.col("batch") != batch_id)
+
+
 class SnapshotRefresh:
     """The foreachBatch body that keeps the refresh tables current."""
 
@@ -75,38 +101,49 @@ class SnapshotRefresh:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = parse_capture_text(batch.select("source_path", "content"))
-        keyed = lines.withColumn(PARTITION, F.to_date(PF.capture_time("source_path"))).withColumn(
-            "batch", F.lit(batch_id)
-        )
-        (
-            keyed.select("source_path", "row_pos", *RAW_CELLS, PARTITION, "batch")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION, "batch")
-            .parquet(self.layout.lines)
-        )
-        stored = spark.read.parquet(self.layout.lines)
-        dates = stored.where(F.col("batch") == batch_id).where(F.col(PARTITION).isNotNull()).select(PARTITION).distinct()
-        if dates.isEmpty():
+        built = clean.build_snapshots(parse_capture_text(batch.select("source_path", "content")))
+        built = built.checkpoint(eager=True)
+        days = built.select(DAY).distinct()
+
+        stored_files = _earlier(spark, self.layout.files, f"source_file string, {DAY} date, batch long", batch_id)
+        seen = stored_files.join(days, DAY, "left_semi").select("source_file", DAY)
+        fresh = built.join(seen, ["source_file", DAY], "left_anti").withColumn("batch", F.lit(batch_id).cast("long"))
+        fresh = fresh.checkpoint(eager=True)
+        if fresh.isEmpty():
             return
-        on_dates = stored.join(dates, PARTITION, "left_semi").select("source_path", "row_pos", *RAW_CELLS)
-        replace_partitions(spark, self.layout.snapshots, clean.build_snapshots(on_dates), dates)
-        table = read_snapshot_table(spark, self.layout.snapshots)
-        touched = table.join(dates, PARTITION, "left_semi")
-        (
-            reports.daily_summary(touched)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
-            .parquet(self.layout.daily_summary)
-        )
-        newest_day = spark.read.parquet(self.layout.daily_summary).agg(F.max(PARTITION).alias("d"))
-        newest_rows = table.join(F.broadcast(newest_day), table[PARTITION] == newest_day["d"], "left_semi")
-        latest = newest_rows.join(
-            F.broadcast(newest_rows.agg(F.max("scraped_at").alias("scraped_at"))), "scraped_at", "left_semi"
+
+        _write_batch(fresh.select(*SNAPSHOT_COLUMNS, "batch"), self.layout.snapshots, [DAY, "batch"])
+        _write_batch(fresh.select("source_file", DAY, "batch").distinct(), self.layout.files, [DAY, "batch"])
+
+        partials = fresh.groupBy(DAY).agg(
+            F.count(F.lit(1)).alias("rows_count"),
+            F.count_if(F.col("listing_type") == AUCTION).alias("auction_rows"),
+            F.count_if(F.col("listing_type") == FIXED_PRICE).alias("fixed_price_rows"),
+            F.sum(F.col("current_offer").cast("long")).alias("offer_sum"),
+            F.count("current_offer").alias("offer_count"),
+            F.max("current_offer").alias("max_current_offer"),
         )
-        latest.select(*SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(self.layout.latest)
+        _write_batch(partials.withColumn("batch", F.lit(batch_id).cast("long")), self.layout.day_partials, ["batch"])
+
+        pairs = fresh.select(DAY, "plate_number").distinct()
+        old_pairs = _earlier(spark, self.layout.day_plates, f"plate_number string, {DAY} date, batch long", batch_id)
+        old_pairs = old_pairs.join(days, DAY, "left_semi").select(DAY, "plate_number")
+        new_pairs = pairs.join(old_pairs, [DAY, "plate_number"], "left_anti").withColumn("batch", F.lit(batch_id).cast("long"))
+        _write_batch(new_pairs, self.layout.day_plates, [DAY, "batch"])
+
+        previous = _latest_before(spark, self.layout, batch_id)
+        candidates = previous.unionByName(fresh.select(*SNAPSHOT_COLUMNS))
+        newest = candidates.agg(F.max("scraped_at").alias("scraped_at"))
+        latest = candidates.join(F.broadcast(newest), "scraped_at", "left_semi").select(*SNAPSHOT_COLUMNS)
+        _write_batch(latest.withColumn("batch", F.lit(batch_id).cast("long")), self.layout.latest, ["batch"])
+
+
+def _latest_before(spark: SparkSession, layout: RefreshLayout, batch_id: int) -> DataFrame:
+    """The newest-capture rows as the last batch before ``batch_id`` left them."""
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SNAPSHOT_SCHEMA.fields) + ", batch long"
+    earlier = _earlier(spark, layout.latest, ddl, batch_id).where(F.col("batch") < batch_id)
+    last = earlier.agg(F.max("batch").alias("batch"))
+    return earlier.join(F.broadcast(last), "batch", "left_semi").select(*SNAPSHOT_COLUMNS)
 
 
 def run_refresh(files: DataFrame, layout: RefreshLayout) -> None:
@@ -121,18 +158,27 @@ def run_refresh(files: DataFrame, layout: RefreshLayout) -> None:
 
 
 def read_daily_summary(spark: SparkSession, layout: RefreshLayout) -> DataFrame:
-    """The maintained daily summary, in the column order of the batch report."""
-    return spark.read.parquet(layout.daily_summary).select(
-        PARTITION, "rows_count", "unique_plates", "auction_rows", "fixed_price_rows",
-        "avg_current_offer", "max_current_offer",
+    """The maintained daily summary: partials added up, first-seen plates counted."""
+    parts = spark.read.parquet(layout.day_partials).groupBy(DAY).agg(
+        F.sum("rows_count").cast("bigint").alias("rows_count"),
+        F.sum("auction_rows").cast("bigint").alias("auction_rows"),
+        F.sum("fixed_price_rows").cast("bigint").alias("fixed_price_rows"),
+        F.try_divide(F.sum("offer_sum").cast("double"), F.sum("offer_count")).alias("avg_current_offer"),
+        F.max("max_current_offer").alias("max_current_offer"),
+    )
+    plates = spark.read.parquet(layout.day_plates).groupBy(DAY).agg(F.count(F.lit(1)).alias("unique_plates"))
+    return parts.join(plates, DAY).select(
+        DAY, "rows_count", "unique_plates", "auction_rows", "fixed_price_rows", "avg_current_offer", "max_current_offer"
     )
 
 
 def read_latest_snapshot(spark: SparkSession, layout: RefreshLayout) -> DataFrame:
     """The maintained rows of the newest capture time."""
-    return spark.read.schema(read_snapshot_table(spark, layout.snapshots).schema).parquet(layout.latest)
+    stored = spark.read.parquet(layout.latest)
+    last = stored.agg(F.max("batch").alias("batch"))
+    return stored.join(F.broadcast(last), "batch", "left_semi").select(*SNAPSHOT_COLUMNS)
 
 
 def read_snapshots(spark: SparkSession, layout: RefreshLayout) -> DataFrame:
     """The maintained snapshot table."""
-    return read_snapshot_table(spark, layout.snapshots)
+    return spark.read.parquet(layout.snapshots).select(*SNAPSHOT_COLUMNS)

@@ -29,6 +29,11 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def formatted(df) -> str:
+    """The formatted explain text, which lists each scan's read schema."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def window_partitions(plan: str) -> list[str]:
     """The partition-spec list of every physical Window node."""
     specs = []
@@ -52,8 +57,9 @@ def test_page_parsing_is_the_python_step(spark, medium_tables):
 
 
 def test_final_prices_reads_only_needed_columns(spark, medium_tables):
-    plan = plan_text(reports.run_final_prices(spark, medium_tables))
-    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    df = reports.run_final_prices(spark, medium_tables)
+    plan = plan_text(df)
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", formatted(df))
     assert schemas and all("time_to_go" not in s and "min_increment" not in s for s in schemas)
     assert "TakeOrderedAndProject" in plan
     assert "WindowGroupLimit" in plan
