@@ -47,16 +47,29 @@ def register_views(snapshot_rows: DataFrame) -> None:
     reports.daily_summary(snapshot_rows).createOrReplaceTempView("daily_summary")
 
 
-def lines_from_files(files: DataFrame) -> DataFrame:
-    """Capture lines of delivered files, each distinct path counted once.
+def latest_deliveries(files: DataFrame, key: str = "path") -> DataFrame:
+    """The last delivery (by arrival time, then file id) of each ``key`` value.
 
-    A path delivered several times is read from its last delivery (by
-    arrival time, then file id); deliveries of one path carry the same text.
+    The winner is chosen by an aggregate over ids and times only, then the
+    files are kept by a semi-join on the winning id, so file texts are not
+    carried through the aggregation.
     """
-    latest = files.groupBy("path").agg(
-        F.max_by("content", F.struct("modified_at", "file_id")).alias("content")
+    winners = files.groupBy(key).agg(
+        F.max_by("file_id", F.struct("modified_at", "file_id")).alias("file_id")
     )
-    return parse_capture_text(latest.withColumnRenamed("path", "source_path"))
+    return files.join(winners.select("file_id"), "file_id", "left_semi")
+
+
+def lines_from_files(files: DataFrame, one_delivery_per_path: bool = True) -> DataFrame:
+    """Capture lines of delivered files.
+
+    With ``one_delivery_per_path`` each distinct path is read once, from its
+    last delivery. Builds can skip that step: deliveries of one path carry
+    the same text, so their lines are exact copies that the build's own
+    deduplication collapses, and no extra shuffle is spent on file texts.
+    """
+    chosen = latest_deliveries(files) if one_delivery_per_path else files
+    return parse_capture_text(chosen.select(F.col("path").alias("source_path"), "content"))
 
 
 @dataclass
@@ -122,12 +135,10 @@ def upsert_by_capture(spark: SparkSession, table_dir: str, files: DataFrame) ->
     partitions holding replaced or new rows are rewritten.
     """
     named = files.withColumn("source_file", PF.base_name("path"))
-    last = named.groupBy("source_file").agg(
-        F.max_by(F.struct("path", "content"), F.struct("modified_at", "file_id")).alias("_d")
-    )
-    replaced = last.select("source_file")
+    last = latest_deliveries(named, key="source_file")
+    replaced = last.select("source_file").distinct()
     new_rows = clean.build_snapshots(
-        parse_capture_text(last.select(F.col("_d.path").alias("source_path"), F.col("_d.content").alias("content")))
+        parse_capture_text(last.select(F.col("path").alias("source_path"), "content"))
     )
     stored = read_snapshot_table(spark, table_dir)
     hit = stored.join(replaced, "source_file", "left_semi")
@@ -144,10 +155,12 @@ def backfill_late_files(spark: SparkSession, table_dir: str, files: DataFrame, c
     """
     early = files.where(F.col("modified_at") < F.lit(cutoff))
     late = files.where(F.col("modified_at") >= F.lit(cutoff))
-    materialize_snapshots(clean.build_snapshots(lines_from_files(early)), table_dir)
-    late_valid = clean.filter_valid(clean.keyed_lines(lines_from_files(late)))
+    materialize_snapshots(clean.build_snapshots(lines_from_files(early, one_delivery_per_path=False)), table_dir)
+    late_valid = clean.filter_valid(clean.keyed_lines(lines_from_files(late, one_delivery_per_path=False)))
     dates = late_valid.select(F.to_date("scraped_at").alias(PARTITION)).distinct()
-    every = clean.keyed_lines(lines_from_files(files)).withColumn(PARTITION, F.to_date("scraped_at"))
+    every = clean.keyed_lines(lines_from_files(files, one_delivery_per_path=False)).withColumn(
+        PARTITION, F.to_date("scraped_at")
+    )
     on_dates = every.join(dates, PARTITION, "left_semi").select("source_path", "row_pos", *RAW_CELLS)
     replace_partitions(spark, table_dir, clean.build_snapshots(on_dates), dates)
 
@@ -185,7 +198,8 @@ def run_load_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_build_snapshot_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole build over the capture lines and every delivered capture file."""
-    lines = clean.union_by_name([capture_lines(spark, tables_dir), lines_from_files(capture_files(spark, tables_dir))])
+    files = lines_from_files(capture_files(spark, tables_dir), one_delivery_per_path=False)
+    lines = clean.union_by_name([capture_lines(spark, tables_dir), files])
     return build_snapshot_store(spark, lines, new_work_folder(spark, "snapshot-store")).snapshots
 
 
