@@ -9,7 +9,7 @@ aggregation of that table, done by Spark.
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plateledger import functions as PF
@@ -28,14 +28,17 @@ def parse_pages(
     """One 'page' row per page plus one row per extracted listing.
 
     ``stride`` picks layout A's auction rows (1, 1 + stride, ...);
-    ``max_auctions_b`` caps layout B's auctions per page. Only ``page_id``
-    and ``html`` cross into Python, in Arrow batches.
+    ``max_auctions_b`` caps layout B's auctions per page. Only ``page_id``,
+    ``path`` and ``html`` cross into Python, in Arrow batches. Each row
+    carries its page's path, layout and counts, so every report below is a
+    single pass over this table, with no join back to the pages.
     """
 
     def run(batches):
         return page_parse.extract_batches(batches, stride, max_auctions_b)
 
-    return pages.select("page_id", "html").mapInArrow(run, page_parse.OUTPUT_DDL)
+    path = F.col("path") if "path" in pages.columns else F.lit(None).cast("string").alias("path")
+    return pages.select("page_id", path, "html").mapInArrow(run, page_parse.OUTPUT_DDL)
 
 
 def extract_auctions_a(parsed: DataFrame) -> DataFrame:
@@ -86,26 +89,18 @@ def page_health(pages: DataFrame, parsed: DataFrame, marker: str = "tabContent")
 def extraction_counts(parsed: DataFrame) -> DataFrame:
     """Per page, extracted auction rows and all rows; zero for empty pages.
 
-    Every page has its 'page' row, so one aggregation over the parsed table
-    covers outage pages too.
+    Every page, outage pages included, has its 'page' row with both counts.
     """
-    auction = F.col("kind").isin("auction_a", "auction_b")
-    listing = F.col("kind") != "page"
-    return parsed.groupBy("page_id").agg(
-        F.count_if(auction).alias("auction_rows"),
-        F.count_if(listing).alias("total_rows"),
-    )
+    return parsed.where(F.col("kind") == "page").select("page_id", "auction_rows", "total_rows")
 
 
 def truncated_auction_pages(parsed: DataFrame, max_rows: int = page_parse.MAX_AUCTIONS_B) -> DataFrame:
     """Layout B pages listing more auctions than the capture keeps."""
-    kept = parsed.where(F.col("kind") == "auction_b").groupBy("page_id").agg(F.count(F.lit(1)).alias("_kept"))
-    listed = parsed.where((F.col("kind") == "page") & (F.col("auctions_listed") > max_rows))
-    return listed.join(kept, "page_id", "left").select(
+    return parsed.where((F.col("kind") == "page") & (F.col("auctions_listed") > max_rows)).select(
         "page_id",
-        F.col("auctions_listed").alias("auctions_listed"),
-        F.coalesce("_kept", F.lit(0)).cast("int").alias("auctions_kept"),
-        (F.col("auctions_listed") - F.coalesce("_kept", F.lit(0))).cast("int").alias("auctions_missed"),
+        "auctions_listed",
+        F.col("auctions_kept_b").alias("auctions_kept"),
+        (F.col("auctions_listed") - F.col("auctions_kept_b")).cast("int").alias("auctions_missed"),
     )
 
 
@@ -115,22 +110,21 @@ def assemble_listings(parsed: DataFrame) -> DataFrame:
     Auctions first, then fixed prices, numbered from 1. Fields that do not
     apply are 'N/A'; layout B has no min_increment column (null) and its
     plates are normalised (separator dot to space, white space collapsed).
-    The layout comes from the page row, so outage pages give no lines.
+    Only the sections of the page's own layout count, so outage pages give
+    no lines.
     """
-    layout = parsed.where(F.col("kind") == "page").select("page_id", "layout")
-    rows = parsed.where(F.col("kind") != "page").drop("layout").join(layout, "page_id")
-    rows = rows.where(
+    rows = parsed.where(
         ((F.col("layout") == "A") & F.col("kind").isin("auction_a", "fixed_a"))
         | ((F.col("layout") == "B") & F.col("kind").isin("auction_b", "fixed_b"))
     )
     na = F.lit(MISSING)
     auction = F.col("kind").startswith("auction")
     is_b = F.col("layout") == "B"
-    n_auctions = F.count_if(auction).over(Window.partitionBy("page_id"))
     return rows.select(
         "page_id",
+        F.col("path").alias("page_path"),
         "layout",
-        (F.when(auction, F.col("pos")).otherwise(n_auctions + F.col("pos"))).cast("int").alias("row_pos"),
+        (F.when(auction, F.col("pos")).otherwise(F.col("page_auctions") + F.col("pos"))).cast("int").alias("row_pos"),
         F.when(is_b, PF.plate_label("plate")).otherwise(F.col("plate")).alias("plate_number"),
         F.when(auction, F.when(is_b, na).otherwise(F.col("starting_price"))).otherwise(F.col("price")).alias("starting_price"),
         F.when(is_b, F.lit(None).cast("string")).when(auction, F.col("min_increment")).otherwise(na).alias("min_increment"),
@@ -142,10 +136,7 @@ def assemble_listings(parsed: DataFrame) -> DataFrame:
 
 def capture_lines_from_pages(pages: DataFrame, parsed: DataFrame) -> DataFrame:
     """Assembled capture lines keyed by the page path (``page_path``)."""
-    lines = assemble_listings(parsed)
-    return pages.select("page_id", F.col("path").alias("page_path")).join(lines, "page_id").select(
-        "page_path", "layout", "row_pos", *RAW_CELLS
-    )
+    return assemble_listings(parsed).select("page_path", "layout", "row_pos", *RAW_CELLS)
 
 
 def page_capture_path(page_path: str = "page_path"):

@@ -48,9 +48,12 @@ FIXED_CELLS_B = ("th[2]/a/div", "th[4]")
 
 # Output rows: one 'page' row per page, then one row per extracted listing.
 # Listing cells go to the columns they mean; a fixed price goes to price.
+# Every row carries its page's path, layout and number of extracted
+# auctions of that layout; the page row also carries the page's counts.
 OUTPUT_SCHEMA = pa.schema(
     [
         ("page_id", pa.int64()),
+        ("path", pa.string()),
         ("kind", pa.string()),
         ("pos", pa.int32()),
         ("plate", pa.string()),
@@ -63,13 +66,18 @@ OUTPUT_SCHEMA = pa.schema(
         ("title", pa.string()),
         ("layout", pa.string()),
         ("auctions_listed", pa.int32()),
+        ("page_auctions", pa.int32()),
+        ("auction_rows", pa.int64()),
+        ("total_rows", pa.int64()),
+        ("auctions_kept_b", pa.int32()),
     ]
 )
 
 OUTPUT_DDL = (
-    "page_id bigint, kind string, pos int, plate string, starting_price string, "
+    "page_id bigint, path string, kind string, pos int, plate string, starting_price string, "
     "min_increment string, current_offer string, time_to_go string, offers_number string, "
-    "price string, title string, layout string, auctions_listed int"
+    "price string, title string, layout string, auctions_listed int, page_auctions int, "
+    "auction_rows bigint, total_rows bigint, auctions_kept_b int"
 )
 
 
@@ -224,36 +232,45 @@ def extract_page(page_id: int, html: str, stride: int = AUCTION_STRIDE_A, max_au
     ids = tree.by_id
     layout = "A" if "tabContent1" in ids else ("B" if "CAR" in ids else "outage")
     title = tree.title.text().strip() if tree.title is not None else None
-    rows: list[dict] = []
     _, auctions_a = _section(tree, AUCTION_ROWS_A, AUCTION_CELLS_A, stride=stride)
+    _, fixed_a = _section(tree, FIXED_CARDS_A, FIXED_CELLS_A)
+    listed_b, auctions_b = _section(tree, AUCTION_ROWS_B, AUCTION_CELLS_B, cap=max_auctions_b)
+    _, fixed_b = _section(tree, FIXED_ROWS_B, FIXED_CELLS_B)
+    page_auctions = len(auctions_a) if layout == "A" else (len(auctions_b) if layout == "B" else 0)
+    auction_rows = len(auctions_a) + len(auctions_b)
+    rows: list[dict] = [
+        dict(kind="page", pos=0, title=title, auctions_listed=listed_b, auction_rows=auction_rows,
+             total_rows=auction_rows + len(fixed_a) + len(fixed_b), auctions_kept_b=len(auctions_b))
+    ]
     for i, (plate, start, inc, offer, ttg, bids) in enumerate(auctions_a, 1):
         rows.append(dict(kind="auction_a", pos=i, plate=plate, starting_price=start, min_increment=inc,
                          current_offer=offer, time_to_go=ttg, offers_number=bids))
-    _, fixed_a = _section(tree, FIXED_CARDS_A, FIXED_CELLS_A)
     for i, (plate, price) in enumerate(fixed_a, 1):
         rows.append(dict(kind="fixed_a", pos=i, plate=plate, price=price))
-    listed_b, auctions_b = _section(tree, AUCTION_ROWS_B, AUCTION_CELLS_B, cap=max_auctions_b)
     for i, (plate, ttg, offer, bids) in enumerate(auctions_b, 1):
         rows.append(dict(kind="auction_b", pos=i, plate=plate, time_to_go=ttg, current_offer=offer, offers_number=bids))
-    _, fixed_b = _section(tree, FIXED_ROWS_B, FIXED_CELLS_B)
     for i, (plate, price) in enumerate(fixed_b, 1):
         rows.append(dict(kind="fixed_b", pos=i, plate=plate, price=price))
-    page = dict(kind="page", pos=0, title=title, layout=layout, auctions_listed=listed_b)
-    return [page] + rows
+    for row in rows:
+        row["layout"] = layout
+        row["page_auctions"] = page_auctions
+    return rows
 
 
 def extract_batches(
     batches: Iterator[pa.RecordBatch], stride: int = AUCTION_STRIDE_A, max_auctions_b: int = MAX_AUCTIONS_B
 ) -> Iterator[pa.RecordBatch]:
-    """mapInArrow body: (page_id, html) batches in, extracted rows out."""
+    """mapInArrow body: (page_id, path, html) batches in, extracted rows out."""
     names = OUTPUT_SCHEMA.names
     for batch in batches:
         ids = batch.column("page_id").to_pylist()
+        paths = batch.column("path").to_pylist()
         pages = batch.column("html").to_pylist()
         cols: dict[str, list] = {n: [] for n in names}
-        for page_id, html in zip(ids, pages):
+        for page_id, path, html in zip(ids, paths, pages):
             for row in extract_page(page_id, html, stride, max_auctions_b):
                 row["page_id"] = page_id
+                row["path"] = path
                 for n in names:
                     cols[n].append(row.get(n))
         yield pa.RecordBatch.from_pydict(cols, schema=OUTPUT_SCHEMA)
