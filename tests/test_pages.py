@@ -131,3 +131,29 @@ def test_saved_page_folder(spark):
 def test_stride_parameter(spark):
     pages = pages_df(spark).where("page_id = 1")
     assert extract.extract_auctions_a(extract.parse_pages(pages, stride=1)).count() == 1
+
+
+def test_capture_job_writes_one_csv_per_capture(spark):
+    import os
+
+    from plateledger.plans.pages import capture_pages_to_csv
+    from plateledger.session import new_work_folder
+
+    folder = new_work_folder(spark, "page-capture-test")
+    lines = capture_pages_to_csv(pages_df(spark), folder)
+    assert lines.count() == 4 + 3 + 7
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    written = {}
+    for root, _, files in os.walk(os.path.join(local, "csv")):
+        for f in files:
+            if f.endswith(".csv"):
+                with open(os.path.join(root, f), encoding="utf-8") as fh:
+                    written[os.path.basename(root)] = fh.read().splitlines()
+    assert sorted(written) == [
+        "capture=s_a_20260105_080000.csv", "capture=s_a_20260105_200000.csv", "capture=s_b_20260106_080000.csv"
+    ]
+    assert written["capture=s_b_20260106_080000.csv"][0] == "plate_number,starting_price,current_offer,time_to_go,offers_number"
+    assert written["capture=s_a_20260105_080000.csv"][0].endswith("min_increment,current_offer,time_to_go,offers_number")
+    assert written["capture=s_b_20260106_080000.csv"][1] == "TI 100,N/A,SFr. 0'000, 20.01.2026,0"
+    counts = {r.page_id: (r.auction_rows, r.total_rows) for r in spark.read.parquet(f"{folder}/extraction_counts").collect()}
+    assert counts[4] == (0, 0)
