@@ -3,7 +3,7 @@
 Each ``<name>.sql`` file beside this module is one query over the input
 tables, registered as views under their table names. ``{snapshot_rows}``,
 ``{snapshot_sites}``, ``{sightings}`` and ``{keyed_lines}`` stand for the shared queries of
-the same names and are expanded by :func:`reference_sql`.
+the same names and are expanded by :func:`expected_sql`.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ def _read(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The expanded SQL text of the query ``name``."""
     text = _read(name)
     expanded = True
@@ -33,5 +33,5 @@ def reference_sql(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of all queries that have reference SQL."""
+    """Names of all queries that have expected-result SQL."""
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in _SHARED)

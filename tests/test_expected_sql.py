@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly what the SQL states."""
+"""Every job that has expected-result SQL returns exactly what the SQL states."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 import pytest
 
 from plateledger.plans import analysis, captures, cleaning, deliveries, history, pages, reports, store
-from plateledger.plans.reference_sql import available, reference_sql
+from plateledger.plans.expected_sql import available, expected_sql
 from tests.helpers import bag, duck
 
 MODULES = (cleaning, reports, history, deliveries, store, pages, captures, analysis)
@@ -28,9 +28,9 @@ NAMES = available()
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, data_root, name, folder):
+def test_job_matches_expected_sql(spark, data_root, name, folder):
     tables = os.path.join(data_root, folder)
     got = job(name)(spark, tables)
-    rel = duck(tables).sql(reference_sql(name))
+    rel = duck(tables).sql(expected_sql(name))
     assert got.columns == rel.columns
     assert bag(got.collect()) == bag(rel.fetchall())
