@@ -57,6 +57,8 @@ def test_page_parsing_is_the_python_step(spark, medium_tables):
 
 
 def test_final_prices_reads_only_needed_columns(spark, medium_tables):
+    # Cached builds from other tests would stand in for the scan; plan from the files.
+    spark.catalog.clearCache()
     df = reports.run_final_prices(spark, medium_tables)
     plan = plan_text(df)
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", formatted(df))
