@@ -42,6 +42,24 @@ def _listing_scan(rows: DataFrame, carry: list[str], with_next: bool = False) ->
     return ordered_scan(rows, ["site_code", "plate_number"], "capture_chunk", ["capture_idx"], carry, with_next)
 
 
+def _priced(snapshots_with_site: DataFrame) -> DataFrame:
+    """Snapshot rows with their effective price, for reports that need no capture index."""
+    return snapshots_with_site.withColumn("price", PF.effective_price())
+
+
+def _sighting_scan(rows: DataFrame, carry: list[str], with_next: bool = False) -> DataFrame:
+    """Previous (and next) sighting of each listing, in capture order.
+
+    Capture order is capture time, then file name, and the capture day
+    never decreases along it, so the day chunks the scan: no join with the
+    capture index and no extra shuffle of the rows. A listing is seen a few
+    times a day at most, so each window stays small.
+    """
+    return ordered_scan(
+        rows, ["site_code", "plate_number"], "scraped_date", ["scraped_at", "source_file"], carry, with_next
+    )
+
+
 def listing_episodes(snapshots_with_site: DataFrame) -> DataFrame:
     """Unbroken runs of consecutive captures of a site that contain a plate.
 
@@ -105,7 +123,7 @@ def auction_closing_offers(snapshots_with_site: DataFrame) -> DataFrame:
 
 def price_change_events(snapshots_with_site: DataFrame) -> DataFrame:
     """Every change of a listing's effective price between consecutive sightings."""
-    rows = _listing_scan(sightings(snapshots_with_site), carry=["price"])
+    rows = _sighting_scan(_priced(snapshots_with_site), carry=["price"])
     prev = F.col("prev.price")
     changed = F.col("prev").isNotNull() & ~F.col("price").eqNullSafe(prev)
     return rows.where(changed).select(
@@ -121,7 +139,7 @@ def price_change_events(snapshots_with_site: DataFrame) -> DataFrame:
 
 def listing_type_switches(snapshots_with_site: DataFrame) -> DataFrame:
     """Listings that moved between auction and fixed price across consecutive sightings."""
-    rows = _listing_scan(sightings(snapshots_with_site), carry=["listing_type"])
+    rows = _sighting_scan(_priced(snapshots_with_site), carry=["listing_type"])
     prev = F.col("prev.listing_type")
     return rows.where(F.col("prev").isNotNull() & (F.col("listing_type") != prev)).select(
         "site_code",
@@ -162,8 +180,8 @@ def capture_diff(snapshots_with_site: DataFrame) -> DataFrame:
 
 def bid_activity_daily(snapshots_with_site: DataFrame) -> DataFrame:
     """Per capture day, bids added since each auction's previous sighting at its site."""
-    auctions = sightings(snapshots_with_site).where(F.col("listing_type") == AUCTION)
-    rows = _listing_scan(auctions, carry=["offers_number"])
+    auctions = snapshots_with_site.where(F.col("listing_type") == AUCTION)
+    rows = _sighting_scan(auctions, carry=["offers_number"])
     prev = F.col("prev.offers_number")
     considered = rows.where(F.col("offers_number").isNotNull() & F.col("prev").isNotNull() & prev.isNotNull())
     considered = considered.withColumn("_new", F.greatest(F.col("offers_number") - prev, F.lit(0)))
@@ -182,12 +200,12 @@ def plate_state_history(snapshots_with_site: DataFrame) -> DataFrame:
     differs from the previous sighting's; its validity ends where the next
     version starts. Both links come from ordered scans.
     """
-    rows = _listing_scan(sightings(snapshots_with_site), carry=["listing_type", "price"])
+    rows = _sighting_scan(_priced(snapshots_with_site), carry=["listing_type", "price"])
     same = F.col("listing_type").eqNullSafe(F.col("prev.listing_type")) & F.col("price").eqNullSafe(F.col("prev.price"))
     starts = rows.where(F.col("prev").isNull() | ~same).select(
-        "site_code", "plate_number", "capture_idx", "capture_chunk", "scraped_at", "listing_type", "price"
+        "site_code", "plate_number", "scraped_date", "scraped_at", "source_file", "listing_type", "price"
     )
-    versions = _listing_scan(starts, carry=["scraped_at"], with_next=True)
+    versions = _sighting_scan(starts, carry=["scraped_at"], with_next=True)
     return versions.select(
         "site_code",
         "plate_number",
@@ -206,12 +224,12 @@ def stale_fixed_price_listings(snapshots_with_site: DataFrame, min_sightings: in
     starts at position ``seq`` among the listing's sightings; the sightings
     since then are the listing's total minus ``seq`` plus one.
     """
-    rows = _listing_scan(sightings(snapshots_with_site), carry=["listing_type", "price"])
+    rows = _sighting_scan(_priced(snapshots_with_site), carry=["listing_type", "price"])
     same = F.col("listing_type").eqNullSafe(F.col("prev.listing_type")) & F.col("price").eqNullSafe(F.col("prev.price"))
     starts = rows.where(F.col("prev").isNull() | ~same).select(
-        "site_code", "plate_number", "capture_idx", "capture_chunk", "scraped_at", "listing_type", "price", "seq"
+        "site_code", "plate_number", "scraped_date", "scraped_at", "source_file", "listing_type", "price", "seq"
     )
-    current = _listing_scan(starts.withColumnRenamed("seq", "start_seq"), carry=["scraped_at"], with_next=True).where(
+    current = _sighting_scan(starts.withColumnRenamed("seq", "start_seq"), carry=["scraped_at"], with_next=True).where(
         F.col("next").isNull()
     )
     totals = rows.groupBy("site_code", "plate_number").agg(
@@ -239,12 +257,12 @@ def countdown_consistency_check(snapshots_with_site: DataFrame, tolerance_second
     Between consecutive countdown sightings of a listing, the remaining
     seconds should fall by the seconds elapsed; drift is how far they miss.
     """
-    rows = sightings(snapshots_with_site).where(
+    rows = snapshots_with_site.where(
         (F.col("listing_type") == AUCTION)
         & F.col("time_to_go_label").rlike(CLOCK_PATTERN)
         & F.col("time_to_go_seconds").isNotNull()
     )
-    scanned = _listing_scan(rows, carry=["scraped_at", "time_to_go_seconds"])
+    scanned = _sighting_scan(rows, carry=["scraped_at", "time_to_go_seconds"])
     elapsed = F.timestamp_diff("SECOND", F.col("prev.scraped_at"), F.col("scraped_at"))
     drift = F.col("time_to_go_seconds").cast("bigint") - (F.col("prev.time_to_go_seconds").cast("bigint") - elapsed)
     return (
