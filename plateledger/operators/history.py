@@ -2,9 +2,11 @@
 
 A site's captures are its distinct capture files, ordered by capture time
 and then file name; a listing is a (site, plate) pair, seen at most once per
-capture. Every report here starts from the capture index of each file and
-uses :func:`plateledger.operators.sequence.ordered_scan` for "previous
-sighting" links, so no site or plate is ever sorted whole in one task.
+capture. Reports about consecutive captures (episodes, capture diffs,
+closing offers) number each site's captures first; reports about a
+listing's previous sighting scan the rows in capture order directly. Both
+use :func:`plateledger.operators.sequence.ordered_scan`, so no site or
+plate is ever sorted whole in one task.
 """
 
 from __future__ import annotations
