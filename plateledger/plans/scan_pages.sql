@@ -1,0 +1,6 @@
+-- Saved pages with their capture time (first stamp in the path) and size in characters.
+SELECT page_id, path, url,
+       CAST(try_strptime(nullif(regexp_extract(path, '(\d{8}_\d{6})', 1), ''), '%Y%m%d_%H%M%S') AS TIMESTAMP) AS scraped_at,
+       CAST(length(html) AS INTEGER) AS html_chars,
+       html
+FROM listing_pages
