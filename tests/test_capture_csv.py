@@ -88,3 +88,23 @@ def test_write_round_trip(spark):
     got = sorted(tuple(r) for r in back.collect())
     want = sorted((p.rsplit("/", 1)[1], pos, *[c if c != "" else None for c in cells]) for p, pos, *cells in lines)
     assert got == want
+
+
+def test_inventory_matches_python_on_delivered_files(spark, medium_tables):
+    from plateledger.operators.deliveries import capture_file_inventory
+    from plateledger.schema import HEADER_A, HEADER_B
+
+    files = spark.read.parquet(f"{medium_tables}/capture_files.parquet")
+    got = {r.file_id: r for r in capture_file_inventory(files).collect()}
+    for r in files.select("file_id", "content").collect():
+        text = r.content
+        body = text[1:] if text.startswith("\ufeff") else text
+        header = body.split("\n", 1)[0].rstrip("\r")
+        rows = [row for row in csv.reader(io.StringIO(body, newline=""))][1:]
+        layout = "A" if "min_increment" in header.split(",") else "B"
+        g = got[r.file_id]
+        assert (g.header, g.layout, g.has_bom) == (header, layout, text.startswith("\ufeff"))
+        assert g.standard_order == (header == (HEADER_A if layout == "A" else HEADER_B))
+        assert g.data_lines == sum(1 for row in rows if row)
+        first_break = body.find("\n")
+        assert g.crlf == (first_break > 0 and body[first_break - 1] == "\r")
