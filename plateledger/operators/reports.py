@@ -47,16 +47,31 @@ def latest_snapshot(snapshots: DataFrame) -> DataFrame:
 
 
 def daily_summary(snapshots: DataFrame) -> DataFrame:
-    """Per capture day: observations, distinct plates, rows per listing type, offer stats."""
+    """Per capture day: observations, distinct plates, rows per listing type, offer stats.
+
+    Rows are first reduced to one per (day, plate) with additive partials
+    (counts, offer sum and count, highest offer), combined map-side; the
+    day totals then add the partials up and count the (day, plate) rows,
+    which is the exact number of distinct plates. This avoids the row
+    duplication of a distinct aggregate mixed with ordinary ones.
+    """
+    per_plate = snapshots.groupBy("scraped_date", "plate_number").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("listing_type") == AUCTION).alias("_auction"),
+        F.count_if(F.col("listing_type") == FIXED_PRICE).alias("_fixed"),
+        F.sum(F.col("current_offer").cast("long")).alias("_offer_sum"),
+        F.count("current_offer").alias("_offer_n"),
+        F.max("current_offer").alias("_offer_max"),
+    )
     return (
-        snapshots.groupBy("scraped_date")
+        per_plate.groupBy("scraped_date")
         .agg(
-            F.count(F.lit(1)).alias("rows_count"),
-            F.count_distinct("plate_number").alias("unique_plates"),
-            F.count_if(F.col("listing_type") == AUCTION).alias("auction_rows"),
-            F.count_if(F.col("listing_type") == FIXED_PRICE).alias("fixed_price_rows"),
-            F.avg("current_offer").alias("avg_current_offer"),
-            F.max("current_offer").alias("max_current_offer"),
+            F.sum("_n").cast("bigint").alias("rows_count"),
+            F.count(F.lit(1)).alias("unique_plates"),
+            F.sum("_auction").cast("bigint").alias("auction_rows"),
+            F.sum("_fixed").cast("bigint").alias("fixed_price_rows"),
+            F.try_divide(F.sum("_offer_sum").cast("double"), F.sum("_offer_n")).alias("avg_current_offer"),
+            F.max("_offer_max").alias("max_current_offer"),
         )
         .orderBy("scraped_date")
     )
