@@ -1,4 +1,8 @@
-"""Cell-level cleaning rules on hand-built values, odd ones included."""
+"""Cell-level cleaning rules on hand-built values, odd ones included.
+
+The plates, amounts, countdowns and paths are made up for the test; some are
+deliberately malformed.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The chunked ordered scan must agree with a plain window over the whole group."""
+"""The chunked ordered scan must agree with a plain window over the whole group (on random rows made up for the test)."""
 
 from __future__ import annotations
 

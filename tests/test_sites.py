@@ -1,4 +1,4 @@
-"""The site lookup gives the same answer inlined and as a join."""
+"""The site lookup gives the same answer inlined and as a join (site codes and file names made up for the test)."""
 
 from __future__ import annotations
 

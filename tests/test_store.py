@@ -1,4 +1,7 @@
-"""The stored snapshot table: replacement, partition rewrites, fallback, merges."""
+"""The stored snapshot table: replacement, partition rewrites, fallback, merges.
+
+The capture lines and delivered files built here are made up for the test.
+"""
 
 from __future__ import annotations
 
