@@ -66,7 +66,8 @@ def with_site(rows: DataFrame, sites: DataFrame, file_col: str = "source_file")
     joined back.
     """
     codes_df = sites.select("site_code").where(F.col("site_code").isNotNull()).distinct()
-    if codes_df.limit(INLINE_SITE_LIMIT + 1).count() <= INLINE_SITE_LIMIT:
-        codes = [r.site_code for r in codes_df.collect()]
+    # At most one row past the bound is fetched: enough to know the bound holds.
+    codes = [r.site_code for r in codes_df.limit(INLINE_SITE_LIMIT + 1).collect()]
+    if len(codes) <= INLINE_SITE_LIMIT:
         return rows.withColumn("site_code", _site_case(codes, file_col))
     return rows.join(file_sites(rows, sites, file_col), file_col, "left")
