@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "plateledger") -> SparkSession:
@@ -25,21 +25,34 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by spark.checkpoint.dir.
+    """The folder every executor can reach: the session's checkpoint folder.
 
-    Jobs that must write intermediate tables (to cut lineage or to stage an
-    overwrite) put them under this folder, never under a machine-local path.
+    A cluster names it in spark.checkpoint.dir. Where neither that setting nor
+    the session names one, the checkpoint folder is put under the warehouse,
+    which executors share too.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = context.getCheckpointDir() or context.getConf().get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
+        context.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared folder for one run of one job."""
     return f"{shared_folder(spark)}/plateledger/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Computes the rows once, writes them under the shared folder and reads them back.
+
+    This cuts the lineage: a lost executor costs a reread, not a recomputation.
+    The files go when the Spark application ends.
+    """
+    spark = df.sparkSession
+    folder = new_work_folder(spark, purpose)
+    df.write.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
