@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plateledger.llm import codepoints
+from plateledger.llm.tables import portions
 from plateledger.session import staged
 
 #: Words that are units when they follow a number.
@@ -150,7 +151,7 @@ def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: s
     id_type = source.schema["item_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             for first, points, starts in codepoints.packed(batch.column("text").to_pylist()):
                 words = template(points, starts)
                 counts = np.bincount(words.texts, minlength=len(starts))
@@ -197,7 +198,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     id_type = source.schema["doc_id"].dataType.simpleString()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             for first, points, starts in codepoints.packed(batch.column("text").to_pylist()):
                 words = template(points, starts)
                 for length in lengths:

@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plateledger.llm.tables import ids_and_texts
+from plateledger.llm.tables import ids_and_texts, portions
 
 #: How byte-level tokenizers split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -41,9 +41,9 @@ class ByteBpe:
     encoding: tiktoken.Encoding
     added: dict[str, int]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text, added tokens included."""
-        return self.encoding.encode(text, allowed_special="all", disallowed_special=())
+        return self.encoding.encode_to_numpy(text, allowed_special="all", disallowed_special=()).astype(np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text that the ids stand for."""
@@ -117,9 +117,9 @@ def join_tree(bpe: ByteBpe, parts: list[list[int]]) -> list[int]:
     return parts[0] if parts else []
 
 
-def _lists(ids: list[list[int]]) -> pa.ListArray:
+def _lists(ids: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, ids)])
-    flat = np.fromiter((x for own in ids for x in own), np.int32, int(ends[-1]))
+    flat = np.concatenate([np.zeros(0, np.int32), *ids]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
 
@@ -136,14 +136,14 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = read_tokenizer(held.value)
-        for batch in batches:
+        for batch in portions(batches):
             ids = _lists([bpe.encode(x.as_py()) for x in batch.column("text")])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "token_ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         added = read_tokenizer(held.value).added
         between = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else re.compile("(?!)")
-        for batch in batches:
+        for batch in portions(batches):
             for i in range(batch.num_rows):
                 sections = between.split(batch.column("text")[i].as_py())
                 parts = [(k, part) for k, x in enumerate(sections) for part in (halves(x, longest) if k % 2 == 0 else [x])]
@@ -152,7 +152,7 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
 
     def encode_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = read_tokenizer(held.value)
-        for batch in batches:
+        for batch in portions(batches):
             ids = _lists([bpe.encode(x.as_py()) for x in batch.column("text")])
             yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in ("doc_id", "row", "part", "section")), ids], ["doc_id", "row", "part", "section", "token_ids"])
 
@@ -161,7 +161,7 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
         for part in parts.sort_by("part").select(["section", "token_ids"]).to_pylist():
             sections.setdefault(part["section"], []).append(part["token_ids"])
         ids = [x for k in sorted(sections) for x in join_tree(bpe, sections[k])]
-        return pa.table({"doc_id": parts["doc_id"].slice(0, 1), "token_ids": _lists([ids])})
+        return pa.table({"doc_id": parts["doc_id"].slice(0, 1), "token_ids": _lists([np.array(ids, np.int32)])})
 
     out = f"doc_id {id_type}, token_ids array<int>"
     short = rows.where(F.char_length("text") <= longest).mapInArrow(whole, out)
@@ -178,7 +178,7 @@ def decode(tokens: DataFrame, tokenizer_json: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = read_tokenizer(held.value)
-        for batch in batches:
+        for batch in portions(batches):
             texts = [bpe.decode(x.values.to_numpy().tolist() if x.is_valid else []) for x in batch.column(position)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plateledger.llm import codepoints
+from plateledger.llm.tables import portions
 
 UNDETERMINED = "und"
 EXHAUSTIVE_UP_TO = 7
@@ -99,7 +100,7 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", m
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in portions(batches):
             langs = np.array(batch.column("lang").to_pylist(), object)
             for first, points, starts in codepoints.packed(batch.column("text").to_pylist()):
                 found = np.append(trigram_buckets(points, buckets), [0, 0])
@@ -140,7 +141,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     held = source.sparkSession.sparkContext.broadcast(model)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             names, scores, ambiguous = held.value.classify([x or "" for x in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores), pa.array(ambiguous)], ["doc_id", "lang_pred", "score", "ambiguous"])
 
@@ -153,7 +154,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text
     position = docs.columns.index(text_col)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             names, _, _ = held.value.classify([x or "" for x in batch.column(position).to_pylist()])
             yield batch.filter(pa.array([x != UNDETERMINED for x in names]))
 

@@ -18,6 +18,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plateledger.llm.tables import portions
+
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 
@@ -121,7 +123,7 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary, id_col: str = "
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(held.value)
-        for batch in batches:
+        for batch in portions(batches):
             found = [counter.count(text.as_py() or "") for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([n for n, _ in found], pa.int64()), pa.array([s for _, s in found], pa.float64())], ["doc_id", "n_tokens", "score"])
 
