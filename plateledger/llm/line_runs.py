@@ -88,7 +88,8 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, b
         for a, b in zip(edges, edges[1:]):
             if a < b:
                 index.add(hashed.where((F.col("doc_id") >= a) & (F.col("doc_id") < b)))
-        found = hashed.join(index.shared(min_docs), KEY).where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
+        # Stored first, so that the join can split the rows of a line that very many documents hold.
+        found = hashed.join(staged(index.shared(min_docs), "shared-lines"), KEY).where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
     else:
         found = hashed.limit(0)
     gone = found.groupBy(F.col("doc_id").alias("id"), F.col("text_code").alias("code")).agg(F.sort_array(F.collect_set("at")).alias("gone"))
