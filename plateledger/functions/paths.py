@@ -20,6 +20,16 @@ def base_name(path: str | Column) -> Column:
     return F.substring_index(F.substring_index(_col(path), "/", -1), "\\", -1)
 
 
+def decoded(text: str | Column) -> Column:
+    """Undoes percent encoding; a plus sign stays one."""
+    return F.url_decode(F.replace(_col(text), F.lit("+"), F.lit("%2B")))
+
+
+def path_of_uri(uri: str | Column) -> Column:
+    """The path that a file's address stands for, without ``file:`` before a local one."""
+    return F.regexp_replace(decoded(uri), "^file:(//)?", "")
+
+
 def capture_stamp_text(path: str | Column) -> Column:
     """The first YYYYMMDD_HHMMSS run in the path, or '' when there is none."""
     return F.regexp_extract(_col(path), r"\d{8}_\d{6}", 0)
@@ -32,7 +42,9 @@ def stamp_to_time(stamp: str | Column) -> Column:
     def num(start: int, length: int) -> Column:
         return F.substring(s, start, length).try_cast("int")
 
-    return F.try_make_timestamp_ntz(num(1, 4), num(5, 2), num(7, 2), num(10, 2), num(12, 2), num(14, 2))
+    # A second of 60 would roll over into the next minute.
+    second = F.when(num(14, 2) < 60, num(14, 2))
+    return F.try_make_timestamp_ntz(num(1, 4), num(5, 2), num(7, 2), num(10, 2), num(12, 2), second)
 
 
 def capture_time(path: str | Column) -> Column:

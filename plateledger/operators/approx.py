@@ -6,36 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plateledger import functions as PF
+from plateledger.session import staged
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
-# Days whose estimate is at most this are recounted exactly; a 1% sketch
-# never puts a day of 100 distinct plates anywhere near it.
-EXACT_RECOUNT_BELOW = 200
+# Base-2 logarithm of the number of buckets in a distinct-count sketch.
+DISTINCT_LOG_SIZE = 14
 # Rank accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_unique_plates_daily(snapshots: DataFrame, exact_below: int = EXACT_RECOUNT_BELOW) -> DataFrame:
+def approx_unique_plates_daily(snapshots: DataFrame, log_size: int = DISTINCT_LOG_SIZE) -> DataFrame:
     """Estimated distinct plates per capture day.
 
-    One pass builds a HyperLogLog++ sketch per day (merged map-side, a few
-    kilobytes per day whatever the volume). Days whose estimate is small are
-    then counted exactly over just their rows, found by a semi-join with the
-    small-day list, so small days are exact and large days cost one sketch.
+    One pass builds a HyperLogLog sketch per day, merged map-side and a few
+    kilobytes in size whatever the volume. Days of up to a hundred plates are exact.
     """
-    sketch = snapshots.groupBy("scraped_date").agg(
-        F.approx_count_distinct("plate_number", DISTINCT_RSD).alias("_estimate")
-    )
-    small_days = sketch.where(F.col("_estimate") <= exact_below).select("scraped_date")
-    exact = (
-        snapshots.join(small_days, "scraped_date", "left_semi")
-        .groupBy("scraped_date")
-        .agg(F.count_distinct("plate_number").alias("_exact"))
-    )
-    return sketch.join(exact, "scraped_date", "left").select(
-        "scraped_date", F.coalesce("_exact", "_estimate").cast("double").alias("unique_plates_estimate")
-    )
+    sketch = F.hll_sketch_agg("plate_number", log_size)
+    return snapshots.groupBy("scraped_date").agg(F.hll_sketch_estimate(sketch).cast("double").alias("unique_plates_estimate"))
 
 
 def approx_price_quantiles_daily(snapshots: DataFrame) -> DataFrame:
@@ -58,17 +44,8 @@ def approx_price_quantiles_daily(snapshots: DataFrame) -> DataFrame:
 def approx_frequent_plates(snapshots: DataFrame, share: float = 0.01) -> DataFrame:
     """Plates holding at least ``share`` of all rows, with their row counts.
 
-    First pass: Spark's frequent-items sketch (a merged Misra-Gries summary)
-    proposes at most 1/``share`` candidates, a superset of the plates above
-    the share. Second pass: the candidates, a list bounded by that number,
-    are broadcast and counted exactly; a count of all rows sets the bar.
+    One grouped count, stored, gives both the plates' rows and their total.
     """
-    candidates = snapshots.stat.freqItems(["plate_number"], support=share)
-    cand = candidates.select(F.explode(F.col("plate_number_freqItems")).alias("plate_number"))
-    counted = (
-        snapshots.join(F.broadcast(cand), "plate_number", "left_semi")
-        .groupBy("plate_number")
-        .agg(F.count(F.lit(1)).alias("rows_estimate"))
-    )
-    total = snapshots.count()
-    return counted.where(F.col("rows_estimate") >= F.lit(total * share)).select("plate_number", "rows_estimate")
+    counted = staged(snapshots.groupBy("plate_number").agg(F.count(F.lit(1)).alias("rows_estimate")), "plate-counts")
+    total = counted.agg(F.sum("rows_estimate")).first()[0] or 0
+    return counted.where(F.col("rows_estimate") >= total * share)

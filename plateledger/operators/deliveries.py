@@ -59,7 +59,7 @@ def arrival_lag_monitor(files: DataFrame) -> DataFrame:
     valid = F.col("_scraped_at").isNotNull()
     order = Window.partitionBy("path").orderBy("modified_at", "file_id")
     rows = stamped.withColumn("_nth", F.row_number().over(order))
-    lag_hours = F.timestamp_diff("SECOND", F.col("_scraped_at"), F.col("modified_at")) / F.lit(3600.0)
+    lag_hours = F.timestamp_diff("MICROSECOND", F.col("_scraped_at"), F.col("modified_at")) / F.lit(3.6e9)
     return (
         rows.groupBy(F.to_date("modified_at").alias("arrival_date"))
         .agg(

@@ -5,7 +5,7 @@ run of one digit, repeated digits, leading digit, trailing zeros, the 'TI '
 prefix). The target is the log of the plate's highest offer. Training and
 scoring are Spark ML jobs (a gradient-boosted tree regressor), so both run
 distributed; plates are split into training and held-out sets by a hash of
-the plate, which keeps the split stable across runs.
+the plate without its prefix, so that both spellings of a plate are on one side.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plateledger.session import staged
+
 FEATURES = (
     "digit_count",
     "distinct_digits",
@@ -41,7 +43,7 @@ def plate_features(plate: str = "plate_number") -> dict[str, Column]:
         "digit_count": F.length(digits).cast("double"),
         "distinct_digits": F.size(F.array_distinct(F.split(digits, ""))).cast("double"),
         "longest_run": F.coalesce(F.array_max(F.transform(runs, F.length)), F.lit(0)).cast("double"),
-        "repeated_digits": (F.length(digits) - F.size(F.array_distinct(F.split(digits, "")))).cast("double"),
+        "repeated_digits": F.greatest(F.length(digits) - F.size(F.array_distinct(F.split(digits, ""))), F.lit(0)).cast("double"),
         "leading_digit": F.coalesce(F.substring(digits, 1, 1).try_cast("double"), F.lit(-1.0)),
         "trailing_zeros": F.length(F.regexp_extract(digits, "(0*)$", 1)).cast("double"),
         "has_prefix": p.startswith("TI ").cast("double"),
@@ -52,7 +54,7 @@ def plate_table(snapshots: DataFrame) -> DataFrame:
     """One row per plate: its features, highest offer and held-out flag."""
     plates = snapshots.groupBy("plate_number").agg(F.max("current_offer").alias("final_price"))
     return plates.withColumns(plate_features()).withColumn(
-        "held_out", (F.abs(F.xxhash64("plate_number")) % HOLDOUT_BUCKETS) == 0
+        "held_out", F.pmod(F.xxhash64(F.regexp_replace("plate_number", "^TI ", "")), F.lit(HOLDOUT_BUCKETS)) == 0
     )
 
 
@@ -84,7 +86,7 @@ def train_price_model(plates: DataFrame, seed: int = 7) -> PriceModel:
 
 def plate_price_estimate(snapshots: DataFrame) -> tuple[DataFrame, PriceModel]:
     """Estimated price for every plate, with the fitted model and its held-out error."""
-    plates = plate_table(snapshots)
+    plates = staged(plate_table(snapshots), "plate-features")
     fitted = train_price_model(plates)
     scored = fitted.model.transform(plates).select(
         "plate_number",

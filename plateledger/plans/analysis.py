@@ -31,13 +31,13 @@ def run_approx_price_quantiles_daily(spark: SparkSession, tables_dir: str) -> Da
 
 
 def run_approx_frequent_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Plates with at least 1% of all snapshot rows (three passes over one checkpoint)."""
-    return approx.approx_frequent_plates(snapshots(spark, tables_dir).checkpoint(eager=True), share=0.01)
+    """Plates with at least 1% of all snapshot rows."""
+    return approx.approx_frequent_plates(snapshots(spark, tables_dir), share=0.01)
 
 
 def run_plate_price_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated price of every plate from a model trained on past highest offers."""
-    scored, fitted = estimate.plate_price_estimate(snapshots(spark, tables_dir).checkpoint(eager=True))
+    scored, fitted = estimate.plate_price_estimate(snapshots(spark, tables_dir).select("plate_number", "current_offer"))
     log.info("Price model held-out RMSE (log francs) %.3f vs mean baseline %.3f",
              fitted.holdout_rmse_log, fitted.baseline_rmse_log)
     return scored

@@ -8,36 +8,41 @@ from plateledger import functions as PF
 from plateledger.operators import history
 from plateledger.operators.sites import with_site
 from plateledger.plans import reports
+from plateledger.session import staged
 from plateledger.sources.tables import capture_lines, capture_sites
 
 
-def snapshots_with_site(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Snapshot rows with their site, checkpointed to the shared folder.
+SIGHTING = ("site_code", "plate_number", "source_file", "scraped_at")
+PRICES = ("starting_price", "current_offer")
+
+
+def snapshots_with_site(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """A sighting's key columns and the given others, stored in the shared folder.
 
     Each history report reads these rows several times (capture index,
-    sightings, chunk offsets); checkpointing builds them once.
+    sightings, chunk offsets); storing just its columns builds them once.
     """
-    return reports.snapshots_with_site(spark, tables_dir).checkpoint(eager=True)
+    return staged(reports.snapshots_with_site(spark, tables_dir).select(*SIGHTING, *columns), "sightings")
 
 
 def run_listing_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unbroken runs of consecutive captures in which a listing appears."""
-    return history.listing_episodes(snapshots_with_site(spark, tables_dir))
+    return history.listing_episodes(snapshots_with_site(spark, tables_dir, *PRICES, "offers_number", "listing_type"))
 
 
 def run_auction_closing_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last offer of each auction run that closed before its site's newest capture."""
-    return history.auction_closing_offers(snapshots_with_site(spark, tables_dir))
+    return history.auction_closing_offers(snapshots_with_site(spark, tables_dir, *PRICES, "offers_number", "time_to_go_seconds", "listing_type"))
 
 
 def run_stale_fixed_price_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fixed-price listings unchanged for ten or more sightings."""
-    return history.stale_fixed_price_listings(snapshots_with_site(spark, tables_dir), min_sightings=10)
+    return history.stale_fixed_price_listings(snapshots_with_site(spark, tables_dir, *PRICES, "listing_type", "scraped_date"), min_sightings=10)
 
 
 def run_price_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change of a listing's effective price between consecutive sightings."""
-    return history.price_change_events(snapshots_with_site(spark, tables_dir))
+    return history.price_change_events(snapshots_with_site(spark, tables_dir, *PRICES, "scraped_date"))
 
 
 def run_capture_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,22 +52,22 @@ def run_capture_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_listing_type_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings that moved between auction and fixed price."""
-    return history.listing_type_switches(snapshots_with_site(spark, tables_dir))
+    return history.listing_type_switches(snapshots_with_site(spark, tables_dir, *PRICES, "listing_type", "scraped_date"))
 
 
 def run_bid_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per capture day, bids added since each auction's previous sighting."""
-    return history.bid_activity_daily(snapshots_with_site(spark, tables_dir))
+    return history.bid_activity_daily(snapshots_with_site(spark, tables_dir, "offers_number", "listing_type", "scraped_date"))
 
 
 def run_plate_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versioned listing states with validity intervals."""
-    return history.plate_state_history(snapshots_with_site(spark, tables_dir))
+    return history.plate_state_history(snapshots_with_site(spark, tables_dir, *PRICES, "listing_type", "scraped_date"))
 
 
 def run_countdown_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Auction sightings whose countdown disagrees with the time elapsed."""
-    return history.countdown_consistency_check(snapshots_with_site(spark, tables_dir))
+    return history.countdown_consistency_check(snapshots_with_site(spark, tables_dir, "time_to_go_seconds", "time_to_go_label", "listing_type", "scraped_date"))
 
 
 def run_capture_gaps_per_site(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from plateledger import functions as PF
 from plateledger.operators import clean, reports
 from plateledger.plans.cleaning import snapshots
-from plateledger.schema import RAW_CELLS
 from plateledger.session import new_work_folder
 from plateledger.sinks.snapshot_store import (
     PARTITION,
@@ -30,7 +29,7 @@ from plateledger.sinks.snapshot_store import (
     replace_partitions,
     scan_merged_csv,
 )
-from plateledger.sources.capture_csv import parse_capture_text
+from plateledger.sources.capture_csv import parse_capture_text, read_capture_texts
 from plateledger.sources.tables import capture_files, capture_lines
 
 log = logging.getLogger(__name__)
@@ -82,15 +81,26 @@ class StoreBuild:
     report: Row
 
 
-def build_snapshot_store(spark: SparkSession, lines: DataFrame, store_dir: str) -> StoreBuild:
+def build_store_from_folder(spark: SparkSession, folder: str, store_dir: str, pattern: str = "*.csv") -> StoreBuild:
+    """The whole build from a folder of CSV captures with mixed headers.
+
+    Fails before writing anything when the folder holds no capture file. Files
+    with a header alone are no fault and give no rows.
+    """
+    files = read_capture_texts(spark, folder, pattern)
+    return build_snapshot_store(spark, parse_capture_text(files), store_dir, files)
+
+
+def build_snapshot_store(spark: SparkSession, lines: DataFrame, store_dir: str, files: DataFrame | None = None) -> StoreBuild:
     """The whole build from raw capture lines.
 
-    Fails before writing anything when ``lines`` is empty. Otherwise the
+    Fails before writing anything when there is neither a line nor, where the
+    ``files`` that the lines come from are given, a file. Otherwise the
     table at ``store_dir/snapshots`` is replaced (partitioned by date), the
     views are registered over it, the merged CSV goes to
     ``store_dir/merged_csv`` and the counts are logged and returned.
     """
-    if lines.isEmpty():
+    if lines.isEmpty() and (files is None or files.isEmpty()):
         raise EmptyInput("no capture line to build from; the stored table is left as it was")
     table_dir = f"{store_dir}/snapshots"
     export_dir = f"{store_dir}/merged_csv"
@@ -158,10 +168,9 @@ def backfill_late_files(spark: SparkSession, table_dir: str, files: DataFrame, c
     materialize_snapshots(clean.build_snapshots(lines_from_files(early, one_delivery_per_path=False)), table_dir)
     late_valid = clean.filter_valid(clean.keyed_lines(lines_from_files(late, one_delivery_per_path=False)))
     dates = late_valid.select(F.to_date("scraped_at").alias(PARTITION)).distinct()
-    every = clean.keyed_lines(lines_from_files(files, one_delivery_per_path=False)).withColumn(
-        PARTITION, F.to_date("scraped_at")
-    )
-    on_dates = every.join(dates, PARTITION, "left_semi").select("source_path", "row_pos", *RAW_CELLS)
+    # A file's date is in its path, so only the files of those dates are parsed.
+    dated = files.withColumn(PARTITION, F.to_date(PF.capture_time("path"))).join(dates, PARTITION, "left_semi")
+    on_dates = lines_from_files(dated, one_delivery_per_path=False)
     replace_partitions(spark, table_dir, clean.build_snapshots(on_dates), dates)
 
 
@@ -198,9 +207,10 @@ def run_load_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_build_snapshot_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole build over the capture lines and every delivered capture file."""
-    files = lines_from_files(capture_files(spark, tables_dir), one_delivery_per_path=False)
-    lines = clean.union_by_name([capture_lines(spark, tables_dir), files])
-    return build_snapshot_store(spark, lines, new_work_folder(spark, "snapshot-store")).snapshots
+    files = capture_files(spark, tables_dir)
+    delivered = lines_from_files(files, one_delivery_per_path=False)
+    lines = clean.union_by_name([capture_lines(spark, tables_dir), delivered])
+    return build_snapshot_store(spark, lines, new_work_folder(spark, "snapshot-store"), files).snapshots
 
 
 def run_snapshot_upsert_by_capture(spark: SparkSession, tables_dir: str) -> DataFrame:

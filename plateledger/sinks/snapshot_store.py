@@ -82,7 +82,7 @@ def scan_merged_csv(spark: SparkSession, folder: str, infer: bool = False) -> Da
     ``infer`` the types are inferred from the data, as a generic CSV reader
     would, and then cast to the snapshot types.
     """
-    reader = spark.read.options(**MERGED_CSV_OPTIONS)
+    reader = spark.read.options(**MERGED_CSV_OPTIONS, multiLine="true")
     if not infer:
         return reader.schema(SNAPSHOT_SCHEMA).csv(folder).select(*SNAPSHOT_COLUMNS)
     inferred = reader.option("inferSchema", "true").csv(folder)
@@ -92,12 +92,12 @@ def scan_merged_csv(spark: SparkSession, folder: str, infer: bool = False) -> Da
 def number_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The export read back with ``export_line``, its 1-based data line across parts.
 
-    Lines are numbered per file block (a block is read by one task in file
-    order) and offset by the line counts of earlier blocks, taken in part
+    Lines are numbered per part (a part is read by one task in file order)
+    and offset by the line counts of earlier parts, taken in part
     name order; no task ever numbers the whole export.
     """
     rows = (
-        spark.read.options(**MERGED_CSV_OPTIONS)
+        spark.read.options(**MERGED_CSV_OPTIONS, multiLine="true")
         .schema(SNAPSHOT_SCHEMA)
         .csv(folder)
         .withColumn("_block", F.struct(F.col("_metadata.file_name"), F.col("_metadata.file_block_start")))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plateledger.functions.paths import path_of_uri
+
 
 def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``*.html`` under ``folder`` as a page row: page_id, path, url, html.
@@ -17,9 +19,8 @@ def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.html")
         .text(folder, wholetext=True)
-        .select(F.url_decode(F.col("_metadata.file_path")).alias("_uri"), F.col("value").alias("html"))
+        .select(path_of_uri("_metadata.file_path").alias("path"), F.col("value").alias("html"))
     )
-    path = F.regexp_replace("_uri", "^file:(//)?", "")
     return raw.select(
-        F.xxhash64(path).alias("page_id"), path.alias("path"), F.lit(None).cast("string").alias("url"), "html"
+        F.xxhash64("path").alias("page_id"), "path", F.lit(None).cast("string").alias("url"), "html"
     )

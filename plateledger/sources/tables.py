@@ -5,23 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Spreads a scan over all cores when it yields fewer partitions than cores.
-
-    A table stored as a few large row groups cannot be split by the reader,
-    so every per-row step after it would run in a handful of tasks. In that
-    case the rows are dealt round-robin to one partition per core; a table
-    with enough row groups is returned as it is, with no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+# Session setting: over how many partitions to deal a table's rows after reading it.
+INPUT_PARTITIONS = "spark.plateledger.inputPartitions"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Reads ``<tables_dir>/<name>.parquet``; column pruning and filters reach the scan."""
-    return spread_if_narrow(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+    """Reads ``<tables_dir>/<name>.parquet``; column pruning and filters reach the scan.
+
+    The reader's own partitions are kept unless the session sets
+    ``spark.plateledger.inputPartitions``, which helps with tables stored as a
+    few row groups too large to split.
+    """
+    table = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    partitions = spark.conf.get(INPUT_PARTITIONS, None)
+    return table.repartition(int(partitions)) if partitions else table
 
 
 def capture_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,8 +28,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plateledger.functions.paths import path_of_uri
 from plateledger.operators import clean
 from plateledger.schema import AUCTION, FIXED_PRICE, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
+from plateledger.session import path_exists
 from plateledger.sources.capture_csv import parse_capture_text
 
 DAY = "scraped_date"
@@ -72,7 +74,7 @@ def capture_file_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.text(folder, wholetext=True)
-    return raw.select(F.col("_metadata.file_path").alias("source_path"), F.col("value").alias("content"))
+    return raw.select(path_of_uri("_metadata.file_path").alias("source_path"), F.col("value").alias("content"))
 
 
 def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
@@ -86,11 +88,9 @@ def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
 
 def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
     """Stored state written by batches before ``batch_id`` (empty on the first batch)."""
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return stored.where(F.col("batch") != batch_id)
+    return spark.read.schema(schema).parquet(path).where(F.col("batch") != batch_id)
 
 
 class SnapshotRefresh:

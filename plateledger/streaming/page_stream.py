@@ -33,7 +33,7 @@ class PageExtraction:
             .partitionBy("batch")
             .parquet(f"{self.root}/lines")
         )
-        stored = batch.sparkSession.read.parquet(f"{self.root}/lines").where(F.col("batch") == batch_id)
+        stored = batch.sparkSession.read.schema(lines.schema).parquet(f"{self.root}/lines").where(F.col("batch") == batch_id)
         if stored.isEmpty():
             return
         named = stored.withColumn(

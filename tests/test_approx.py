@@ -10,13 +10,12 @@ from plateledger.operators import approx, reports
 from plateledger.plans.cleaning import snapshots
 
 
-def test_unique_plates_within_five_percent_with_sketch_only(spark, medium_tables):
+def test_unique_plates_within_five_percent_and_small_days_exact(spark, medium_tables):
     rows = snapshots(spark, medium_tables).cache()
     exact = {r.scraped_date: r.unique_plates for r in reports.daily_summary(rows).collect()}
-    sketched = {r.scraped_date: r.unique_plates_estimate for r in approx.approx_unique_plates_daily(rows, exact_below=0).collect()}
+    sketched = {r.scraped_date: r.unique_plates_estimate for r in approx.approx_unique_plates_daily(rows).collect()}
     assert all(abs(sketched[d] - n) <= 0.05 * n for d, n in exact.items())
-    recounted = {r.scraped_date: r.unique_plates_estimate for r in approx.approx_unique_plates_daily(rows).collect()}
-    assert all(recounted[d] == n for d, n in exact.items() if n <= 100)
+    assert all(sketched[d] == n for d, n in exact.items() if n <= 100)
 
 
 def test_quantiles_within_rank_tolerance(spark, medium_tables):
