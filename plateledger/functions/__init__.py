@@ -6,7 +6,6 @@ from plateledger.functions.cells import (
     blank_to_null,
     classify_listing,
     countdown_label,
-    countdown_seconds,
     effective_price,
     first_nonempty_text,
     is_sentinel,
@@ -29,7 +28,6 @@ __all__ = [
     "capture_time",
     "classify_listing",
     "countdown_label",
-    "countdown_seconds",
     "effective_price",
     "first_nonempty_text",
     "is_sentinel",

@@ -52,27 +52,6 @@ def countdown_label(c: str | Column) -> Column:
     return blank_to_null(c)
 
 
-def countdown_seconds(label: str | Column) -> Column:
-    """Remaining seconds from a countdown label such as '4 giorni 01:02:03'.
-
-    Days come from the number before white space and the word 'giorni', the
-    clock from the first h:mm:ss. A missing part counts 0, so a date label
-    gives 0 and the singular 'giorno' loses its day. Sentinels give null, and
-    so does a result beyond the int range.
-    """
-    lab = _col(label)
-    days_text = F.regexp_extract(lab, r"(\d+)\s+giorni", 1)
-    days = F.when(days_text == "", F.lit(0).cast("bigint")).otherwise(days_text.try_cast("bigint"))
-    clock = r"(\d{1,2}):(\d{2}):(\d{2})"
-
-    def part(group: int) -> Column:
-        text = F.regexp_extract(lab, clock, group)
-        return F.when(text == "", F.lit(0).cast("bigint")).otherwise(text.cast("bigint"))
-
-    total = F.when(days <= MAX_COUNTDOWN_DAYS, days * 86400 + part(1) * 3600 + part(2) * 60 + part(3))
-    return F.when(~is_sentinel(lab), F.when(total <= INT_MAX, total.cast("int")))
-
-
 def classify_listing(current_offer: str | Column) -> Column:
     """'fixed_price' when the raw offer is a sentinel, else 'auction'."""
     return F.when(is_sentinel(current_offer), F.lit("fixed_price")).otherwise(F.lit("auction"))

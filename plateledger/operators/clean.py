@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from plateledger import functions as PF
 from plateledger.schema import AMOUNT_CELLS, RAW_CELLS, SNAPSHOT_COLUMNS
+from plateledger.session import staged
 
 
 def file_lineage(lines: DataFrame, path_col: str = "source_path") -> DataFrame:
@@ -64,7 +65,7 @@ def parse_countdown(lines: DataFrame, col: str = "time_to_go", count_singular_da
     """
     day_word = r"giorn[io]" if count_singular_day else "giorni"
     label = F.col("time_to_go_label")
-    staged = (
+    parts = (
         lines.withColumn("time_to_go_label", PF.countdown_label(col))
         .withColumn("_days", F.regexp_extract(label, r"(\d+)\s+" + day_word, 1))
         .withColumn("_clock", F.split(F.regexp_extract(label, r"\d{1,2}:\d{2}:\d{2}", 0), ":"))
@@ -74,12 +75,12 @@ def parse_countdown(lines: DataFrame, col: str = "time_to_go", count_singular_da
     def clock(i: int):
         return F.when(F.size("_clock") == 3, F.element_at("_clock", i).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
 
-    staged = staged.withColumn("_d", days).withColumn(
+    parts = parts.withColumn("_d", days).withColumn(
         "_total",
         F.when(F.col("_d") <= PF.MAX_COUNTDOWN_DAYS, F.col("_d") * 86400 + clock(1) * 3600 + clock(2) * 60 + clock(3)),
     )
     seconds = F.when(~PF.is_sentinel(label) & (F.col("_total") <= PF.INT_MAX), F.col("_total").cast("int"))
-    return staged.withColumn("time_to_go_seconds", seconds).drop("_days", "_clock", "_d", "_total")
+    return parts.withColumn("time_to_go_seconds", seconds).drop("_days", "_clock", "_d", "_total")
 
 
 def classify_listing(lines: DataFrame, col: str = "current_offer") -> DataFrame:
@@ -178,6 +179,22 @@ def build_snapshots(lines: DataFrame, strict: bool = False, count_singular_day:
     ).select(*SNAPSHOT_COLUMNS)
 
 
+def newest_capture_lines(lines: DataFrame) -> DataFrame:
+    """The lines of those capture files that can hold the newest snapshot rows.
+
+    A file with a valid line leaves at least one row, no older than the earliest
+    of its lines. So files whose latest line is older than some other file's
+    earliest one cannot matter, and only paths and plates are read to tell.
+    """
+    valid = filter_valid(keyed_lines(lines))
+    files = staged(valid.groupBy("source_file").agg(F.min("scraped_at").alias("first"), F.max("scraped_at").alias("last")), "capture-times")
+    # As text, so that no time zone can shift it.
+    newest = files.agg(F.max("first").cast("string")).first()[0]
+    wanted = files.where(F.col("last") >= F.lit(newest).cast("timestamp_ntz")).select("source_file")
+    named = file_lineage(lines)
+    return named.join(wanted, "source_file", "left_semi").drop("source_file")
+
+
 def quarantine_invalid_rows(lines: DataFrame) -> DataFrame:
     """Lines the build drops before deduplication, with the reason.
 

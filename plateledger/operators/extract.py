@@ -23,22 +23,26 @@ MISSING = "N/A"
 
 
 def parse_pages(
-    pages: DataFrame, stride: int = page_parse.AUCTION_STRIDE_A, max_auctions_b: int = page_parse.MAX_AUCTIONS_B
+    pages: DataFrame,
+    stride: int = page_parse.AUCTION_STRIDE_A,
+    max_auctions_b: int = page_parse.MAX_AUCTIONS_B,
+    marker: str = "tabContent",
 ) -> DataFrame:
     """One 'page' row per page plus one row per extracted listing.
 
     ``stride`` picks layout A's auction rows (1, 1 + stride, ...);
-    ``max_auctions_b`` caps layout B's auctions per page. Only ``page_id``,
-    ``path`` and ``html`` cross into Python, in Arrow batches. Each row
-    carries its page's path, layout and counts, so every report below is a
-    single pass over this table, with no join back to the pages.
+    ``max_auctions_b`` caps layout B's auctions per page. Each row carries its
+    page's path, layout and counts, and the page row its URL, its length and
+    whether the source holds ``marker``, so every report below is a single
+    pass over this table, with no join back to the pages.
     """
 
     def run(batches):
         return page_parse.extract_batches(batches, stride, max_auctions_b)
 
-    path = F.col("path") if "path" in pages.columns else F.lit(None).cast("string").alias("path")
-    return pages.select("page_id", path, "html").mapInArrow(run, page_parse.OUTPUT_DDL)
+    path, url = (F.col(c) if c in pages.columns else F.lit(None).cast("string").alias(c) for c in ("path", "url"))
+    size, marked = F.length("html").cast("int").alias("html_chars"), F.col("html").contains(marker).alias("has_marker")
+    return pages.select("page_id", path, "html", url, size, marked).mapInArrow(run, page_parse.OUTPUT_DDL)
 
 
 def extract_auctions_a(parsed: DataFrame) -> DataFrame:
@@ -71,19 +75,10 @@ def extract_fixed_b(parsed: DataFrame) -> DataFrame:
     )
 
 
-def page_health(pages: DataFrame, parsed: DataFrame, marker: str = "tabContent") -> DataFrame:
-    """Per page: title, URL, size, marker presence and layout.
-
-    Size and marker come from Spark expressions on the stored page; title
-    and layout from the parsed page row (a join on the page key).
-    """
-    facts = parsed.where(F.col("kind") == "page").select("page_id", "title", "layout")
-    return pages.select(
-        "page_id",
-        "url",
-        F.length("html").cast("int").alias("html_chars"),
-        F.col("html").contains(marker).alias("has_marker"),
-    ).join(facts, "page_id", "left").select("page_id", "title", "url", "html_chars", "has_marker", "layout")
+def page_health(parsed: DataFrame) -> DataFrame:
+    """Per page: title, URL, size, marker presence and layout."""
+    pages = parsed.where(F.col("kind") == "page")
+    return pages.select("page_id", "title", "url", "html_chars", "has_marker", "layout")
 
 
 def extraction_counts(parsed: DataFrame) -> DataFrame:

@@ -17,27 +17,29 @@ from pyspark.sql import functions as F
 from plateledger import functions as PF
 from plateledger.operators.sequence import capture_chunk, join_on, ordered_scan
 from plateledger.schema import AUCTION, FIXED_PRICE
+from plateledger.session import staged
 
 
 def capture_index(snapshots_with_site: DataFrame) -> DataFrame:
-    """One row per (site_code, source_file) with its 1-based ``capture_idx`` in the site."""
+    """One row per capture of a site: its 1-based ``capture_idx``, and the site's next capture.
+
+    Stored once, so that each report joins a small finished table, which Spark
+    broadcasts where its size allows.
+    """
     captures = snapshots_with_site.groupBy("site_code", "source_file").agg(
         F.min("scraped_at").alias("capture_at")
     ).withColumn("capture_date", F.to_date("capture_at"))
     scanned = ordered_scan(
-        captures, ["site_code"], "capture_date", ["capture_at", "source_file"], carry=["source_file"]
+        captures, ["site_code"], "capture_date", ["capture_at", "source_file"], carry=["source_file", "capture_at"], with_next=True
     )
-    return scanned.select("site_code", "source_file", "capture_at", F.col("seq").alias("capture_idx"))
+    numbered = scanned.select("source_file", F.col("seq").alias("capture_idx"), F.col("next").alias("next_capture"))
+    return staged(numbered, "capture-index")
 
 
 def sightings(snapshots_with_site: DataFrame) -> DataFrame:
-    """Snapshot rows with their capture index, effective price and index bucket."""
-    idx = capture_index(snapshots_with_site).select("source_file", "capture_idx")
-    return (
-        snapshots_with_site.join(idx, "source_file")
-        .withColumn("price", PF.effective_price())
-        .withColumn("capture_chunk", capture_chunk("capture_idx"))
-    )
+    """Snapshot rows with their capture index, next capture and index bucket."""
+    rows = snapshots_with_site.join(capture_index(snapshots_with_site), "source_file")
+    return rows.withColumn("capture_chunk", capture_chunk("capture_idx"))
 
 
 def _listing_scan(rows: DataFrame, carry: list[str], with_next: bool = False) -> DataFrame:
@@ -45,7 +47,7 @@ def _listing_scan(rows: DataFrame, carry: list[str], with_next: bool = False) ->
 
 
 def _priced(snapshots_with_site: DataFrame) -> DataFrame:
-    """Snapshot rows with their effective price, for reports that need no capture index."""
+    """Snapshot rows with their effective price."""
     return snapshots_with_site.withColumn("price", PF.effective_price())
 
 
@@ -69,7 +71,7 @@ def listing_episodes(snapshots_with_site: DataFrame) -> DataFrame:
     so that difference names the episode and a grouped aggregation (which
     combines map-side) summarises it.
     """
-    rows = _listing_scan(sightings(snapshots_with_site), carry=["capture_idx"])
+    rows = _listing_scan(_priced(sightings(snapshots_with_site)), carry=["capture_idx"])
     rows = rows.withColumn("_episode", F.col("capture_idx") - F.col("seq"))
     return (
         rows.groupBy("site_code", "plate_number", "_episode")
@@ -96,20 +98,16 @@ def auction_closing_offers(snapshots_with_site: DataFrame) -> DataFrame:
     sale price the captures hold. Runs still listed in the site's newest
     capture are open and left out.
     """
-    rows = sightings(snapshots_with_site)
-    newest = rows.groupBy("site_code").agg(F.max("capture_idx").alias("_site_last"))
-    scanned = _listing_scan(rows, carry=["capture_idx"]).withColumn("_episode", F.col("capture_idx") - F.col("seq"))
-    last = F.struct("listing_type", "current_offer", "offers_number", "time_to_go_seconds", "scraped_at")
+    scanned = _listing_scan(sightings(snapshots_with_site), carry=["capture_idx"])
+    scanned = scanned.withColumn("_episode", F.col("capture_idx") - F.col("seq"))
+    last = F.struct("listing_type", "current_offer", "offers_number", "time_to_go_seconds", "scraped_at", "next_capture")
     runs = scanned.groupBy("site_code", "plate_number", "_episode").agg(
         F.min("scraped_at").alias("first_seen"),
         F.count(F.lit(1)).alias("captures"),
-        F.max("capture_idx").alias("_last_idx"),
         F.min_by("starting_price", "capture_idx").alias("starting_price"),
         F.max_by(last, "capture_idx").alias("_last"),
     )
-    closed = join_on(runs, newest, ["site_code"]).where(
-        (F.col("_last.listing_type") == AUCTION) & (F.col("_last_idx") < F.col("_site_last"))
-    )
+    closed = runs.where((F.col("_last.listing_type") == AUCTION) & F.col("_last.next_capture").isNotNull())
     return closed.select(
         "site_code",
         "plate_number",
@@ -156,28 +154,20 @@ def listing_type_switches(snapshots_with_site: DataFrame) -> DataFrame:
 def capture_diff(snapshots_with_site: DataFrame) -> DataFrame:
     """Plates added and removed between each capture and the site's previous one.
 
-    Both sides are anti-joins on (site, plate, capture index), keys that
-    include the index, so a plate seen in every capture spreads over all
-    tasks.
+    One ordered scan of each listing's sightings tells both: a gap before a
+    sighting means that its capture added the plate, a gap after it that the
+    site's next capture removed it.
     """
-    idx = capture_index(snapshots_with_site)
-    rows = snapshots_with_site.join(idx.select("source_file", "capture_idx"), "source_file")
-    seen = rows.select("site_code", "plate_number", "capture_idx", "source_file", "scraped_at")
-    keys = seen.select("site_code", "plate_number", "capture_idx")
-    earlier = keys.withColumn("capture_idx", F.col("capture_idx") + 1)
-    later = keys.withColumn("capture_idx", F.col("capture_idx") - 1)
-    listing = ["site_code", "plate_number", "capture_idx"]
-    added = join_on(seen, earlier, listing, "left_anti").select(
-        "site_code", "source_file", "scraped_at", F.lit("added").alias("change"), "plate_number"
-    )
-    gone = join_on(seen, later, listing, "left_anti").select(
-        "site_code", "plate_number", (F.col("capture_idx") + 1).alias("capture_idx")
-    )
-    next_capture = idx.select("site_code", "capture_idx", "source_file", F.col("capture_at").alias("scraped_at"))
-    removed = join_on(gone, next_capture, ["site_code", "capture_idx"]).select(
-        "site_code", "source_file", "scraped_at", F.lit("removed").alias("change"), "plate_number"
+    rows = _listing_scan(sightings(snapshots_with_site), carry=["capture_idx"], with_next=True)
+    idx = F.col("capture_idx")
+    added = F.coalesce(F.col("prev.capture_idx") < idx - 1, F.lit(True))
+    removed = F.col("next_capture").isNotNull() & F.coalesce(F.col("next.capture_idx") > idx + 1, F.lit(True))
+    changes = F.array(
+        F.when(added, F.struct("source_file", "scraped_at", F.lit("added").alias("change"))),
+        F.when(removed, F.struct("next_capture.source_file", F.col("next_capture.capture_at").alias("scraped_at"), F.lit("removed").alias("change"))),
     )
-    return added.unionByName(removed)
+    changed = rows.select("site_code", "plate_number", F.explode(F.filter(changes, lambda c: c.isNotNull())).alias("c"))
+    return changed.select("site_code", "c.source_file", "c.scraped_at", "c.change", "plate_number")
 
 
 def bid_activity_daily(snapshots_with_site: DataFrame) -> DataFrame:

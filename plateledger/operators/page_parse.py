@@ -46,6 +46,9 @@ AUCTION_CELLS_B = ("th[2]/a/div", "th[3]", "th[4]", "th[5]/span[1]")
 FIXED_ROWS_B = ("CARPLATESLIST", "table/tbody/tr")
 FIXED_CELLS_B = ("th[2]/a/div", "th[4]")
 
+# What Spark knows about a page before it is parsed.
+PAGE_FACTS = ["url", "html_chars", "has_marker"]
+
 # Output rows: one 'page' row per page, then one row per extracted listing.
 # Listing cells go to the columns they mean; a fixed price goes to price.
 # Every row carries its page's path, layout and number of extracted
@@ -70,6 +73,9 @@ OUTPUT_SCHEMA = pa.schema(
         ("auction_rows", pa.int64()),
         ("total_rows", pa.int64()),
         ("auctions_kept_b", pa.int32()),
+        ("url", pa.string()),
+        ("html_chars", pa.int32()),
+        ("has_marker", pa.bool_()),
     ]
 )
 
@@ -77,7 +83,8 @@ OUTPUT_DDL = (
     "page_id bigint, path string, kind string, pos int, plate string, starting_price string, "
     "min_increment string, current_offer string, time_to_go string, offers_number string, "
     "price string, title string, layout string, auctions_listed int, page_auctions int, "
-    "auction_rows bigint, total_rows bigint, auctions_kept_b int"
+    "auction_rows bigint, total_rows bigint, auctions_kept_b int, "
+    "url string, html_chars int, has_marker boolean"
 )
 
 
@@ -260,15 +267,17 @@ def extract_page(page_id: int, html: str, stride: int = AUCTION_STRIDE_A, max_au
 def extract_batches(
     batches: Iterator[pa.RecordBatch], stride: int = AUCTION_STRIDE_A, max_auctions_b: int = MAX_AUCTIONS_B
 ) -> Iterator[pa.RecordBatch]:
-    """mapInArrow body: (page_id, path, html) batches in, extracted rows out."""
+    """mapInArrow body: pages in, extracted rows out; the page row keeps ``PAGE_FACTS``."""
     names = OUTPUT_SCHEMA.names
     for batch in batches:
         ids = batch.column("page_id").to_pylist()
         paths = batch.column("path").to_pylist()
         pages = batch.column("html").to_pylist()
+        facts = batch.select(PAGE_FACTS).to_pylist()
         cols: dict[str, list] = {n: [] for n in names}
-        for page_id, path, html in zip(ids, paths, pages):
-            for row in extract_page(page_id, html, stride, max_auctions_b):
+        for page_id, path, html, known in zip(ids, paths, pages, facts):
+            page, *listings = extract_page(page_id, html, stride, max_auctions_b)
+            for row in (page | known, *listings):
                 row["page_id"] = page_id
                 row["path"] = path
                 for n in names:

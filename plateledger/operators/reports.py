@@ -129,11 +129,16 @@ def top_latest(snapshots: DataFrame, k: int = 15) -> DataFrame:
 
 
 def site_daily_summary(snapshots_with_site: DataFrame) -> DataFrame:
-    """Daily summary per (site, day), plus the number of distinct capture files."""
+    """Daily summary per (site, day), plus the number of distinct capture files.
+
+    A site is captured a few times a day, so its files are gathered as a set;
+    that leaves one distinct count, which Spark computes from partial results per
+    plate without repeating any row.
+    """
     return (
         snapshots_with_site.groupBy("site_code", "scraped_date")
         .agg(
-            F.count_distinct("source_file").alias("captures"),
+            F.size(F.collect_set("source_file")).cast("bigint").alias("captures"),
             F.count(F.lit(1)).alias("rows_count"),
             F.count_distinct("plate_number").alias("unique_plates"),
             F.count_if(F.col("listing_type") == AUCTION).alias("auction_rows"),
@@ -282,7 +287,7 @@ def cross_layout_plate_aliases(snapshots: DataFrame) -> DataFrame:
         F.col("max_offer").alias("digits_max_offer"),
     )
     prefixed = totals.where(F.col("plate_number").rlike("^TI [0-9]+$")).select(
-        F.substring("plate_number", 4, 1 << 20).alias("plate_digits"),
+        F.substr("plate_number", F.lit(4)).alias("plate_digits"),
         F.col("rows").alias("prefixed_rows"),
         F.col("max_offer").alias("prefixed_max_offer"),
     )
@@ -294,7 +299,7 @@ def cross_layout_plate_aliases(snapshots: DataFrame) -> DataFrame:
 def unified_plate_id(plate: str = "plate_number"):
     """The plate with a leading 'TI ' dropped when only digits follow."""
     p = F.col(plate)
-    return F.when(p.rlike("^TI [0-9]+$"), F.substring(p, 4, 1 << 20)).otherwise(p)
+    return F.when(p.rlike("^TI [0-9]+$"), F.substr(p, F.lit(4))).otherwise(p)
 
 
 def final_prices_unified_plates(snapshots: DataFrame, k: int = 120) -> DataFrame:

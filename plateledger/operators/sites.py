@@ -2,72 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Above this many rows a table is joined with a shuffle instead of being
-# broadcast; the sites table describes listing sites, so it stays tiny.
-BROADCAST_ROW_LIMIT = 100_000
-
-# Up to this many site codes the lookup is inlined as one CASE expression.
-INLINE_SITE_LIMIT = 1_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Marks ``df`` for broadcast only after counting that it holds at most ``max_rows``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def _site_case(codes: list[str], file_col: str) -> Column:
-    """CASE over site codes, longest first, so the longest prefix wins."""
-    expr = None
-    f = F.col(file_col)
-    for code in sorted(codes, key=lambda c: (-len(c), c)):
-        test = f.startswith(code + "_")
-        expr = F.when(test, F.lit(code)) if expr is None else expr.when(test, F.lit(code))
-    return expr if expr is not None else F.lit(None).cast("string")
-
-
-def file_sites(files: DataFrame, sites: DataFrame, file_col: str = "source_file") -> DataFrame:
-    """Maps each distinct file name to its site with an equi-join.
-
-    The site is the ``site_code`` that, followed by '_', is the longest
-    prefix of the file name; null when none matches. Candidate prefixes are
-    the file name cut before each '_', so the lookup joins on equality
-    rather than comparing every file with every site.
-    """
-    names = files.select(file_col).distinct()
-    parts = F.split(F.col(file_col), "_")
-    candidates = names.select(
-        file_col,
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1))),
-                lambda i: F.array_join(F.slice(parts, 1, i), "_"),
-            )
-        ).alias("_prefix"),
-    ).where(F.col(file_col).startswith(F.concat(F.col("_prefix"), F.lit("_"))))
-    codes = broadcast_if_small(sites.select(F.col("site_code").alias("_prefix")).distinct())
-    matched = (
-        candidates.join(codes, "_prefix")
-        .groupBy(file_col)
-        .agg(F.max_by("_prefix", F.length("_prefix")).alias("site_code"))
-    )
-    return names.join(matched, file_col, "left")
-
 
 def with_site(rows: DataFrame, sites: DataFrame, file_col: str = "source_file") -> DataFrame:
     """Adds ``site_code`` to rows that carry a file name.
 
-    With a bounded number of sites (checked by counting), the lookup becomes
-    a CASE expression evaluated in place: no join and no shuffle of the rows.
-    Otherwise the distinct file names are mapped by :func:`file_sites` and
-    joined back.
+    A file's site is the longest ``site_code`` that, followed by '_', begins its
+    name; null when none does. The sites table has one row per listing site and
+    does not grow with the captures, so its codes become one CASE expression,
+    evaluated in place without a join or a shuffle of the rows.
     """
-    codes_df = sites.select("site_code").where(F.col("site_code").isNotNull()).distinct()
-    # At most one row past the bound is fetched: enough to know the bound holds.
-    codes = [r.site_code for r in codes_df.limit(INLINE_SITE_LIMIT + 1).collect()]
-    if len(codes) <= INLINE_SITE_LIMIT:
-        return rows.withColumn("site_code", _site_case(codes, file_col))
-    return rows.join(file_sites(rows, sites, file_col), file_col, "left")
+    codes = {r.site_code for r in sites.select("site_code").distinct().collect()} - {None}
+    site = F.lit(None).cast("string")
+    # The longest code is tested first.
+    for code in sorted(codes, key=lambda c: (len(c), c)):
+        site = F.when(F.col(file_col).startswith(f"{code}_"), code).otherwise(site)
+    return rows.withColumn("site_code", site)

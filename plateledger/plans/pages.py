@@ -39,8 +39,7 @@ def run_extract_fixed_b(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_page_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title, URL, size, marker presence and layout of every saved page."""
-    pages = listing_pages(spark, tables_dir)
-    return extract.page_health(pages, extract.parse_pages(pages), marker="tabContent")
+    return extract.page_health(parsed_pages(spark, tables_dir))
 
 
 def run_extraction_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +81,7 @@ def capture_pages_to_csv(pages: DataFrame, folder: str) -> DataFrame:
     extracted lines, read back from the stored line table.
     """
     parsed = extract.parse_pages(pages).checkpoint(eager=True)
-    extract.page_health(pages, parsed).write.mode("overwrite").parquet(f"{folder}/page_health")
+    extract.page_health(parsed).write.mode("overwrite").parquet(f"{folder}/page_health")
     extract.extraction_counts(parsed).write.mode("overwrite").parquet(f"{folder}/extraction_counts")
     lines = extract.capture_lines_from_pages(pages, parsed)
     lines.write.mode("overwrite").parquet(f"{folder}/lines")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plateledger.operators import reports
+from plateledger.operators import clean, reports
 from plateledger.operators.sites import with_site
 from plateledger.plans.cleaning import snapshots
-from plateledger.sources.tables import capture_sites
+from plateledger.session import staged
+from plateledger.sources.tables import capture_lines, capture_sites
 
 
 def snapshots_with_site(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,9 +16,15 @@ def snapshots_with_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_site(snapshots(spark, tables_dir), capture_sites(spark, tables_dir))
 
 
+def newest_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot rows of the newest capture files only, stored once; one page per site at most."""
+    lines = clean.newest_capture_lines(capture_lines(spark, tables_dir))
+    return staged(clean.build_snapshots(lines), "newest-captures")
+
+
 def run_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All rows of the newest capture time, highest offers first."""
-    return reports.latest_snapshot(snapshots(spark, tables_dir))
+    return reports.latest_snapshot(newest_snapshots(spark, tables_dir))
 
 
 def run_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,7 +49,7 @@ def run_final_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_top_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plates and effective prices of the newest capture, top 15."""
-    return reports.top_latest(snapshots(spark, tables_dir), k=15)
+    return reports.top_latest(newest_snapshots(spark, tables_dir), k=15)
 
 
 def run_site_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,10 +53,6 @@ def test_countdown(spark):
     rows = clean.parse_countdown(df).collect()
     assert [r.time_to_go_seconds for r in rows] == [349323, 172800, 3723, 30, 0, None, 0, None, None]
     assert [r.time_to_go_label for r in rows][4:6] == ["20.01.2024", "N/A"]
-    # The column-level rule agrees with the staged one.
-    assert one_column(spark, labels, lambda c: PF.countdown_seconds(PF.countdown_label(c))) == [
-        r.time_to_go_seconds for r in rows
-    ]
 
 
 def test_classify(spark):

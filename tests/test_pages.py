@@ -79,7 +79,7 @@ def test_sections(spark):
 def test_page_checks(spark):
     pages = pages_df(spark)
     parsed = extract.parse_pages(pages)
-    health = {r.page_id: r for r in extract.page_health(pages, parsed).collect()}
+    health = {r.page_id: r for r in extract.page_health(parsed).collect()}
     assert [health[i].layout for i in (1, 2, 3, 4)] == ["A", "A", "B", "outage"]
     assert health[1].title == "Aste & targhe" and health[1].has_marker
     assert not health[3].has_marker and health[4].title == "Servizio non disponibile"

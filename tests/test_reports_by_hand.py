@@ -6,9 +6,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from plateledger.functions.paths import capture_time, path_of_uri
-from plateledger.operators import clean, deliveries, estimate, reports
+from plateledger.operators import clean, deliveries, estimate, history, reports
 from plateledger.plans.store import build_store_from_folder
 from plateledger.schema import LINE_SCHEMA, SNAPSHOT_SCHEMA
 from plateledger.session import new_work_folder
@@ -116,6 +117,35 @@ def test_store_from_a_folder_of_mixed_headers(spark, tmp_path):
     ]
 
 
+def test_newest_rows_from_files_with_several_stamps(spark):
+    """Two folders with stamps of their own hold a file of one name; the first line of a plate decides its time."""
+    old, new, other = "/20260101_000000/x.csv", "/20260109_000000/x.csv", "/c/s_20260105_080000.csv"
+    cells = ("1", "1", "1", "1", "1")
+    rows = [(old, 1, "7", *cells), (new, 2, "7", *cells), (other, 1, "8", *cells), ("/c/s_20260104_080000.csv", 1, "9", *cells)]
+    lines = spark.createDataFrame(rows, LINE_SCHEMA)
+    candidates = clean.newest_capture_lines(lines)
+    assert candidates.count() == 3 and candidates.columns == lines.columns
+    got = reports.latest_snapshot(clean.build_snapshots(candidates)).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in reports.latest_snapshot(clean.build_snapshots(lines)).collect()]
+    assert [r.plate_number for r in got] == ["8"]
+    assert clean.newest_capture_lines(lines.where("false")).count() == 0
+
+
+def test_captures_follow_each_other(spark):
+    """Site s is captured three times; plate 7 is gone in the second capture, plate 8 in the last."""
+    def path(day):
+        return f"/c/s_2026010{day}_080000.csv"
+
+    cells = ("1", "1", "5", "1", "1")
+    lines = spark.createDataFrame([(path(d), i, p, *cells) for d, plates in ((5, "78"), (6, "8"), (7, "7")) for i, p in enumerate(plates, 1)], LINE_SCHEMA)
+    rows = clean.build_snapshots(lines).withColumn("site_code", F.lit("s"))
+    changes = [(r.source_file[7:10], r.change, r.plate_number) for r in history.capture_diff(rows).collect()]
+    assert sorted(changes) == [("105", "added", "7"), ("105", "added", "8"), ("106", "removed", "7"), ("107", "added", "7"), ("107", "removed", "8")]
+    episodes = [(r.plate_number, r.first_seen.day, r.last_seen.day, r.captures) for r in history.listing_episodes(rows).collect()]
+    assert sorted(episodes) == [("7", 5, 5, 1), ("7", 7, 7, 1), ("8", 5, 6, 2)]
+    assert sorted((r.plate_number, r.last_seen.day, r.closing_offer) for r in history.auction_closing_offers(rows).collect()) == [("7", 5, 5), ("8", 6, 5)]
+
+
 def test_both_spellings_of_a_plate_share_a_side(spark, snapshots):
     rows = spark.createDataFrame([(p, 5) for n in range(50) for p in (str(n), f"TI {n}")] + [("ABC", 1)], "plate_number string, current_offer int")
     table = {r.plate_number: r for r in estimate.plate_table(rows).collect()}

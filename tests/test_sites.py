@@ -1,24 +1,20 @@
-"""The site lookup gives the same answer inlined and as a join (site codes and file names made up for the test)."""
+"""Files find their listing site by name (site codes and file names made up for the test)."""
 
 from __future__ import annotations
 
-from plateledger.operators import sites
-from tests.helpers import bag
+from plateledger.operators.sites import with_site
 
 
-def test_join_fallback_matches_inlined_lookup(spark, monkeypatch):
-    site_rows = spark.createDataFrame(
-        [("targhe_side",), ("targhe_side_lugano",), ("targhe_asta",), ("x",)], "site_code string"
-    )
-    files = spark.createDataFrame(
-        [("targhe_side_lugano_20260105_080000.csv",), ("targhe_side_20260105_080000.csv",),
-         ("targhe_asta_nord_20260105_080000.csv",), ("other_20260105_080000.csv",), ("x_1.csv",), ("",), (None,)],
-        "source_file string",
-    )
-    inlined = bag(sites.with_site(files, site_rows).collect())
-    assert ("targhe_side_lugano_20260105_080000.csv", "targhe_side_lugano") in inlined
-    assert ("targhe_asta_nord_20260105_080000.csv", "targhe_asta") in inlined
-    assert ("other_20260105_080000.csv", None) in inlined
-    monkeypatch.setattr(sites, "INLINE_SITE_LIMIT", 0)
-    joined = bag(sites.with_site(files, site_rows).collect())
-    assert joined == inlined
+def test_the_longest_code_wins(spark):
+    sites = spark.createDataFrame([("targhe_side",), ("targhe_side_lugano",), ("targhe_asta",), ("x",), (None,)], "site_code string")
+    want = {
+        "targhe_side_lugano_20260105_080000.csv": "targhe_side_lugano",
+        "targhe_side_20260105_080000.csv": "targhe_side",
+        "targhe_asta_nord_20260105_080000.csv": "targhe_asta",
+        "other_20260105_080000.csv": None,
+        "x_1.csv": "x",
+        "": None,
+        None: None,
+    }
+    files = spark.createDataFrame([(f,) for f in want], "source_file string")
+    assert {r.source_file: r.site_code for r in with_site(files, sites).collect()} == want
