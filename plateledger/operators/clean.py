@@ -125,10 +125,10 @@ def dedupe_per_capture(
     return lines.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).drop("_first")
 
 
-def keyed_lines(lines: DataFrame) -> DataFrame:
-    """Raw lines with the derived key columns the build needs to validate them."""
+def keyed_lines(lines: DataFrame, *carry: str) -> DataFrame:
+    """Raw lines with the derived key columns the build needs to validate them, and the columns of ``carry``."""
     keyed = (
-        lines.select("source_path", "row_pos", *RAW_CELLS)
+        lines.select("source_path", "row_pos", *RAW_CELLS, *carry)
         .withColumn("source_file", PF.base_name("source_path"))
         .withColumn("plate_key", PF.plate_key("plate_number"))
     )

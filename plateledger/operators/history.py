@@ -170,6 +170,39 @@ def capture_diff(snapshots_with_site: DataFrame) -> DataFrame:
     return changed.select("site_code", "c.source_file", "c.scraped_at", "c.change", "plate_number")
 
 
+def open_auctions(snapshots_with_site: DataFrame) -> DataFrame:
+    """Auctions still running in each site's newest capture, with their price, bids and end.
+
+    A countdown ('1 giorno 00:00:30') gives the moment, a date label only the day.
+    Auctions labelled as expired are left out, and so are those whose end lies before
+    the newest capture of all sites; those with an unknown end stay.
+    """
+    now = snapshots_with_site.agg(F.max("scraped_at").cast("string")).first()[0]
+    now = F.lit(now).cast("timestamp_ntz")
+    captures = snapshots_with_site.where("site_code IS NOT NULL").groupBy("site_code")
+    newest = captures.agg(F.max_by("source_file", F.struct("scraped_at", "source_file")).alias("source_file"))
+    rows = snapshots_with_site.where(F.col("listing_type") == AUCTION).join(newest, ["site_code", "source_file"])
+
+    label = F.coalesce("time_to_go_label", F.lit(""))
+    days, clock = F.regexp_extract(label, r"(\d+)\s+giorn[io]", 1), F.regexp_extract(label, CLOCK_PATTERN, 0)
+    hms = F.split(clock, ":")
+    seconds = F.when(clock == "", 0).otherwise(F.get(hms, F.lit(0)).try_cast("int") * 3600 + F.get(hms, F.lit(1)).try_cast("int") * 60 + F.get(hms, F.lit(2)).try_cast("int"))
+    # More days than these end after year 9999 from any capture time.
+    whole_days = F.when(days == "", 0).otherwise(days.try_cast("int"))
+    whole_days = F.when(whole_days < 3_652_060, whole_days)
+    end = F.timestamp_add("SECOND", seconds, F.timestamp_add("DAY", whole_days, F.col("scraped_at")))
+    counted = (days != "") | (clock != "")
+    date = F.regexp_extract(label, r"\d{2}\.\d{2}\.\d{4}", 0)
+    named_day = F.concat_ws("-", F.substring(date, 7, 4), F.substring(date, 4, 2), F.substring(date, 1, 2)).try_cast("date")
+    rows = rows.withColumn("ends_at", F.when(counted & (F.year(end) <= 9999), end))
+    rows = rows.withColumn("ends_on", F.when(counted, F.to_date("ends_at")).otherwise(named_day))
+
+    over = (F.lower(F.trim(label)) == "scaduto") | (F.col("ends_at") < now) | (F.col("ends_on") < F.to_date(now))
+    return rows.where(~F.coalesce(over, F.lit(False))).select(
+        "site_code", "plate_number", "current_offer", "offers_number", "ends_at", "ends_on", "scraped_at", "source_file"
+    )
+
+
 def bid_activity_daily(snapshots_with_site: DataFrame) -> DataFrame:
     """Per capture day, bids added since each auction's previous sighting at its site."""
     auctions = snapshots_with_site.where(F.col("listing_type") == AUCTION)

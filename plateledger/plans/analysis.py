@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plateledger.operators import approx, estimate, reports
+from plateledger.operators import approx, estimate, price_index, reports
 from plateledger.plans.cleaning import snapshots
 from plateledger.plans.store import register_views
 
@@ -17,12 +17,8 @@ log = logging.getLogger(__name__)
 
 
 def run_approx_unique_plates_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct plates per capture day.
-
-    The sketch pass and the exact recount of small days both read the
-    snapshot rows, so they are checkpointed once to the shared folder.
-    """
-    return approx.approx_unique_plates_daily(snapshots(spark, tables_dir).checkpoint(eager=True))
+    """Estimated distinct plates per capture day."""
+    return approx.approx_unique_plates_daily(snapshots(spark, tables_dir))
 
 
 def run_approx_price_quantiles_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,6 +31,11 @@ def run_approx_frequent_plates(spark: SparkSession, tables_dir: str) -> DataFram
     return approx.approx_frequent_plates(snapshots(spark, tables_dir), share=0.01)
 
 
+def run_weekly_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly price level of the market, adjusted for the mix of plates on offer."""
+    return price_index.weekly_price_index(snapshots(spark, tables_dir))
+
+
 def run_plate_price_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated price of every plate from a model trained on past highest offers."""
     scored, fitted = estimate.plate_price_estimate(snapshots(spark, tables_dir).select("plate_number", "current_offer"))
@@ -56,10 +57,10 @@ def dashboard_panels(snapshot_rows: DataFrame) -> dict[str, DataFrame]:
 def dashboard_refresh(snapshot_rows: DataFrame) -> DataFrame:
     """All four panels as one long table: panel, position, label, value.
 
-    The snapshot rows are checkpointed once, so the four panels read the
+    Their columns of the snapshot rows are checkpointed once, so the four panels read the
     same materialised table instead of rebuilding it four times.
     """
-    rows = snapshot_rows.checkpoint(eager=True)
+    rows = snapshot_rows.select("plate_number", "starting_price", "current_offer", "source_file", "scraped_at", "scraped_date").checkpoint(eager=True)
     p = dashboard_panels(rows)
     h = p["headline"]
     def metric(position: int, label: str, value, text):

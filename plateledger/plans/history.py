@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plateledger import functions as PF
-from plateledger.operators import history
+from plateledger.operators import capture_health, history
 from plateledger.operators.sites import with_site
 from plateledger.plans import reports
 from plateledger.session import staged
@@ -70,10 +70,25 @@ def run_countdown_consistency_check(spark: SparkSession, tables_dir: str) -> Dat
     return history.countdown_consistency_check(snapshots_with_site(spark, tables_dir, "time_to_go_seconds", "time_to_go_label", "listing_type", "scraped_date"))
 
 
-def run_capture_gaps_per_site(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stretches of more than 36 hours without a capture of a site."""
+def run_open_auctions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Auctions still running in each site's newest capture."""
+    return history.open_auctions(snapshots_with_site(spark, tables_dir, "current_offer", "offers_number", "time_to_go_label", "listing_type"))
+
+
+def site_capture_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site and capture time of every distinct capture path."""
     paths = capture_lines(spark, tables_dir).select("source_path").distinct()
     times = paths.select(
         PF.base_name("source_path").alias("source_file"), PF.capture_time("source_path").alias("scraped_at")
     )
-    return history.capture_gaps_per_site(with_site(times, capture_sites(spark, tables_dir)), threshold_hours=36.0)
+    return with_site(times, capture_sites(spark, tables_dir))
+
+
+def run_capture_gaps_per_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of more than 36 hours without a capture of a site."""
+    return history.capture_gaps_per_site(site_capture_times(spark, tables_dir), threshold_hours=36.0)
+
+
+def run_site_capture_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each site is captured, and from which gap on a capture is overdue."""
+    return capture_health.site_capture_cadence(site_capture_times(spark, tables_dir), capture_sites(spark, tables_dir))

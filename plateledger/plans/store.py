@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import datetime
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from plateledger import functions as PF
@@ -81,13 +82,18 @@ class StoreBuild:
     report: Row
 
 
-def build_store_from_folder(spark: SparkSession, folder: str, store_dir: str, pattern: str = "*.csv") -> StoreBuild:
+def build_store_from_folder(
+    spark: SparkSession, folder: str, store_dir: str, pattern: str = "*.csv", path_of: Callable[[str], Column] | None = None
+) -> StoreBuild:
     """The whole build from a folder of CSV captures with mixed headers.
 
     Fails before writing anything when the folder holds no capture file. Files
-    with a header alone are no fault and give no rows.
+    with a header alone are no fault and give no rows. Where a file's address is not
+    the path its capture is known by, ``path_of`` derives that from the address.
     """
     files = read_capture_texts(spark, folder, pattern)
+    if path_of:
+        files = files.withColumn("source_path", path_of("source_path"))
     return build_snapshot_store(spark, parse_capture_text(files), store_dir, files)
 
 

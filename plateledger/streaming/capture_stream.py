@@ -77,7 +77,8 @@ def capture_file_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     return raw.select(path_of_uri("_metadata.file_path").alias("source_path"), F.col("value").alias("content"))
 
 
-def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
+def write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
+    """Stores a batch's rows, replacing what an earlier try of that batch left."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -86,8 +87,8 @@ def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
     )
 
 
-def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-    """Stored state written by batches before ``batch_id`` (empty on the first batch)."""
+def earlier_batches(spark: SparkSession, path: str, schema: str, batch_id: int = -1) -> DataFrame:
+    """Stored state without what batch ``batch_id`` wrote; empty when there is none."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).where(F.col("batch") != batch_id)
@@ -105,15 +106,15 @@ class SnapshotRefresh:
         built = built.checkpoint(eager=True)
         days = built.select(DAY).distinct()
 
-        stored_files = _earlier(spark, self.layout.files, f"source_file string, {DAY} date, batch long", batch_id)
+        stored_files = earlier_batches(spark, self.layout.files, f"source_file string, {DAY} date, batch long", batch_id)
         seen = stored_files.join(days, DAY, "left_semi").select("source_file", DAY)
         fresh = built.join(seen, ["source_file", DAY], "left_anti").withColumn("batch", F.lit(batch_id).cast("long"))
         fresh = fresh.checkpoint(eager=True)
         if fresh.isEmpty():
             return
 
-        _write_batch(fresh.select(*SNAPSHOT_COLUMNS, "batch"), self.layout.snapshots, [DAY, "batch"])
-        _write_batch(fresh.select("source_file", DAY, "batch").distinct(), self.layout.files, [DAY, "batch"])
+        write_batch(fresh.select(*SNAPSHOT_COLUMNS, "batch"), self.layout.snapshots, [DAY, "batch"])
+        write_batch(fresh.select("source_file", DAY, "batch").distinct(), self.layout.files, [DAY, "batch"])
 
         partials = fresh.groupBy(DAY).agg(
             F.count(F.lit(1)).alias("rows_count"),
@@ -123,25 +124,25 @@ class SnapshotRefresh:
             F.count("current_offer").alias("offer_count"),
             F.max("current_offer").alias("max_current_offer"),
         )
-        _write_batch(partials.withColumn("batch", F.lit(batch_id).cast("long")), self.layout.day_partials, ["batch"])
+        write_batch(partials.withColumn("batch", F.lit(batch_id).cast("long")), self.layout.day_partials, ["batch"])
 
         pairs = fresh.select(DAY, "plate_number").distinct()
-        old_pairs = _earlier(spark, self.layout.day_plates, f"plate_number string, {DAY} date, batch long", batch_id)
+        old_pairs = earlier_batches(spark, self.layout.day_plates, f"plate_number string, {DAY} date, batch long", batch_id)
         old_pairs = old_pairs.join(days, DAY, "left_semi").select(DAY, "plate_number")
         new_pairs = pairs.join(old_pairs, [DAY, "plate_number"], "left_anti").withColumn("batch", F.lit(batch_id).cast("long"))
-        _write_batch(new_pairs, self.layout.day_plates, [DAY, "batch"])
+        write_batch(new_pairs, self.layout.day_plates, [DAY, "batch"])
 
         previous = _latest_before(spark, self.layout, batch_id)
         candidates = previous.unionByName(fresh.select(*SNAPSHOT_COLUMNS))
         newest = candidates.agg(F.max("scraped_at").alias("scraped_at"))
         latest = candidates.join(F.broadcast(newest), "scraped_at", "left_semi").select(*SNAPSHOT_COLUMNS)
-        _write_batch(latest.withColumn("batch", F.lit(batch_id).cast("long")), self.layout.latest, ["batch"])
+        write_batch(latest.withColumn("batch", F.lit(batch_id).cast("long")), self.layout.latest, ["batch"])
 
 
 def _latest_before(spark: SparkSession, layout: RefreshLayout, batch_id: int) -> DataFrame:
     """The newest-capture rows as the last batch before ``batch_id`` left them."""
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SNAPSHOT_SCHEMA.fields) + ", batch long"
-    earlier = _earlier(spark, layout.latest, ddl, batch_id).where(F.col("batch") < batch_id)
+    earlier = earlier_batches(spark, layout.latest, ddl, batch_id).where(F.col("batch") < batch_id)
     last = earlier.agg(F.max("batch").alias("batch"))
     return earlier.join(F.broadcast(last), "batch", "left_semi").select(*SNAPSHOT_COLUMNS)
 
