@@ -9,7 +9,7 @@ each task before it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -139,8 +139,12 @@ class MissingCaptureTime(ValueError):
     """Raised in strict builds when a line's path carries no valid capture stamp."""
 
 
-def build_snapshots(lines: DataFrame, strict: bool = False, count_singular_day: bool = False) -> DataFrame:
-    """The whole cleaning job, giving the eleven snapshot columns.
+def build_snapshots(
+    lines: DataFrame, strict: bool = False, count_singular_day: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The whole cleaning job, giving the eleven snapshot columns and those of ``keep``.
+
+    ``keep`` may name ``source_path`` and ``row_pos``, the place of a row's line.
 
     Lines without a plate or a valid capture time are dropped before
     deduplication; one row per (source_file, plate key) survives, the first
@@ -176,7 +180,8 @@ def build_snapshots(lines: DataFrame, strict: bool = False, count_singular_day:
         "source_file",
         "scraped_at",
         F.to_date("scraped_at").alias("scraped_date"),
-    ).select(*SNAPSHOT_COLUMNS)
+        *keep,
+    ).select(*SNAPSHOT_COLUMNS, *keep)
 
 
 def newest_capture_lines(lines: DataFrame) -> DataFrame:

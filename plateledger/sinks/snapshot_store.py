@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from plateledger.operators.sequence import ordered_scan
 from plateledger.schema import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
-from plateledger.session import new_work_folder
+from plateledger.session import passing_folder
 
 PARTITION = "scraped_date"
 
@@ -132,17 +132,17 @@ def replace_partitions(spark: SparkSession, table_dir: str, rows: DataFrame, dat
     days = sorted({r[PARTITION] for r in dates.select(PARTITION).distinct().collect() if r[PARTITION] is not None})
     if not days:
         return
-    stage = new_work_folder(spark, "partition-stage")
-    _clustered_by_date(rows.select(*SNAPSHOT_COLUMNS)).write.mode("overwrite").partitionBy(PARTITION).parquet(stage)
-    staged = read_snapshot_table(spark, stage)
-    staged_days = {r[PARTITION] for r in staged.select(PARTITION).distinct().collect()}
-    if staged_days:
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
-            .parquet(table_dir)
-        )
+    with passing_folder(spark, "partition-stage") as stage:
+        _clustered_by_date(rows.select(*SNAPSHOT_COLUMNS)).write.partitionBy(PARTITION).parquet(stage)
+        staged = read_snapshot_table(spark, stage)
+        staged_days = {r[PARTITION] for r in staged.select(PARTITION).distinct().collect()}
+        if staged_days:
+            (
+                staged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(PARTITION)
+                .parquet(table_dir)
+            )
     emptied = [d for d in days if d not in staged_days]
     if emptied:
         table = _snapshot_catalog_table(spark, table_dir)

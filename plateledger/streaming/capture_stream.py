@@ -3,10 +3,9 @@
 Capture files arrive as a stream of (source_path, content). Each micro-batch
 touches only what it brings:
 
-1. its files are parsed and cleaned (one row per capture file and plate);
-   files already stored for the same capture day are left out, so a path
-   delivered again changes nothing; the fresh rows are appended under
-   (scraped_date, batch);
+1. files whose path is stored already are left out, so a path delivered again
+   changes nothing; the others are parsed and cleaned, and their rows appended
+   under (scraped_date, batch);
 2. the daily summary is kept as additive per-batch partials (rows, rows per
    listing type, offer sum, count and maximum) plus the (day, plate) pairs
    seen for the first time; reading the summary adds the partials up and
@@ -15,6 +14,11 @@ touches only what it brings:
    with the batch's fresh rows: a newer stamp replaces them, an equal stamp
    joins them, an older (late) file leaves them.
 
+Now and then a file has the name of a stored one but lies in another folder. Both
+then count as one capture, of whose lines for a plate the first one stays, as in
+the batch build. The days that they touch are written anew, and what earlier
+batches stored for those days no longer counts.
+
 Every write goes under the batch id with a dynamic partition overwrite, so
 a retried batch replaces exactly its own output; lookups of earlier state
 exclude the running batch. Progress lives in the streaming checkpoint, so a
@@ -28,13 +32,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plateledger import functions as PF
 from plateledger.functions.paths import path_of_uri
 from plateledger.operators import clean
 from plateledger.schema import AUCTION, FIXED_PRICE, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
-from plateledger.session import path_exists
+from plateledger.session import path_exists, staged
 from plateledger.sources.capture_csv import parse_capture_text
 
 DAY = "scraped_date"
+# The list of stored files is cut by file name, so that a batch reads only a part of it.
+FILE_BUCKETS = 64
+LINE = ("source_path", "row_pos")
+
+COLUMNS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SNAPSHOT_SCHEMA.fields)
+SNAPSHOTS = f"{COLUMNS}, source_path string, row_pos int, batch long"
+FILES = "source_path string, source_file string, bucket int, batch long"
+PLATES = f"plate_number string, {DAY} date, batch long"
+PARTIALS = f"{DAY} date, rows_count long, auction_rows long, fixed_price_rows long, offer_sum long, offer_count long, max_current_offer int, batch long"
 
 
 @dataclass(frozen=True)
@@ -59,6 +73,10 @@ class RefreshLayout:
     def day_plates(self) -> str:
         return f"{self.root}/day_plates"
 
+    @property
+    def days_anew(self) -> str:
+        return f"{self.root}/days_anew"
+
     @property
     def latest(self) -> str:
         return f"{self.root}/latest_snapshot"
@@ -94,6 +112,14 @@ def earlier_batches(spark: SparkSession, path: str, schema: str, batch_id: int =
     return spark.read.schema(schema).parquet(path).where(F.col("batch") != batch_id)
 
 
+def current(spark: SparkSession, layout: RefreshLayout, path: str, schema: str, batch_id: int = -1) -> DataFrame:
+    """Stored rows that count: those of a day that was written anew count from that batch on."""
+    anew = earlier_batches(spark, layout.days_anew, f"{DAY} date, batch long", batch_id)
+    since = anew.groupBy(DAY).agg(F.max("batch").alias("since"))
+    rows = earlier_batches(spark, path, schema, batch_id).join(since, DAY, "left")
+    return rows.where(F.col("since").isNull() | (F.col("batch") >= F.col("since"))).drop("since")
+
+
 class SnapshotRefresh:
     """The foreachBatch body that keeps the refresh tables current."""
 
@@ -101,22 +127,25 @@ class SnapshotRefresh:
         self.layout = layout
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        built = clean.build_snapshots(parse_capture_text(batch.select("source_path", "content")))
-        built = built.checkpoint(eager=True)
-        days = built.select(DAY).distinct()
-
-        stored_files = earlier_batches(spark, self.layout.files, f"source_file string, {DAY} date, batch long", batch_id)
-        seen = stored_files.join(days, DAY, "left_semi").select("source_file", DAY)
-        fresh = built.join(seen, ["source_file", DAY], "left_anti").withColumn("batch", F.lit(batch_id).cast("long"))
-        fresh = fresh.checkpoint(eager=True)
-        if fresh.isEmpty():
+        spark, layout = batch.sparkSession, self.layout
+        this_batch = F.lit(batch_id).cast("long").alias("batch")
+        name = PF.base_name("source_path")
+        bucket = F.pmod(F.xxhash64(name), F.lit(FILE_BUCKETS)).cast("int")
+        arrived = batch.select("source_path", "content", name.alias("source_file"), bucket.alias("bucket"))
+        buckets = [r.bucket for r in arrived.select("bucket").distinct().collect()]
+        stored = earlier_batches(spark, layout.files, FILES, batch_id).where(F.col("bucket").isin(buckets))
+        files = arrived.join(stored.select("source_path"), "source_path", "left_anti")
+        built = staged(clean.build_snapshots(parse_capture_text(files), keep=LINE), "stream-batch")
+
+        names = files.join(stored.select("source_file"), "source_file", "left_semi").select("source_file").distinct()
+        rows, anew = self._merged(spark, built, staged(names, "shared-names"), batch_id)
+        write_batch(files.select("source_path", "source_file", "bucket", this_batch).distinct(), layout.files, ["bucket", "batch"])
+        if rows.isEmpty():
             return
+        days = [r[DAY] for r in rows.select(DAY).distinct().collect()]
+        write_batch(rows.select(*SNAPSHOT_COLUMNS, *LINE, this_batch), layout.snapshots, [DAY, "batch"])
 
-        write_batch(fresh.select(*SNAPSHOT_COLUMNS, "batch"), self.layout.snapshots, [DAY, "batch"])
-        write_batch(fresh.select("source_file", DAY, "batch").distinct(), self.layout.files, [DAY, "batch"])
-
-        partials = fresh.groupBy(DAY).agg(
+        partials = rows.groupBy(DAY).agg(
             F.count(F.lit(1)).alias("rows_count"),
             F.count_if(F.col("listing_type") == AUCTION).alias("auction_rows"),
             F.count_if(F.col("listing_type") == FIXED_PRICE).alias("fixed_price_rows"),
@@ -124,25 +153,39 @@ class SnapshotRefresh:
             F.count("current_offer").alias("offer_count"),
             F.max("current_offer").alias("max_current_offer"),
         )
-        write_batch(partials.withColumn("batch", F.lit(batch_id).cast("long")), self.layout.day_partials, ["batch"])
+        write_batch(partials.select("*", this_batch), layout.day_partials, ["batch"])
 
-        pairs = fresh.select(DAY, "plate_number").distinct()
-        old_pairs = earlier_batches(spark, self.layout.day_plates, f"plate_number string, {DAY} date, batch long", batch_id)
-        old_pairs = old_pairs.join(days, DAY, "left_semi").select(DAY, "plate_number")
-        new_pairs = pairs.join(old_pairs, [DAY, "plate_number"], "left_anti").withColumn("batch", F.lit(batch_id).cast("long"))
-        write_batch(new_pairs, self.layout.day_plates, [DAY, "batch"])
+        known = current(spark, layout, layout.day_plates, PLATES, batch_id).where(F.col(DAY).isin(days) & ~F.col(DAY).isin(anew))
+        new_pairs = rows.select(DAY, "plate_number").distinct().join(known, [DAY, "plate_number"], "left_anti")
+        write_batch(new_pairs.select("*", this_batch), layout.day_plates, [DAY, "batch"])
 
-        previous = _latest_before(spark, self.layout, batch_id)
-        candidates = previous.unionByName(fresh.select(*SNAPSHOT_COLUMNS))
+        # Rows of the newest capture may have gone with a day that is written anew.
+        before = current(spark, layout, layout.snapshots, SNAPSHOTS, batch_id).where(~F.col(DAY).isin(anew)) if anew else _latest_before(spark, layout, batch_id)
+        candidates = before.select(*SNAPSHOT_COLUMNS).unionByName(rows.select(*SNAPSHOT_COLUMNS))
         newest = candidates.agg(F.max("scraped_at").alias("scraped_at"))
         latest = candidates.join(F.broadcast(newest), "scraped_at", "left_semi").select(*SNAPSHOT_COLUMNS)
-        write_batch(latest.withColumn("batch", F.lit(batch_id).cast("long")), self.layout.latest, ["batch"])
+        write_batch(latest.select("*", this_batch), layout.latest, ["batch"])
+        if anew:
+            write_batch(spark.createDataFrame([(d, batch_id) for d in anew], f"{DAY} date, batch long"), layout.days_anew, ["batch"])
+
+    def _merged(self, spark: SparkSession, built: DataFrame, names: DataFrame, batch_id: int) -> tuple[DataFrame, list]:
+        """The rows to store, and the days for which they replace all that is stored.
+
+        ``names`` are the file names that the batch shares with stored files.
+        """
+        if names.isEmpty():
+            return built, []
+        kept = current(spark, self.layout, self.layout.snapshots, SNAPSHOTS, batch_id).drop("batch")
+        both = kept.unionByName(built)
+        anew = [r[DAY] for r in both.join(names, "source_file", "left_semi").select(DAY).distinct().collect()]
+        together = kept.where(F.col(DAY).isin(anew)).unionByName(built)
+        first = clean.dedupe_per_capture(together, keys=("source_file", "plate_number"))
+        return staged(first, "stream-days-anew"), anew
 
 
 def _latest_before(spark: SparkSession, layout: RefreshLayout, batch_id: int) -> DataFrame:
     """The newest-capture rows as the last batch before ``batch_id`` left them."""
-    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SNAPSHOT_SCHEMA.fields) + ", batch long"
-    earlier = earlier_batches(spark, layout.latest, ddl, batch_id).where(F.col("batch") < batch_id)
+    earlier = earlier_batches(spark, layout.latest, f"{COLUMNS}, batch long", batch_id).where(F.col("batch") < batch_id)
     last = earlier.agg(F.max("batch").alias("batch"))
     return earlier.join(F.broadcast(last), "batch", "left_semi").select(*SNAPSHOT_COLUMNS)
 
@@ -160,14 +203,14 @@ def run_refresh(files: DataFrame, layout: RefreshLayout) -> None:
 
 def read_daily_summary(spark: SparkSession, layout: RefreshLayout) -> DataFrame:
     """The maintained daily summary: partials added up, first-seen plates counted."""
-    parts = spark.read.parquet(layout.day_partials).groupBy(DAY).agg(
+    parts = current(spark, layout, layout.day_partials, PARTIALS).groupBy(DAY).agg(
         F.sum("rows_count").cast("bigint").alias("rows_count"),
         F.sum("auction_rows").cast("bigint").alias("auction_rows"),
         F.sum("fixed_price_rows").cast("bigint").alias("fixed_price_rows"),
         F.try_divide(F.sum("offer_sum").cast("double"), F.sum("offer_count")).alias("avg_current_offer"),
         F.max("max_current_offer").alias("max_current_offer"),
     )
-    plates = spark.read.parquet(layout.day_plates).groupBy(DAY).agg(F.count(F.lit(1)).alias("unique_plates"))
+    plates = current(spark, layout, layout.day_plates, PLATES).groupBy(DAY).agg(F.count(F.lit(1)).alias("unique_plates"))
     return parts.join(plates, DAY).select(
         DAY, "rows_count", "unique_plates", "auction_rows", "fixed_price_rows", "avg_current_offer", "max_current_offer"
     )
@@ -182,4 +225,4 @@ def read_latest_snapshot(spark: SparkSession, layout: RefreshLayout) -> DataFram
 
 def read_snapshots(spark: SparkSession, layout: RefreshLayout) -> DataFrame:
     """The maintained snapshot table."""
-    return spark.read.parquet(layout.snapshots).select(*SNAPSHOT_COLUMNS)
+    return current(spark, layout, layout.snapshots, SNAPSHOTS).select(*SNAPSHOT_COLUMNS)

@@ -73,7 +73,10 @@ def test_upsert_replaces_source_file_and_is_idempotent(spark):
         (1, "/new/a_20240101_080000.csv", dt.datetime(2024, 1, 2), "plate_number,starting_price\n7,70\n"),
         (2, "/new/b_20240105_080000.csv", dt.datetime(2024, 1, 6), "plate_number,starting_price\n--,1\n"),
     ], "file_id long, path string, modified_at timestamp_ntz, content string")
+    work = os.path.dirname(local(table))
+    before = {f for f in os.listdir(work) if f.startswith("partition-stage")}
     store.upsert_by_capture(spark, table, files)
+    assert {f for f in os.listdir(work) if f.startswith("partition-stage")} == before
     once = bag(read_snapshot_table(spark, table).collect())
     assert [(r[0], r[1]) for r in once] == [("7", 70)]
     store.upsert_by_capture(spark, table, files)

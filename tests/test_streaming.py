@@ -43,3 +43,26 @@ def test_refresh_resumes_and_accepts_late_files(spark):
     assert bag(capture_stream.read_daily_summary(spark, layout).collect()) == bag(reports.daily_summary(batch).collect())
     latest = [r.plate_number for r in capture_stream.read_latest_snapshot(spark, layout).collect()]
     assert latest == ["4"]
+
+
+def test_files_of_one_name_in_several_batches_equal_the_batch_build(spark):
+    """Three folders hold a file of one name, two of them with a stamp of their own."""
+    landing = new_work_folder(spark, "landing").replace("file:", "")
+    layout = capture_stream.RefreshLayout(new_work_folder(spark, "refresh"))
+    cells = ",100,50,150,1 giorni 00:00:10,1\n"
+    arrivals = [
+        ("20260109_000000", "x.csv", "--" + cells + "1" + cells + "2" + cells),
+        ("c", "s_20260105_080000.csv", "5" + cells),
+        ("20260105_000000", "x.csv", "1" + cells + "3" + cells),
+        ("20260107_000000", "x.csv", "2" + cells + "4" + cells),
+        ("c", "s_20260107_080000.csv", "5" + cells + "2" + cells),
+    ]
+    for age, (folder, name, body) in enumerate(arrivals):
+        os.makedirs(os.path.join(landing, folder), exist_ok=True)
+        write(os.path.join(landing, folder), name, body, 300 - age)
+        capture_stream.run_refresh(capture_stream.capture_file_stream(spark, landing, 1), layout)
+    batch = clean.build_snapshots(parse_capture_text(read_capture_texts(spark, landing)))
+    assert bag(capture_stream.read_snapshots(spark, layout).collect()) == bag(batch.collect())
+    assert bag(capture_stream.read_daily_summary(spark, layout).collect()) == bag(reports.daily_summary(batch).collect())
+    latest = reports.latest_snapshot(batch).drop("position")
+    assert bag(capture_stream.read_latest_snapshot(spark, layout).collect()) == bag(latest.collect())
