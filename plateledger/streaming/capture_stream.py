@@ -96,9 +96,13 @@ def capture_file_stream(spark: SparkSession, folder: str, max_files_per_trigger:
 
 
 def write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
-    """Stores a batch's rows, replacing what an earlier try of that batch left."""
+    """Stores a batch's rows, replacing what an earlier try of that batch left.
+
+    Rows of one folder meet in few tasks, so that a batch leaves few small files.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partitions[0])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
         .parquet(path)
@@ -114,9 +118,11 @@ def earlier_batches(spark: SparkSession, path: str, schema: str, batch_id: int =
 
 def current(spark: SparkSession, layout: RefreshLayout, path: str, schema: str, batch_id: int = -1) -> DataFrame:
     """Stored rows that count: those of a day that was written anew count from that batch on."""
+    rows = earlier_batches(spark, path, schema, batch_id)
+    if not path_exists(spark, layout.days_anew):
+        return rows
     anew = earlier_batches(spark, layout.days_anew, f"{DAY} date, batch long", batch_id)
-    since = anew.groupBy(DAY).agg(F.max("batch").alias("since"))
-    rows = earlier_batches(spark, path, schema, batch_id).join(since, DAY, "left")
+    rows = rows.join(anew.groupBy(DAY).agg(F.max("batch").alias("since")), DAY, "left")
     return rows.where(F.col("since").isNull() | (F.col("batch") >= F.col("since"))).drop("since")
 
 
@@ -131,7 +137,7 @@ class SnapshotRefresh:
         this_batch = F.lit(batch_id).cast("long").alias("batch")
         name = PF.base_name("source_path")
         bucket = F.pmod(F.xxhash64(name), F.lit(FILE_BUCKETS)).cast("int")
-        arrived = batch.select("source_path", "content", name.alias("source_file"), bucket.alias("bucket"))
+        arrived = staged(batch.select("source_path", "content", name.alias("source_file"), bucket.alias("bucket")), "stream-files")
         buckets = [r.bucket for r in arrived.select("bucket").distinct().collect()]
         stored = earlier_batches(spark, layout.files, FILES, batch_id).where(F.col("bucket").isin(buckets))
         files = arrived.join(stored.select("source_path"), "source_path", "left_anti")
