@@ -4,7 +4,8 @@ Words become a template: numbers, names and units give way to typed placeholders
 all other words stay in lower case. Windows of template words from the documents
 are hash-joined with those of the benchmark. A match counts when the literal words
 agree and the slots are filled consistently: wherever the question repeats a
-value, the document repeats its own value too.
+value, the document repeats its own value too. Where a window has too few literal
+words to stand for its question, its numbers and names must agree as they stand.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,6 @@ from plateledger.session import staged
 #: Words that are units when they follow a number.
 UNITS = "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ounce ounces pound pounds lb ton tons ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks month months year years cent cents dollar dollars euro euros franc francs percent degrees kmh mph watt watts volt volts".split()
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
-SHORTEST = 5
 _BASE = 0x9E3779B97F4A7C15
 _STEP = 0xD6E8FEB86659FD93
 _WRAP = 1 << 64
@@ -65,11 +66,12 @@ def _kinds() -> np.ndarray:
 
 @dataclass
 class Template:
-    """The words of some texts: where each lies, its template hash, and whether it is a slot."""
+    """The words of some texts: where each lies, its hashes as written and as template, and whether it is a slot."""
 
     points: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    plain: np.ndarray
     hashes: np.ndarray
     kinds: np.ndarray
     texts: np.ndarray
@@ -106,7 +108,7 @@ def template(points: np.ndarray, text_starts: np.ndarray) -> Template:
     unit = np.isin(hashes, _unit_hashes()) & np.concatenate([[False], number[:-1]])[: len(number)]
     types = np.select([number, unit, name], [1, 3, 2], 0)
     texts = np.searchsorted(text_starts, starts, side="right") - 1
-    return Template(points, starts, ends, np.where(types > 0, _slot_hashes()[types], hashes), types, texts)
+    return Template(points, starts, ends, hashes, np.where(types > 0, _slot_hashes()[types], hashes), types, texts)
 
 
 @lru_cache(maxsize=1)
@@ -119,33 +121,40 @@ def _slot_hashes() -> np.ndarray:
     return np.array([0, *map(_hash_word, (NUMBER, NAME, UNIT))], np.uint64)
 
 
-def windows(words: Template, size: int, literals: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of each window that lies in one text and has enough literal words."""
-    n = len(words.hashes) - size + 1
+def windows(words: Template, size: int, exact: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, hash and number of slots of each window that lies in one text.
+
+    ``exact`` hashes the words as written and leaves out windows without a slot,
+    whose template is just that.
+    """
+    source = words.plain if exact else words.hashes
+    n = len(source) - size + 1
     if n < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
     total = np.zeros(n, np.uint64)
     for k in range(size):
-        total = total * np.uint64(_STEP) + words.hashes[k : k + n]
-    plain = np.concatenate([[0], np.cumsum(words.kinds == 0)])
-    at = np.flatnonzero((words.texts[:n] == words.texts[size - 1 :]) & (plain[size:] - plain[:-size] >= min(literals, size)))
-    return at, _mix(total[at] + np.uint64(size))
+        total = total * np.uint64(_STEP) + source[k : k + n]
+    filled = np.concatenate([[0], np.cumsum(words.kinds > 0)])
+    slots = filled[size:] - filled[:-size]
+    at = np.flatnonzero((words.texts[:n] == words.texts[size - 1 :]) & ((slots > 0) | (not exact)))
+    return at, _mix(total[at] + np.uint64(size)), slots[at]
 
 
 _COLUMNS = "window long, size int, words array<string>, kinds array<int>"
 
 
-def _rows(ids: pa.Array, words: Template, first: int, at: np.ndarray, hashes: np.ndarray, size: int) -> pa.RecordBatch:
+def _rows(ids: pa.Array, words: Template, first: int, at: np.ndarray, hashes: np.ndarray, size: int, exact: bool) -> pa.RecordBatch:
     spelled = [[words.word(i + k) for k in range(size)] for i in at.tolist()]
-    kinds = [words.kinds[i : i + size].tolist() for i in at.tolist()]
+    kinds = [[0] * size if exact else words.kinds[i : i + size].tolist() for i in at.tolist()]
     return pa.RecordBatch.from_arrays([ids.take(pa.array(words.texts[at] + first)), pa.array(hashes.view(np.int64)), pa.array([size] * len(at), pa.int32()), pa.array(spelled, pa.list_(pa.string())), pa.array(kinds, pa.list_(pa.int32()))], ["id", "window", "size", "words", "kinds"])
 
 
 def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text", size: int = 8, literals: int = 5) -> DataFrame:
     """Template windows of every item: ``item_id, window, size, words, kinds``.
 
-    An item with fewer words than a window is one window of its own length. One of
-    under five words could stand in any text and is left out.
+    An item with fewer words than a window is one window of its own length. A window
+    with under ``literals`` literal words is taken as written, all ``kinds`` 0. So every
+    item with a word has a window; one of a word or two is found wherever these stand.
     """
     source = benchmark.select(F.col(id_col).alias("item_id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
     id_type = source.schema["item_id"].dataType.simpleString()
@@ -155,10 +164,11 @@ def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: s
             for first, points, starts in codepoints.packed(batch.column("text").to_pylist()):
                 words = template(points, starts)
                 counts = np.bincount(words.texts, minlength=len(starts))
-                for length in range(SHORTEST, size + 1):
-                    at, hashes = windows(words, length, literals)
-                    fits = np.full(len(at), True) if length == size else counts[words.texts[at]] == length
-                    yield _rows(batch.column("item_id"), words, first, at[fits], hashes[fits], length).rename_columns(["item_id", "window", "size", "words", "kinds"])
+                for length, exact in product(range(1, size + 1), (False, True)):
+                    at, hashes, slots = windows(words, length, exact)
+                    fits = ((length - slots < min(literals, size)) & (slots > 0)) == exact
+                    fits &= (length == size) | (counts[words.texts[at]] == length)
+                    yield _rows(batch.column("item_id"), words, first, at[fits], hashes[fits], length, exact).rename_columns(["item_id", "window", "size", "words", "kinds"])
 
     return source.mapInArrow(cut, f"item_id {id_type}, {_COLUMNS}")
 
@@ -184,8 +194,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """Documents that hold benchmark text: ``doc_id, item_ids, n_windows``.
 
     A document is named when a window of ``size`` template words, ``literals`` of
-    them literal, matches one of an item with consistent slots; ``n_windows`` counts
-    such windows. Null and empty texts match nothing. Rows that repeat a ``doc_id``
+    them literal, matches one of an item with consistent slots, or when one with fewer
+    literal words matches as written; ``n_windows`` counts such windows. Null and empty texts match nothing. Rows that repeat a ``doc_id``
     count as one document, as do all rows without one. A filter of fixed size, two
     megabytes by default, drops most other windows before the join; whatever it lets
     through by mistake the join drops.
@@ -201,11 +211,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         for batch in portions(batches):
             for first, points, starts in codepoints.packed(batch.column("text").to_pylist()):
                 words = template(points, starts)
-                for length in lengths:
-                    at, hashes = windows(words, length, literals)
+                for length, exact in product(lengths, (False, True)):
+                    at, hashes, _ = windows(words, length, exact)
                     near = _may_hold(held.value, hashes, filter_bits)
                     if near.any():
-                        yield _rows(batch.column("doc_id"), words, first, at[near], hashes[near], length).rename_columns(["doc_id", "window", "size", "words", "kinds"])
+                        yield _rows(batch.column("doc_id"), words, first, at[near], hashes[near], length, exact).rename_columns(["doc_id", "window", "size", "words", "kinds"])
 
     found = source.mapInArrow(search, f"doc_id {id_type}, {_COLUMNS}").alias("d")
     literal = lambda side: F.transform(F.arrays_zip(f"{side}.words", f"{side}.kinds"), lambda x: F.when(x["kinds"] == 0, x["words"]).otherwise(x["kinds"].cast("string")))

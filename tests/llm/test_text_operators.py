@@ -150,6 +150,13 @@ def test_benchmark_questions(spark):
     assert set(alone) == {2}, "one name of the question stands for two in the document"
 
 
+def test_benchmark_questions_rich_in_numbers_or_short(spark):
+    items = {1: "What is 12 times 7 plus 3?", 2: "What is 2+2?", 3: "Add 3, 5, 8, 13, 21, 34, 55, 89 and 144", 4: "?!"}
+    docs = documents(spark, {i: f"Some words first. {t} And more." for i, t in items.items()} | {5: "What is 12 times 8 plus 3? What is 2+3? Add 3, 5, 8, 14"})
+    got = by_id(benchmark_templates.contaminated(docs, spark.createDataFrame(list(items.items()), "item_id long, text string")))
+    assert {i: r.item_ids for i, r in got.items()} == {1: [1], 2: [2], 3: [3]}
+
+
 def plain_fingerprint(text):
     words = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
     if not words:
