@@ -2,10 +2,11 @@
 
 Words become a template: numbers, names and units give way to typed placeholders,
 all other words stay in lower case. Windows of template words from the documents
-are hash-joined with those of the benchmark. A match counts when the literal words
-agree and the slots are filled consistently: wherever the question repeats a
-value, the document repeats its own value too. Where a window has too few literal
-words to stand for its question, its numbers and names must agree as they stand.
+are hash-joined with those of the benchmark. Matches of one question that lie
+together form a passage. It counts when it covers enough of the question and its
+slots are filled consistently: wherever the question repeats a value, the document
+repeats its own value too. Where a window has too few literal words to stand for its
+question, its numbers and names must agree as they stand.
 """
 
 from __future__ import annotations
@@ -140,23 +141,29 @@ def windows(words: Template, size: int, exact: bool) -> tuple[np.ndarray, np.nda
     return at, _mix(total[at] + np.uint64(size)), slots[at]
 
 
-_COLUMNS = "window long, size int, words array<string>, kinds array<int>"
+_WINDOW = "window long, size int, words array<string>, kinds array<int>, place long"
 
 
-def _rows(ids: pa.Array, words: Template, first: int, at: np.ndarray, hashes: np.ndarray, size: int, exact: bool) -> pa.RecordBatch:
+def _rows(ids: list[pa.Array], words: Template, first: int, at: np.ndarray, hashes: np.ndarray, size: int, exact: bool) -> list[pa.Array]:
+    """The columns of ``ids`` and ``_WINDOW``; ``place`` is the window's first word, counted within its text."""
     spelled = [[words.word(i + k) for k in range(size)] for i in at.tolist()]
     kinds = [[0] * size if exact else words.kinds[i : i + size].tolist() for i in at.tolist()]
-    return pa.RecordBatch.from_arrays([ids.take(pa.array(words.texts[at] + first)), pa.array(hashes.view(np.int64)), pa.array([size] * len(at), pa.int32()), pa.array(spelled, pa.list_(pa.string())), pa.array(kinds, pa.list_(pa.int32()))], ["id", "window", "size", "words", "kinds"])
+    texts = words.texts[at]
+    place = at - np.searchsorted(words.texts, texts)
+    return [*(x.take(pa.array(texts + first)) for x in ids), pa.array(hashes.view(np.int64)), pa.array([size] * len(at), pa.int32()), pa.array(spelled, pa.list_(pa.string())), pa.array(kinds, pa.list_(pa.int32())), pa.array(place)]
 
 
 def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text", size: int = 8, literals: int = 5) -> DataFrame:
-    """Template windows of every item: ``item_id, window, size, words, kinds``.
+    """Windows of every item: ``item_id, question, window, size, words, kinds, place, loose, n_loose, n_words``.
 
     An item with fewer words than a window is one window of its own length. A window
-    with under ``literals`` literal words is taken as written, all ``kinds`` 0. So every
-    item with a word has a window; one of a word or two is found wherever these stand.
+    with at least ``literals`` literal words is ``loose``: its slots may hold other
+    values. Any other is taken as written, all ``kinds`` 0. So every item with a word has
+    a window; one of a word or two is found wherever these stand. ``question`` tells
+    apart texts that share an ``item_id``.
     """
-    source = benchmark.select(F.col(id_col).alias("item_id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
+    source = benchmark.select(F.col(id_col).alias("item_id"), F.xxhash64(text_col).alias("question"), F.col(text_col).alias("text")).where("text IS NOT NULL")
+    names = ["item_id", "question", "window", "size", "words", "kinds", "place", "loose", "n_loose", "n_words"]
     id_type = source.schema["item_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,13 +171,20 @@ def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: s
             for first, points, starts in codepoints.packed(batch.column("text").to_pylist()):
                 words = template(points, starts)
                 counts = np.bincount(words.texts, minlength=len(starts))
+                chosen, n_loose = [], np.zeros(len(starts), np.int64)
                 for length, exact in product(range(1, size + 1), (False, True)):
                     at, hashes, slots = windows(words, length, exact)
-                    fits = ((length - slots < min(literals, size)) & (slots > 0)) == exact
-                    fits &= (length == size) | (counts[words.texts[at]] == length)
-                    yield _rows(batch.column("item_id"), words, first, at[fits], hashes[fits], length, exact).rename_columns(["item_id", "window", "size", "words", "kinds"])
+                    fits = (length == size) | (counts[words.texts[at]] == length)
+                    loose = (length - slots >= min(literals, size)) & (not exact)
+                    fits &= loose | (slots == 0) | (exact & (length - slots < min(literals, size)))
+                    chosen.append((at[fits], hashes[fits], length, exact, loose[fits]))
+                    n_loose += np.bincount(words.texts[at[fits & loose]], minlength=len(starts))
+                for at, hashes, length, exact, loose in chosen:
+                    texts = words.texts[at]
+                    columns = _rows([batch.column("item_id"), batch.column("question")], words, first, at, hashes, length, exact)
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array(loose), pa.array(n_loose[texts]), pa.array(counts[texts])], names)
 
-    return source.mapInArrow(cut, f"item_id {id_type}, {_COLUMNS}")
+    return source.mapInArrow(cut, f"item_id {id_type}, question long, {_WINDOW}, loose boolean, n_loose long, n_words long")
 
 
 def _filter_words(wanted: DataFrame, bits: int) -> np.ndarray:
@@ -190,12 +204,45 @@ def _may_hold(held: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
     return found
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 8, literals: int = 5, filter_bits: int = 24) -> DataFrame:
+def covered(matches: list[dict], n_words: int, n_loose: int, size: int, run: int) -> int:
+    """Number of a document's windows that lie in passages with enough of one question.
+
+    A match has the place ``at`` of its window in the document, the ``places`` in the
+    question where such a window stands, and the values ``asked`` and ``given`` in its
+    slots. A passage follows the question's order; it ends where the question begins
+    anew or where more words than the question has pass without a match.
+    """
+    passages: list[list[tuple[int, dict]]] = []
+    at = place = 0
+    for m in sorted(matches, key=lambda m: m["at"]):
+        follows = place + m["at"] - at
+        later = [follows] if follows in m["places"] else [p for p in m["places"] if p > place]
+        if not passages or not later or m["at"] - at > n_words:
+            passages.append([])
+            later = m["places"]
+        at, place = m["at"], min(later)
+        passages[-1].append((place, m))
+    n_windows = max(1, n_words - size + 1)
+    return sum(len({m["at"] for _, m in passage}) for passage in passages if _counts(passage, min(run, n_windows), min(run, n_loose)))
+
+
+def _counts(passage: list[tuple[int, dict]], as_written: int, as_template: int) -> bool:
+    """Whether so many windows agree as written, or so many loose ones with consistent slots."""
+    if len({place for place, m in passage if m["asked"] == m["given"]}) >= as_written:
+        return True
+    pairs = {pair for _, m in passage for pair in zip(m["asked"], m["given"])}
+    consistent = len(pairs) == len({asked for asked, _ in pairs})
+    return consistent and 0 < as_template <= len({place for place, m in passage if m["loose"]})
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 8, literals: int = 5, run: int = 5, filter_bits: int = 24) -> DataFrame:
     """Documents that hold benchmark text: ``doc_id, item_ids, n_windows``.
 
-    A document is named when a window of ``size`` template words, ``literals`` of
-    them literal, matches one of an item with consistent slots, or when one with fewer
-    literal words matches as written; ``n_windows`` counts such windows. Null and empty texts match nothing. Rows that repeat a ``doc_id``
+    A document is named when a passage of it matches ``run`` windows of ``size`` words
+    of one item, or all windows of an item that has fewer. Either the words agree as
+    written, or the windows have at least ``literals`` literal words each and the slots
+    of the whole passage are filled consistently. ``n_windows`` counts the windows in
+    such passages. Null and empty texts match nothing. Rows that repeat a ``doc_id``
     count as one document, as do all rows without one. A filter of fixed size, two
     megabytes by default, drops most other windows before the join; whatever it lets
     through by mistake the join drops.
@@ -204,8 +251,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     spark = docs.sparkSession
     held = spark.sparkContext.broadcast(_filter_words(wanted, filter_bits))
     lengths = [r[0] for r in wanted.select("size").distinct().collect()]
-    source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
-    id_type = source.schema["doc_id"].dataType.simpleString()
+    source = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("code"), F.col(text_col).alias("text")).where("text IS NOT NULL")
+    id_type, item_type = source.schema["doc_id"].dataType.simpleString(), wanted.schema["item_id"].dataType.simpleString()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
@@ -215,11 +262,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                     at, hashes, _ = windows(words, length, exact)
                     near = _may_hold(held.value, hashes, filter_bits)
                     if near.any():
-                        yield _rows(batch.column("doc_id"), words, first, at[near], hashes[near], length, exact).rename_columns(["doc_id", "window", "size", "words", "kinds"])
+                        yield pa.RecordBatch.from_arrays(_rows([batch.column("doc_id"), batch.column("code")], words, first, at[near], hashes[near], length, exact), ["doc_id", "code", "window", "size", "words", "kinds", "place"])
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            sizes = zip(*(batch.column(x).to_pylist() for x in ("matches", "n_words", "n_loose")))
+            n = pa.array([covered(*x, size, run) for x in sizes], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"), n], ["doc_id", "item_id", "n"])
 
-    found = source.mapInArrow(search, f"doc_id {id_type}, {_COLUMNS}").alias("d")
+    found = source.mapInArrow(search, f"doc_id {id_type}, code long, {_WINDOW}").alias("d")
+    item = ["item_id", "question", "n_words", "n_loose"]
+    asked = wanted.groupBy(*item, "window", "size", "words", "kinds", "loose").agg(F.collect_set("place").alias("places")).alias("i")
     literal = lambda side: F.transform(F.arrays_zip(f"{side}.words", f"{side}.kinds"), lambda x: F.when(x["kinds"] == 0, x["words"]).otherwise(x["kinds"].cast("string")))
-    filled = F.filter(F.arrays_zip(F.col("i.words").alias("asked"), F.col("d.words").alias("given"), F.col("i.kinds").alias("kind")), lambda x: x["kind"] > 0)
-    consistent = F.size(F.array_distinct(F.transform(filled, lambda x: F.struct(x["asked"], x["given"])))) == F.size(F.array_distinct(F.transform(filled, lambda x: x["asked"])))
-    matched = found.join(wanted.alias("i"), ["window", "size"]).where((literal("d") == literal("i")) & consistent)
-    return matched.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.count("*").alias("n_windows"))
+    slots = lambda side: F.transform(F.filter(F.arrays_zip(F.col(f"{side}.words").alias("word"), F.col("i.kinds").alias("kind")), lambda x: x["kind"] > 0), lambda x: x["word"])
+    match = F.struct(F.col("d.place").alias("at"), "places", "loose", slots("i").alias("asked"), slots("d").alias("given"))
+    matched = found.join(asked, ["window", "size"]).where(literal("d") == literal("i"))
+    gathered = matched.groupBy("doc_id", "code", *item).agg(F.collect_set(match).alias("matches")).select("doc_id", "item_id", "n_words", "n_loose", "matches")
+    passages = gathered.mapInArrow(judge, f"doc_id {id_type}, item_id {item_type}, n long").where("n > 0")
+    return passages.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.sum("n").alias("n_windows"))

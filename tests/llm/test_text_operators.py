@@ -157,6 +157,24 @@ def test_benchmark_questions_rich_in_numbers_or_short(spark):
     assert {i: r.item_ids for i, r in got.items()} == {1: [1], 2: [2], 3: [3]}
 
 
+def test_benchmark_questions_count_by_the_passage(spark):
+    """A stock phrase is no copy; slots agree over the whole passage, and each of two versions stands for itself."""
+    census = "The town was small at first but people were living in London in 1850 according to a count that the parish priest took by hand every spring"
+    apples = "If Tom has 12 apples and gives Anna 5 apples each day, how many apples has Tom after 2 days in total?"
+    other = apples.replace("12", "40").replace("Anna", "Eva")
+    ben, leo = other.replace("Tom", "Ben"), apples.replace("Tom", "Leo")
+    texts = {
+        1: "Many more people were living in Paris in 1900 according to old papers",
+        2: ben.replace("has Ben", "has Leo"),
+        3: f"{ben} {leo}",
+        4: census.replace("London", "Paris").replace("count that", "careful count that"),
+        5: "He wrote that people were living in London in 1850 according to a count that we lost",
+    }
+    items = spark.createDataFrame([(1, census), (2, apples)], "item_id long, text string")
+    got = by_id(benchmark_templates.contaminated(documents(spark, texts), items))
+    assert {i: r.item_ids for i, r in got.items()} == {3: [2], 4: [1], 5: [1]}
+
+
 def plain_fingerprint(text):
     words = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
     if not words:
