@@ -82,11 +82,12 @@ class Template:
         return codepoints.lowered()[self.points[self.starts[i] : self.ends[i]]].tobytes().decode("utf-32-le", "surrogatepass")
 
 
-def template(points: np.ndarray, text_starts: np.ndarray) -> Template:
+def template(points: np.ndarray, text_starts: np.ndarray, quoted: bool = False) -> Template:
     """Words and their types: 0 literal, 1 number, 2 name, 3 unit.
 
     A number may hold points and commas between its digits. A name is a word with
-    a capital and then small letters that does not begin a sentence.
+    a capital and then small letters that does not begin a sentence. With ``quoted``
+    the first word of a text is typed as it would be in the middle of a sentence.
     """
     kinds = _kinds()[points]
     digit = kinds == 3
@@ -105,10 +106,11 @@ def template(points: np.ndarray, text_starts: np.ndarray) -> Template:
     capitals = np.concatenate([[0], np.cumsum(kinds == 2)])
     stops = np.concatenate([[0], np.cumsum(kinds == 4)])
     before = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
-    name = (kinds[starts] == 2) & (capitals[ends] - capitals[starts] == 1) & (ends - starts > 1) & (stops[starts] == stops[before]) & (starts > 0)
+    texts = np.searchsorted(text_starts, starts, side="right") - 1
+    inside = (stops[starts] == stops[before]) & (starts > 0) | quoted & (np.diff(texts, prepend=-1) > 0)
+    name = (kinds[starts] == 2) & (capitals[ends] - capitals[starts] == 1) & (ends - starts > 1) & inside
     unit = np.isin(hashes, _unit_hashes()) & np.concatenate([[False], number[:-1]])[: len(number)]
     types = np.select([number, unit, name], [1, 3, 2], 0)
-    texts = np.searchsorted(text_starts, starts, side="right") - 1
     return Template(points, starts, ends, hashes, np.where(types > 0, _slot_hashes()[types], hashes), types, texts)
 
 
@@ -157,10 +159,11 @@ def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: s
     """Windows of every item: ``item_id, question, window, size, words, kinds, place, loose, n_loose, n_words``.
 
     An item with fewer words than a window is one window of its own length. A window
-    with at least ``literals`` literal words is ``loose``: its slots may hold other
-    values. Any other is taken as written, all ``kinds`` 0. So every item with a word has
-    a window; one of a word or two is found wherever these stand. ``question`` tells
-    apart texts that share an ``item_id``.
+    with at least ``literals`` literal words is ``loose``: its slots may hold other values.
+    Every window is also taken as written, all ``kinds`` 0, so that copies are found
+    whatever types their words have where they stand. So every item with a word has a
+    window; one of a word or two is found wherever these stand. ``question`` tells apart
+    texts that share an ``item_id``.
     """
     source = benchmark.select(F.col(id_col).alias("item_id"), F.xxhash64(text_col).alias("question"), F.col(text_col).alias("text")).where("text IS NOT NULL")
     names = ["item_id", "question", "window", "size", "words", "kinds", "place", "loose", "n_loose", "n_words"]
@@ -169,16 +172,20 @@ def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: s
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             for first, points, starts in codepoints.packed(batch.column("text").to_pylist()):
-                words = template(points, starts)
+                words, quoted = template(points, starts), template(points, starts, quoted=True)
                 counts = np.bincount(words.texts, minlength=len(starts))
                 chosen, n_loose = [], np.zeros(len(starts), np.int64)
                 for length, exact in product(range(1, size + 1), (False, True)):
                     at, hashes, slots = windows(words, length, exact)
                     fits = (length == size) | (counts[words.texts[at]] == length)
                     loose = (length - slots >= min(literals, size)) & (not exact)
-                    fits &= loose | (slots == 0) | (exact & (length - slots < min(literals, size)))
+                    fits &= loose | (slots == 0) | exact
                     chosen.append((at[fits], hashes[fits], length, exact, loose[fits]))
                     n_loose += np.bincount(words.texts[at[fits & loose]], minlength=len(starts))
+                    if not exact:
+                        # The first word has another type inside a sentence, but must still be the same word.
+                        other = fits & loose & (quoted.kinds[at] != words.kinds[at])
+                        chosen.append((at[other], windows(quoted, length, exact)[1][other], length, exact, loose[other]))
                 for at, hashes, length, exact, loose in chosen:
                     texts = words.texts[at]
                     columns = _rows([batch.column("item_id"), batch.column("question")], words, first, at, hashes, length, exact)
@@ -223,7 +230,8 @@ def covered(matches: list[dict], n_words: int, n_loose: int, size: int, run: int
         at, place = m["at"], min(later)
         passages[-1].append((place, m))
     n_windows = max(1, n_words - size + 1)
-    return sum(len({m["at"] for _, m in passage}) for passage in passages if _counts(passage, min(run, n_windows), min(run, n_loose)))
+    # One loose window may miss: a name that begins the question counts as a literal word there.
+    return sum(len({m["at"] for _, m in passage}) for passage in passages if _counts(passage, min(run, n_windows), min(run, n_loose - (n_loose > 1))))
 
 
 def _counts(passage: list[tuple[int, dict]], as_written: int, as_template: int) -> bool:
@@ -273,10 +281,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     found = source.mapInArrow(search, f"doc_id {id_type}, code long, {_WINDOW}").alias("d")
     item = ["item_id", "question", "n_words", "n_loose"]
     asked = wanted.groupBy(*item, "window", "size", "words", "kinds", "loose").agg(F.collect_set("place").alias("places")).alias("i")
-    literal = lambda side: F.transform(F.arrays_zip(f"{side}.words", f"{side}.kinds"), lambda x: F.when(x["kinds"] == 0, x["words"]).otherwise(x["kinds"].cast("string")))
+    sides = F.arrays_zip(F.col("i.words").alias("asked"), F.col("i.kinds").alias("kind"), F.col("d.words").alias("given"), F.col("d.kinds").alias("given_kind"))
+    agree = F.forall(sides, lambda x: F.when(x["kind"] == 0, x["asked"] == x["given"]).otherwise(x["kind"] == x["given_kind"]))
     slots = lambda side: F.transform(F.filter(F.arrays_zip(F.col(f"{side}.words").alias("word"), F.col("i.kinds").alias("kind")), lambda x: x["kind"] > 0), lambda x: x["word"])
     match = F.struct(F.col("d.place").alias("at"), "places", "loose", slots("i").alias("asked"), slots("d").alias("given"))
-    matched = found.join(asked, ["window", "size"]).where(literal("d") == literal("i"))
+    matched = found.join(asked, ["window", "size"]).where(agree)
     gathered = matched.groupBy("doc_id", "code", *item).agg(F.collect_set(match).alias("matches")).select("doc_id", "item_id", "n_words", "n_loose", "matches")
     passages = gathered.mapInArrow(judge, f"doc_id {id_type}, item_id {item_type}, n long").where("n > 0")
     return passages.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.sum("n").alias("n_windows"))

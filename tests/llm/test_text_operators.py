@@ -175,6 +175,14 @@ def test_benchmark_questions_count_by_the_passage(spark):
     assert {i: r.item_ids for i, r in got.items()} == {3: [2], 4: [1], 5: [1]}
 
 
+def test_benchmark_questions_inside_sentences(spark):
+    capital, apples = "What is the capital of France?", "How many apples are there in 3 baskets of Tom?"
+    texts = {1: f"12) {capital}", 2: f"he asked, {capital}", 3: "he asked, What is the capital of Spain?", 4: "We know that Bern is the capital of Switzerland", 5: "he asked, How many apples are there in 7 baskets of Ben?"}
+    items = spark.createDataFrame([(1, capital), (2, apples)], "item_id long, text string")
+    got = by_id(benchmark_templates.contaminated(documents(spark, texts), items))
+    assert {i: r.item_ids for i, r in got.items()} == {1: [1], 2: [1], 3: [1], 5: [2]}
+
+
 def plain_fingerprint(text):
     words = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
     if not words:
