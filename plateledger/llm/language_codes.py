@@ -87,16 +87,28 @@ class LanguageModel:
         return names.tolist(), scores, ambiguous
 
 
+def sample_shares(counts: dict[str, int], max_rows: int) -> dict[str, float]:
+    """Share of each language's rows to draw, so that about ``max_rows`` are drawn in all.
+
+    Languages get equal parts. What one with fewer rows leaves over goes to the others.
+    """
+    shares, left = {}, max_rows
+    for k, (lang, n) in enumerate(sorted(counts.items(), key=lambda x: x[1])):
+        shares[lang] = min(1.0, left / (len(counts) - k) / n)
+        left -= shares[lang] * n
+    return shares
+
+
 def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_rows: int = 8000, buckets: int = 1 << 14) -> LanguageModel:
-    """Fits the classifiers on about ``max_rows`` whole labelled texts, drawn at random.
+    """Fits the classifiers on about ``max_rows`` whole labelled texts, drawn at random by language.
 
-    Rows without a text or a label teach nothing. Every language weighs the
+    A rare language keeps all its rows, however large the table is. Rows without a text or a label teach nothing. Every language weighs the
     same, however many rows it has. With no labelled row at all the model
     knows no language and finds every text undetermined.
     """
     usable = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    share = min(1.0, max_rows / max(1, usable.count()))
-    sample = usable.sample(share, seed=7) if share < 1 else usable
+    shares = sample_shares({r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}, max_rows)
+    sample = usable.sampleBy("lang", shares, seed=7) if min(shares.values(), default=1) < 1 else usable
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

@@ -116,6 +116,16 @@ def test_languages(spark):
     assert {r.lang_pred for r in language_codes.identify(df, nothing).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rows = [(i, "the and of with that", "aa") for i in range(6000)] + [(9000 + i, "der und mit nicht auch", "bb") for i in range(5)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_codes.learn(df, max_rows=60)
+    assert model.languages == ["aa", "bb"]
+    assert {r.lang_pred for r in language_codes.identify(df.where("lang = 'bb'"), model).collect()} == {"bb"}
+    shares = language_codes.sample_shares({"aa": 6000, "bb": 5, "cc": 100}, 60)
+    assert shares["bb"] == 1 and round(shares["aa"] * 6000 + 5 + shares["cc"] * 100) == 60
+
+
 @pytest.mark.parametrize("n", [1, 2, 4, 7, 8, 30])
 def test_codewords_lie_apart(n):
     codes = language_codes.codewords(n)
