@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateledger.llm import benchmark_templates, digest_index, language_codes, queries, simhash_gray
@@ -10,6 +10,20 @@ from plateledger.llm.tables import read_table
 from plateledger.session import staged
 
 
+def _row_key() -> Column:
+    """What tells rows apart whose ``doc_id`` is missing or repeated; those without one come last."""
+    return F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id"), F.xxhash64("text").alias("code"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(_row_key().alias("doc_id"), "text")
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is not in the column ``doc_id`` of ``keys``."""
+    return docs.join(keys.select(F.col("doc_id").alias("gone")).distinct(), _row_key() == F.col("gone"), "left_anti")
+
+
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is in some language; those without a letter go."""
     model = language_codes.learn(docs.where(~queries.held_out()))
@@ -23,14 +37,12 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each component of near duplicates, the one with the smallest doc_id."""
-    near = simhash_gray.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(near, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, simhash_gray.near_duplicates(_keyed(docs)).where("doc_id <> component_id"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no text of the benchmark."""
-    leaks = benchmark_templates.contaminated(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, benchmark_templates.contaminated(_keyed(docs), read_table(spark, sf_dir, "benchmark")))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer, models
 
+import corpus_pipeline
 from plateledger.llm import benchmark_templates, bpe_tree, components, digest_index, language_codes, line_runs, personal_data, shard_packing, simhash_gray, unigram_counts, url_templates
 
 SCHEMA = "doc_id long, text string, fingerprint string, shard string"
@@ -229,6 +230,21 @@ def test_near_duplicates(spark):
     assert got[2].component_id == 0 and got[6].component_id == 3
 
 
+def test_pipeline_stages_tell_rows_with_missing_or_repeated_ids_apart(spark, tmp_path):
+    text = " ".join(f"word{i}" for i in range(3000))
+    near = text.replace("word2999", "other")
+    assert text != near and (plain_fingerprint(text) ^ plain_fingerprint(near)).bit_count() <= 2
+    question = "Which of the two rivers that meet below the old town is the longer one?"
+    clean = "Nothing here is like any other text of this table"
+    docs = documents(spark, [(1, text), (2, near), (2, clean), (None, near + " "), (None, question), (3, question + " Yes"), (3, "Fine and short"), (None, "No id but clean")])
+    kept = corpus_pipeline.without_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect()) == sorted([text, clean, question, question + " Yes", "Fine and short", "No id but clean"])
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    left = corpus_pipeline.without_benchmark(spark, kept, str(tmp_path))
+    assert sorted(r.text for r in left.collect()) == sorted([text, clean, "Fine and short", "No id but clean"])
+
+
 def tokenizer_path(name):
     return Path(os.environ["TOKENIZER_DIR"]) / name
 
