@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateledger.llm import benchmark_templates, bpe_tree, digest_index, language_codes, line_runs, personal_data, shard_packing, simhash_gray, unigram_counts, url_templates
+from plateledger.llm import benchmark_templates, bpe_tree, conversation_trie, digest_index, language_codes, line_runs, means_tree, personal_data, shard_packing, simhash_gray, term_pipeline, unigram_counts, url_templates
 from plateledger.llm.tables import read_table
 
 #: Sites that editors have judged; a longer rule overrides a shorter one.
@@ -95,3 +95,22 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of unigram tokens of every document."""
     vocabulary = unigram_counts.read_vocabulary((tokenizer_folder() / "piece_bpe_32k.model").read_bytes())
     return unigram_counts.count_tokens(read_table(spark, tables_dir, "documents"), vocabulary)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest of all vectors to every twentieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return means_tree.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def documents_for_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best, by the terms they share."""
+    return term_pipeline.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=10)
+
+
+def conversation_trie_nodes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' prefix trie, each with a digest of the conversations that end there."""
+    nodes, ends = conversation_trie.prefix_trie(turns, conversations)
+    digests = conversation_trie.digests_of_lists(ends, "path_id", "conv_id").withColumnRenamed("sha256", "ends_sha256")
+    counts = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+    return nodes.join(digests, "path_id", "left").select(*(F.col(c).cast("long").alias(c) for c in counts), F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
