@@ -21,7 +21,7 @@ from plateledger.session import staged
 
 
 def capture_index(snapshots_with_site: DataFrame) -> DataFrame:
-    """One row per capture of a site: its 1-based ``capture_idx``, and the site's next capture.
+    """One row per capture of a site: its 1-based ``capture_idx``, and the site's captures before and after it.
 
     Stored once, so that each report joins a small finished table, which Spark
     broadcasts where its size allows.
@@ -32,7 +32,7 @@ def capture_index(snapshots_with_site: DataFrame) -> DataFrame:
     scanned = ordered_scan(
         captures, ["site_code"], "capture_date", ["capture_at", "source_file"], carry=["source_file", "capture_at"], with_next=True
     )
-    numbered = scanned.select("source_file", F.col("seq").alias("capture_idx"), F.col("next").alias("next_capture"))
+    numbered = scanned.select("source_file", F.col("seq").alias("capture_idx"), F.col("prev.source_file").alias("previous_file"), F.col("next").alias("next_capture"))
     return staged(numbered, "capture-index")
 
 
@@ -65,7 +65,12 @@ def _sighting_scan(rows: DataFrame, carry: list[str], with_next: bool = False) -
 
 
 def listing_episodes(snapshots_with_site: DataFrame) -> DataFrame:
-    """Unbroken runs of consecutive captures of a site that contain a plate.
+    """Unbroken runs of consecutive captures of a site that contain a plate."""
+    return episodes(snapshots_with_site).drop("next_capture")
+
+
+def episodes(snapshots_with_site: DataFrame) -> DataFrame:
+    """Listing episodes, each with the site's capture after its last one, null where there is none.
 
     Within a run, capture index minus position in the listing is constant,
     so that difference names the episode and a grouped aggregation (which
@@ -84,6 +89,7 @@ def listing_episodes(snapshots_with_site: DataFrame) -> DataFrame:
             F.max("current_offer").alias("max_offer"),
             F.max_by("listing_type", "capture_idx").alias("last_listing_type"),
             F.max_by("offers_number", "capture_idx").alias("last_offers_number"),
+            F.max_by("next_capture", "capture_idx").alias("next_capture"),
         )
         .drop("_episode")
     )
@@ -170,19 +176,11 @@ def capture_diff(snapshots_with_site: DataFrame) -> DataFrame:
     return changed.select("site_code", "c.source_file", "c.scraped_at", "c.change", "plate_number")
 
 
-def open_auctions(snapshots_with_site: DataFrame) -> DataFrame:
-    """Auctions still running in each site's newest capture, with their price, bids and end.
+def auction_ends(auctions: DataFrame) -> DataFrame:
+    """Adds when an auction ends, as its label says: ``ends_at`` from a countdown, and the day ``ends_on``.
 
-    A countdown ('1 giorno 00:00:30') gives the moment, a date label only the day.
-    Auctions labelled as expired are left out, and so are those whose end lies before
-    the newest capture of all sites; those with an unknown end stay.
+    Both are null where the label names no end, or one after year 9999.
     """
-    now = snapshots_with_site.agg(F.max("scraped_at").cast("string")).first()[0]
-    now = F.lit(now).cast("timestamp_ntz")
-    captures = snapshots_with_site.where("site_code IS NOT NULL").groupBy("site_code")
-    newest = captures.agg(F.max_by("source_file", F.struct("scraped_at", "source_file")).alias("source_file"))
-    rows = snapshots_with_site.where(F.col("listing_type") == AUCTION).join(newest, ["site_code", "source_file"])
-
     label = F.coalesce("time_to_go_label", F.lit(""))
     days, clock = F.regexp_extract(label, r"(\d+)\s+giorn[io]", 1), F.regexp_extract(label, CLOCK_PATTERN, 0)
     hms = F.split(clock, ":")
@@ -194,9 +192,25 @@ def open_auctions(snapshots_with_site: DataFrame) -> DataFrame:
     counted = (days != "") | (clock != "")
     date = F.regexp_extract(label, r"\d{2}\.\d{2}\.\d{4}", 0)
     named_day = F.concat_ws("-", F.substring(date, 7, 4), F.substring(date, 4, 2), F.substring(date, 1, 2)).try_cast("date")
-    rows = rows.withColumn("ends_at", F.when(counted & (F.year(end) <= 9999), end))
-    rows = rows.withColumn("ends_on", F.when(counted, F.to_date("ends_at")).otherwise(named_day))
+    rows = auctions.withColumn("ends_at", F.when(counted & (F.year(end) <= 9999), end))
+    return rows.withColumn("ends_on", F.when(counted, F.to_date("ends_at")).otherwise(named_day))
+
 
+def open_auctions(snapshots_with_site: DataFrame) -> DataFrame:
+    """Auctions still running in each site's newest capture, with their price, bids and end.
+
+    A countdown ('1 giorno 00:00:30') gives the moment, a date label only the day.
+    Auctions labelled as expired are left out, and so are those whose end lies before
+    the newest capture of all sites; those with an unknown end stay.
+    """
+    now = snapshots_with_site.agg(F.max("scraped_at").cast("string")).first()[0]
+    now = F.lit(now).cast("timestamp_ntz")
+    captures = snapshots_with_site.where("site_code IS NOT NULL").groupBy("site_code")
+    newest = captures.agg(F.max_by("source_file", F.struct("scraped_at", "source_file")).alias("source_file"))
+    rows = snapshots_with_site.where(F.col("listing_type") == AUCTION).join(newest, ["site_code", "source_file"])
+
+    rows = auction_ends(rows)
+    label = F.coalesce("time_to_go_label", F.lit(""))
     over = (F.lower(F.trim(label)) == "scaduto") | (F.col("ends_at") < now) | (F.col("ends_on") < F.to_date(now))
     return rows.where(~F.coalesce(over, F.lit(False))).select(
         "site_code", "plate_number", "current_offer", "offers_number", "ends_at", "ends_on", "scraped_at", "source_file"

@@ -127,3 +127,32 @@ def ordered_scan(
         out = out.drop("_next_in", "_next_first")
     stand_ins = [c for c in plain if c not in keys]
     return out.drop("_pos", "_prev_in", "_before", "_prev_last", *stand_ins)
+
+
+RUNNING = {"sum": F.sum, "max": F.max, "last": lambda c: F.last(c, ignorenulls=True)}
+
+
+def running(
+    df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str], value: str, how: str, out: str, before: bool = False
+) -> DataFrame:
+    """Adds ``out``: the sum, the maximum or the last known ``value`` of each group, up to and including each row.
+
+    ``chunk`` and ``order`` are as in :func:`ordered_scan`; ``order`` must tell all rows of
+    a group apart. With ``before`` the row itself does not count. What earlier chunks add
+    comes from a table with one row per chunk.
+    """
+    df, plain = _plain_keys(df, keys)
+    kc, agg = [*plain, chunk], RUNNING[how]
+    frame = Window.partitionBy(*kc).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1 if before else 0)
+    rows = df.withColumn("_here", agg(value).over(frame))
+    ordering = F.when(F.col(value).isNotNull(), F.struct(*order))
+    whole = F.max_by(value, ordering) if how == "last" else agg(value)
+    earlier = Window.partitionBy(*plain).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = df.groupBy(*kc).agg(whole.alias("_whole")).withColumn("_earlier", agg("_whole").over(earlier)).drop("_whole")
+    combined = {
+        "sum": F.coalesce("_here", F.lit(0)) + F.coalesce("_earlier", F.lit(0)),
+        "max": F.greatest("_here", "_earlier"),
+        "last": F.coalesce("_here", "_earlier"),
+    }[how]
+    stand_ins = [c for c in plain if c not in keys]
+    return rows.join(chunks, kc).withColumn(out, combined).drop("_here", "_earlier", *stand_ins)

@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plateledger.operators import approx, estimate, price_index, reports
+from plateledger.operators import approx, estimate, plate_patterns, price_index, reports
 from plateledger.plans.cleaning import snapshots
 from plateledger.plans.store import register_views
 
@@ -36,6 +36,16 @@ def run_weekly_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_index.weekly_price_index(snapshots(spark, tables_dir))
 
 
+def run_repeat_listing_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly price level from listings compared only with themselves."""
+    return price_index.repeat_listing_index(snapshots(spark, tables_dir))
+
+
+def run_premium_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digit patterns that are over-represented among dear plates."""
+    return plate_patterns.premium_patterns(snapshots(spark, tables_dir))
+
+
 def run_plate_price_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated price of every plate from a model trained on past highest offers."""
     scored, fitted = estimate.plate_price_estimate(snapshots(spark, tables_dir).select("plate_number", "current_offer"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plateledger import functions as PF
-from plateledger.operators import capture_health, history
+from plateledger.operators import capture_health, cross_site, history, listing_time, plate_patterns, price_index
 from plateledger.operators.sites import with_site
 from plateledger.plans import reports
 from plateledger.session import staged
@@ -92,3 +92,28 @@ def run_capture_gaps_per_site(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_site_capture_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each site is captured, and from which gap on a capture is overdue."""
     return capture_health.site_capture_cadence(site_capture_times(spark, tables_dir), capture_sites(spark, tables_dir))
+
+
+def run_listing_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long listings stay on offer, those still on offer included."""
+    return listing_time.listing_survival(snapshots_with_site(spark, tables_dir, *PRICES, "offers_number", "listing_type"))
+
+
+def run_concurrent_auctions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most auctions that were open at each site at once, and when."""
+    return listing_time.concurrent_auctions(snapshots_with_site(spark, tables_dir, "time_to_go_label", "listing_type"))
+
+
+def run_price_elsewhere(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """At each sighting of a plate, its last known price at any other site."""
+    return cross_site.price_elsewhere(reports.snapshots_with_site(spark, tables_dir))
+
+
+def run_misread_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plates seen once that are one character off a regular plate."""
+    return plate_patterns.misread_plates(snapshots_with_site(spark, tables_dir))
+
+
+def run_price_level_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weeks in which a site's price level shifted."""
+    return price_index.price_level_breaks(reports.snapshots_with_site(spark, tables_dir))
