@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateledger.operators import clean, extract
+from plateledger.operators import clean, extract, page_drift
 from plateledger.schema import RAW_CELLS
 from plateledger.session import new_work_folder
 from plateledger.sinks.capture_csv import write_capture_csv
@@ -94,3 +94,8 @@ def capture_pages_to_csv(pages: DataFrame, folder: str) -> DataFrame:
 def run_capture_pages_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract every saved page's listings and write one raw CSV per capture."""
     return capture_pages_to_csv(listing_pages(spark, tables_dir), new_work_folder(spark, "page-captures"))
+
+
+def run_page_layout_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages whose markup differs from that of the pages saved before them."""
+    return page_drift.page_layout_drift(listing_pages(spark, tables_dir))
