@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateledger import functions as PF
+from plateledger.operators.sites import with_site
 from plateledger.schema import AMOUNT_CELLS, RAW_CELLS, SNAPSHOT_COLUMNS
 from plateledger.session import staged
 
@@ -184,20 +185,40 @@ def build_snapshots(
     ).select(*SNAPSHOT_COLUMNS, *keep)
 
 
-def newest_capture_lines(lines: DataFrame) -> DataFrame:
-    """The lines of those capture files that can hold the newest snapshot rows.
+# So many capture paths at most are named in a filter, which can skip parts of the stored lines.
+PATHS_IN_FILTER = 1000
 
-    A file with a valid line leaves at least one row, no older than the earliest
-    of its lines. So files whose latest line is older than some other file's
-    earliest one cannot matter, and only paths and plates are read to tell.
+
+def newest_captures(lines: DataFrame, sites: DataFrame | None = None) -> DataFrame:
+    """Snapshot rows of the newest capture files, those of each site if ``sites`` is given.
+
+    Holds all rows of the newest capture time (of each site), and maybe some older ones.
+    Only paths are read to find the newest files; then their lines alone are cleaned. Where
+    these files hold no valid line, more of them are taken until a row is as new as the
+    oldest file that was taken.
     """
-    valid = filter_valid(keyed_lines(lines))
-    files = staged(valid.groupBy("source_file").agg(F.min("scraped_at").alias("first"), F.max("scraped_at").alias("last")), "capture-times")
-    # As text, so that no time zone can shift it.
-    newest = files.agg(F.max("first").cast("string")).first()[0]
-    wanted = files.where(F.col("last") >= F.lit(newest).cast("timestamp_ntz")).select("source_file")
-    named = file_lineage(lines)
-    return named.join(wanted, "source_file", "left_semi").drop("source_file")
+    paths = lines.select("source_path").distinct().select("source_path", PF.base_name("source_path").alias("source_file"), PF.capture_time("source_path").alias("at"))
+    paths = with_site(paths, sites) if sites is not None else paths.withColumn("site_code", F.lit(None).cast("string"))
+    # Stored first: Spark would move the filter below the distinct and parse the path of every line.
+    paths = staged(paths, "capture-paths").where("at IS NOT NULL")
+    # A row's time may be that of any path with its file's name.
+    files = paths.groupBy("site_code", "source_file").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.collect_set("source_path").alias("paths"))
+    newest = Window.partitionBy("site_code").orderBy(F.desc("first"), "source_file")
+    taken = 1
+    while True:
+        since = files.select("site_code", "first", F.row_number().over(newest).alias("n")).where(F.col("n") <= taken)
+        since = since.groupBy(F.col("site_code").alias("site")).agg(F.min("first").alias("since"), F.max("n").alias("n"))
+        chosen = files.join(since, F.col("site_code").eqNullSafe(F.col("site")) & (F.col("last") >= F.col("since"))).select("site", "since", "n", F.explode("paths").alias("source_path"))
+        few = chosen.limit(PATHS_IN_FILTER + 1).collect()
+        small = len(few) <= PATHS_IN_FILTER
+        held = lines.where(F.col("source_path").isin([r.source_path for r in few])) if small else lines.join(chosen, "source_path", "left_semi")
+        rows = staged(build_snapshots(held), "newest-captures")
+        sited = with_site(rows, sites) if sites is not None else rows.withColumn("site_code", F.lit(None).cast("string"))
+        reached = {r.site_code: r.at for r in sited.groupBy("site_code").agg(F.max("scraped_at").alias("at")).collect()}
+        wanted = {r.site: r for r in (few if small else since.collect())}
+        if all(r.n < taken or (site in reached and reached[site] >= r.since) for site, r in wanted.items()):
+            return rows
+        taken *= 8
 
 
 def quarantine_invalid_rows(lines: DataFrame) -> DataFrame:

@@ -78,17 +78,23 @@ def train_price_model(plates: DataFrame, seed: int = 7) -> PriceModel:
     )
     model = pipeline.fit(train)
     evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse")
+    if test.isEmpty():
+        return PriceModel(model, float("nan"), float("nan"))
     rmse = evaluator.evaluate(model.transform(test))
     mean = train.agg(F.avg("label")).first()[0]
     baseline = evaluator.evaluate(test.withColumn("prediction", F.lit(mean)))
     return PriceModel(model, rmse, baseline)
 
 
-def plate_price_estimate(snapshots: DataFrame) -> tuple[DataFrame, PriceModel]:
-    """Estimated price for every plate, with the fitted model and its held-out error."""
+def plate_price_estimate(snapshots: DataFrame) -> tuple[DataFrame, PriceModel | None]:
+    """Estimated price for every plate, with the fitted model and its held-out error.
+
+    Where no plate has an offer to learn from, there is no model and all estimates are null.
+    """
     plates = staged(plate_table(snapshots), "plate-features")
-    fitted = train_price_model(plates)
-    scored = fitted.model.transform(plates).select(
+    fitted = None if plates.where("final_price IS NOT NULL AND NOT held_out").isEmpty() else train_price_model(plates)
+    estimated = fitted.model.transform(plates) if fitted else plates.withColumn("prediction", F.lit(None).cast("double"))
+    scored = estimated.select(
         "plate_number",
         F.col("digit_count").cast("int").alias("digit_count"),
         F.col("repeated_digits").cast("int").alias("repeated_digits"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plateledger import functions as PF
-from plateledger.operators import capture_health, cross_site, history, listing_time, plate_patterns, price_index
+from plateledger.operators import capture_health, clean, cross_site, history, listing_time, plate_patterns, price_index
 from plateledger.operators.sites import with_site
 from plateledger.plans import reports
 from plateledger.session import staged
@@ -72,7 +72,8 @@ def run_countdown_consistency_check(spark: SparkSession, tables_dir: str) -> Dat
 
 def run_open_auctions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Auctions still running in each site's newest capture."""
-    return history.open_auctions(snapshots_with_site(spark, tables_dir, "current_offer", "offers_number", "time_to_go_label", "listing_type"))
+    sites = capture_sites(spark, tables_dir)
+    return history.open_auctions(with_site(clean.newest_captures(capture_lines(spark, tables_dir), sites), sites))
 
 
 def site_capture_times(spark: SparkSession, tables_dir: str) -> DataFrame:

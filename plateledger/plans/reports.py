@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from plateledger.operators import clean, reports
 from plateledger.operators.sites import with_site
 from plateledger.plans.cleaning import snapshots
-from plateledger.session import staged
 from plateledger.sources.tables import capture_lines, capture_sites
 
 
@@ -18,8 +17,7 @@ def snapshots_with_site(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def newest_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot rows of the newest capture files only, stored once; one page per site at most."""
-    lines = clean.newest_capture_lines(capture_lines(spark, tables_dir))
-    return staged(clean.build_snapshots(lines), "newest-captures")
+    return clean.newest_captures(capture_lines(spark, tables_dir))
 
 
 def run_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -123,12 +123,24 @@ def test_newest_rows_from_files_with_several_stamps(spark):
     cells = ("1", "1", "1", "1", "1")
     rows = [(old, 1, "7", *cells), (new, 2, "7", *cells), (other, 1, "8", *cells), ("/c/s_20260104_080000.csv", 1, "9", *cells)]
     lines = spark.createDataFrame(rows, LINE_SCHEMA)
-    candidates = clean.newest_capture_lines(lines)
-    assert candidates.count() == 3 and candidates.columns == lines.columns
-    got = reports.latest_snapshot(clean.build_snapshots(candidates)).collect()
+    candidates = clean.newest_captures(lines)
+    assert {r.plate_number for r in candidates.collect()} == {"7", "8"}
+    got = reports.latest_snapshot(candidates).collect()
     assert [tuple(r) for r in got] == [tuple(r) for r in reports.latest_snapshot(clean.build_snapshots(lines)).collect()]
     assert [r.plate_number for r in got] == ["8"]
-    assert clean.newest_capture_lines(lines.where("false")).count() == 0
+    assert clean.newest_captures(lines.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("filtered", [0, 1000])
+def test_newest_rows_lie_behind_files_without_valid_lines(spark, monkeypatch, filtered):
+    """The newest files of a site may hold no plate at all; then older ones count."""
+    monkeypatch.setattr(clean, "PATHS_IN_FILTER", filtered)
+    cells = ("1", "1", "5", "scaduto", "1")
+    rows = [(f"/c/{site}_202601{day:02}_080000.csv", 1, str(day) if day < last else "--", *cells) for site, last in (("a", 30), ("b", 4), ("c", 1)) for day in range(1, 16)]
+    lines, sites = spark.createDataFrame(rows, LINE_SCHEMA), spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "site_code string")
+    newest = clean.newest_captures(lines, sites).groupBy(F.left("source_file", F.lit(1))).agg(F.max("scraped_date")).collect()
+    assert sorted((site, day.day) for site, day in newest) == [("a", 15), ("b", 3)]
+    assert {r.plate_number for r in reports.latest_snapshot(clean.newest_captures(lines)).collect()} == {"15"}
 
 
 def test_captures_follow_each_other(spark):
