@@ -27,6 +27,10 @@ from plateledger.session import staged
 
 #: Words that are units when they follow a number.
 UNITS = "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ounce ounces pound pounds lb ton tons ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks month months year years cent cents dollar dollars euro euros franc francs percent degrees kmh mph watt watts volt volts".split()
+#: Words that are numbers; "one" is not, since it mostly stands for something else.
+NUMBER_WORDS = "zero two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million".split()
+#: Items with fewer words say too little to be found within a sentence.
+TELLING = 4
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 _BASE = 0x9E3779B97F4A7C15
 _STEP = 0xD6E8FEB86659FD93
@@ -56,18 +60,19 @@ def _hash_word(word: str) -> np.uint64:
 
 @lru_cache(maxsize=1)
 def _kinds() -> np.ndarray:
-    """By code point: 1 lower-case or caseless letter, 2 capital, 3 digit, 4 sentence end, 0 other."""
+    """By code point: 1 lower-case or caseless letter, 2 capital, 3 digit, 4 sentence end, 5 colon, 0 other."""
     kinds = np.zeros(codepoints.CODE_SPACE, np.uint8)
     kinds[codepoints.letters() | codepoints.marks()] = 1
     kinds[(codepoints.lowered() != np.arange(codepoints.CODE_SPACE)) & (kinds == 1)] = 2
     kinds[ord("0") : ord("9") + 1] = 3
-    kinds[[ord(c) for c in ".!?:\n"]] = 4
+    kinds[[ord(c) for c in ".!?\n"]] = 4
+    kinds[ord(":")] = 5
     return kinds
 
 
 @dataclass
 class Template:
-    """The words of some texts: where each lies, its hashes as written and as template, and whether it is a slot."""
+    """The words of some texts: where each lies, its hashes as written and as template, its type, and whether it begins or ends a sentence."""
 
     points: np.ndarray
     starts: np.ndarray
@@ -76,6 +81,8 @@ class Template:
     hashes: np.ndarray
     kinds: np.ndarray
     texts: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
 
     def word(self, i: int) -> str:
         """The i-th word in lower case."""
@@ -85,7 +92,8 @@ class Template:
 def template(points: np.ndarray, text_starts: np.ndarray, quoted: bool = False) -> Template:
     """Words and their types: 0 literal, 1 number, 2 name, 3 unit.
 
-    A number may hold points and commas between its digits. A name is a word with
+    A number may hold points and commas between its digits; number words in a row are one
+    number. A name is a word with
     a capital and then small letters that does not begin a sentence. With ``quoted``
     the first word of a text is typed as it would be in the middle of a sentence.
     """
@@ -98,20 +106,28 @@ def template(points: np.ndarray, text_starts: np.ndarray, quoted: bool = False)
     starts, ends = edge[:-1], edge[1:]
     real = part[starts] > 0 if len(starts) else np.zeros(0, bool)
     starts, ends = starts[real], ends[real]
+    texts = np.searchsorted(text_starts, starts, side="right") - 1
     low = codepoints.lowered()[points].astype(np.uint64)
     sums = np.concatenate([[np.uint64(0)], np.cumsum(low * _power_table(_BASE, len(points)), dtype=np.uint64)])
     back = _power_table(pow(_BASE, -1, _WRAP), len(points) + 1)
-    hashes = _mix((sums[ends] - sums[starts]) * back[starts] * np.uint64(_BASE))
-    number = part[starts] == 2
+    hashed = lambda: _mix((sums[ends] - sums[starts]) * back[starts] * np.uint64(_BASE))
+    hashes = hashed()
+    spelled = np.isin(hashes, _number_hashes())
+    joined = np.concatenate([[False], spelled[1:] & spelled[:-1] & (starts[1:] - ends[:-1] == 1) & (texts[1:] == texts[:-1])])[: len(starts)]
+    if joined.any():
+        kept = np.flatnonzero(~joined)
+        starts, ends, texts, spelled = starts[kept], ends[np.append(kept[1:], len(ends)) - 1], texts[kept], spelled[kept]
+        hashes = hashed()
+    number = (part[starts] == 2) | spelled
     capitals = np.concatenate([[0], np.cumsum(kinds == 2)])
-    stops = np.concatenate([[0], np.cumsum(kinds == 4)])
+    stops, breaks = (np.concatenate([[0], np.cumsum(x)]) for x in (kinds >= 4, kinds == 4))
     before = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
-    texts = np.searchsorted(text_starts, starts, side="right") - 1
+    begins = (breaks[starts] > breaks[before]) | (np.diff(texts, prepend=-1) > 0)
     inside = (stops[starts] == stops[before]) & (starts > 0) | quoted & (np.diff(texts, prepend=-1) > 0)
     name = (kinds[starts] == 2) & (capitals[ends] - capitals[starts] == 1) & (ends - starts > 1) & inside
     unit = np.isin(hashes, _unit_hashes()) & np.concatenate([[False], number[:-1]])[: len(number)]
     types = np.select([number, unit, name], [1, 3, 2], 0)
-    return Template(points, starts, ends, hashes, np.where(types > 0, _slot_hashes()[types], hashes), types, texts)
+    return Template(points, starts, ends, hashes, np.where(types > 0, _slot_hashes()[types], hashes), types, texts, begins, np.append(begins[1:], True)[: len(begins)])
 
 
 @lru_cache(maxsize=1)
@@ -119,6 +135,11 @@ def _unit_hashes() -> np.ndarray:
     return np.array([_hash_word(x) for x in UNITS], np.uint64)
 
 
+@lru_cache(maxsize=1)
+def _number_hashes() -> np.ndarray:
+    return np.array([_hash_word(x) for x in NUMBER_WORDS], np.uint64)
+
+
 @lru_cache(maxsize=1)
 def _slot_hashes() -> np.ndarray:
     return np.array([0, *map(_hash_word, (NUMBER, NAME, UNIT))], np.uint64)
@@ -162,7 +183,7 @@ def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: s
     with at least ``literals`` literal words is ``loose``: its slots may hold other values.
     Every window is also taken as written, all ``kinds`` 0, so that copies are found
     whatever types their words have where they stand. So every item with a word has a
-    window; one of a word or two is found wherever these stand. ``question`` tells apart
+    window. ``question`` tells apart
     texts that share an ``item_id``.
     """
     source = benchmark.select(F.col(id_col).alias("item_id"), F.xxhash64(text_col).alias("question"), F.col(text_col).alias("text")).where("text IS NOT NULL")
@@ -249,7 +270,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     A document is named when a passage of it matches ``run`` windows of ``size`` words
     of one item, or all windows of an item that has fewer. Either the words agree as
     written, or the windows have at least ``literals`` literal words each and the slots
-    of the whole passage are filled consistently. ``n_windows`` counts the windows in
+    of the whole passage are filled consistently. An item of less than four words, such as a
+    name or "Yes", must be a whole line or sentence. ``n_windows`` counts the windows in
     such passages. Null and empty texts match nothing. Rows that repeat a ``doc_id``
     count as one document, as do all rows without one. A filter of fixed size, two
     megabytes by default, drops most other windows before the join; whatever it lets
@@ -269,6 +291,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                 for length, exact in product(lengths, (False, True)):
                     at, hashes, _ = windows(words, length, exact)
                     near = _may_hold(held.value, hashes, filter_bits)
+                    if length < TELLING:
+                        near &= words.first[at] & words.last[at + length - 1]
                     if near.any():
                         yield pa.RecordBatch.from_arrays(_rows([batch.column("doc_id"), batch.column("code")], words, first, at[near], hashes[near], length, exact), ["doc_id", "code", "window", "size", "words", "kinds", "place"])
 

@@ -41,7 +41,8 @@ def _signature(links: DataFrame) -> tuple:
 
 def _stars(links: DataFrame, larger: bool) -> DataFrame:
     """Links from each ``a``'s neighbours ``b``, the larger or the smaller ones, to the smallest of a and its neighbours."""
-    smallest = links.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
+    # Stored first, so that the join can split the neighbours of a node that very many have.
+    smallest = staged(links.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least")), "smallest-neighbours")
     joined = links.join(smallest, "a")
     if larger:
         return joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))

@@ -9,7 +9,7 @@ separates the two sides.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,6 +54,14 @@ def trigram_buckets(points: np.ndarray, buckets: int) -> np.ndarray:
     return np.where((a | b | c) > 0, found, 0)
 
 
+def lettered(texts: list[str]) -> np.ndarray:
+    """Whether each text has a letter."""
+    found = np.zeros(len(texts), bool)
+    for first, points, starts in codepoints.packed(texts):
+        found[first : first + len(starts)] = np.add.reduceat(codepoints.letters()[points], starts, dtype=np.int64) > 0
+    return found
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Languages in order, a codeword for each, and the log odds of each bit by trigram bucket."""
@@ -160,14 +168,23 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     return source.mapInArrow(answer, f"doc_id {id_type}, lang_pred string, score double, ambiguous boolean")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The rows, with all their columns, whose text has a language; texts without any letter go."""
+def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang", languages: Collection[str] | None = None) -> DataFrame:
+    """The rows whose text is in some language, with that language in ``lang_col``; all other columns stay.
+
+    Texts without any letter go, null and empty ones included. So do those in other languages,
+    if ``languages`` names the ones to keep. A stored language gives way to the one found, unless
+    the text fits two about equally well. A model that knows no language leaves the stored ones as they are.
+    """
     held = docs.sparkSession.sparkContext.broadcast(model)
-    position = docs.columns.index(text_col)
+    text_at, lang_at = docs.columns.index(text_col), docs.columns.index(lang_col)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
-            names, _, _ = held.value.classify([x or "" for x in batch.column(position).to_pylist()])
-            yield batch.filter(pa.array([x != UNDETERMINED for x in names]))
+            texts, stored = [x or "" for x in batch.column(text_at).to_pylist()], batch.column(lang_at).to_pylist()
+            names, _, ambiguous = held.value.classify(texts)
+            found = [old if name == UNDETERMINED or (close and old) else name for name, close, old in zip(names, ambiguous, stored)]
+            kept = lettered(texts) & np.array([languages is None or x in languages for x in found], bool)
+            columns = [pa.array(found, c.type) if k == lang_at else c for k, c in enumerate(batch.columns)]
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names).filter(pa.array(kept))
 
     return docs.mapInArrow(select, docs.schema)

@@ -4,7 +4,9 @@ Well-formed addresses and numbers are found by pattern and serve as seeds. The
 words around them become lexical patterns. In a graph that links each pattern with
 the candidates it surrounds, scores go back and forth: a pattern is trusted when
 most of its candidates are, and a candidate when its patterns are. Trusted patterns
-then reveal identifiers that no fixed pattern describes.
+then reveal identifiers that no fixed pattern describes. A candidate is whatever fills
+the gap between two plain words. Random strings such as access keys are seeds as well, but
+count as found only in a context that is trusted.
 """
 
 from __future__ import annotations
@@ -25,8 +27,14 @@ BASE = {
 }
 KINDS = list(BASE)
 CUES = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-#: Words with at least six digits that may be identifiers.
-CANDIDATE = r"(?<!\S)(?:[^\s0-9]{0,20}+[0-9]){6}[^\s]{0,20}+(?!\S)"
+SECRET = "secret"
+#: What stands between plain words: up to eight parts in a row that each hold a digit, or a sign between letters.
+_PART = r"(?=[^\s0-9]*+[0-9]|[^\p{L}\s]*+[\p{L}\p{M}'’-]++[^\p{L}\p{M}\s'’-]++\p{L})\S++"
+CANDIDATE = rf"(?<!\S){_PART}(?:[^\S\n]{_PART}){{0,7}}+"
+#: Signs around an identifier that are not a part of it.
+_BEFORE, _AFTER = r"^[^\p{L}\p{N}+(@]++", r"(?<=[\p{L}\p{N})])[^\p{L}\p{N})]++$"
+#: Letters and digits in no order, as in access keys.
+RANDOM = r"^(?=(?:[0-9]*+[A-Za-z_-]){4})(?=(?:[A-Za-z_-]*+[0-9]){4})[A-Za-z0-9_-]{16,}+$"
 CONTEXT_CHARS = 80
 
 
@@ -55,26 +63,37 @@ def matches(docs: DataFrame, kind: str, pattern: str, cue: str) -> DataFrame:
     every = cut.select("doc_id", "code", F.posexplode(F.arrays_zip("found", F.slice("between", F.lit(1), F.size("found")).alias("before"), F.slice("between", F.lit(2), F.size("found")).alias("after"))).alias("at", "x"))
     words = lambda text: F.filter(F.split(F.lower(text), r"[^\p{L}]++"), lambda w: w != "")
     left, right = words(F.right("x.before", F.lit(CONTEXT_CHARS))), words(F.left("x.after", F.lit(CONTEXT_CHARS)))
-    patterns = F.array(F.concat(F.array_join(F.slice(left, -2, 2), " "), F.lit(" _")), F.concat(F.lit("_ "), F.array_join(F.slice(right, 1, 2), " ")))
+    near_left, near_right = F.concat(F.lit(" "), F.try_element_at(left, F.lit(-1)), F.lit(" _")), F.concat(F.lit("_ "), F.get(right, F.lit(0)), F.lit(" "))
+    two = F.array(F.concat(F.array_join(F.slice(left, -2, 2), " "), F.lit(" _")), F.concat(F.lit("_ "), F.array_join(F.slice(right, 1, 2), " ")))
+    patterns = F.array_compact(F.concat(two, F.array(near_left, near_right)))
     sized = every.select("doc_id", "code", "at", "x.found", F.length("x.before").alias("gap"), F.length("x.found").alias("length"), F.filter(patterns, lambda p: F.length(p) > 2).alias("patterns"))
     up_to_here = Window.partitionBy("doc_id", "code").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     placed = sized.dropDuplicates(["doc_id", "code", "at"]).withColumn("end", F.sum(F.col("gap") + F.col("length")).over(up_to_here))
     return placed.select("doc_id", "code", F.lit(kind).alias("kind"), (F.col("end") - F.col("length")).alias("start"), "end", "found", "patterns")
 
 
+def trimmed(candidates: DataFrame) -> DataFrame:
+    """Candidates without the signs around them."""
+    begin = F.length(F.regexp_extract("found", _BEFORE, 0))
+    bare = candidates.withColumn("start", F.col("start") + begin).withColumn("found", F.regexp_replace(F.regexp_replace("found", _BEFORE, ""), _AFTER, ""))
+    return bare.withColumn("end", F.col("start") + F.length("found")).where("found <> ''")
+
+
 def learned_spans(base: DataFrame, candidates: DataFrame, rounds: int, trust: float, seeds: int) -> DataFrame:
     """Candidates that trusted patterns surround, with the kind that those patterns stand for."""
-    links = staged(base.select(F.explode("patterns").alias("pattern"), "found", "kind").unionByName(candidates.select(F.explode("patterns").alias("pattern"), "found", F.lit(None).cast("string").alias("kind"))).distinct(), "pattern-links")
-    known = links.where("kind IS NOT NULL").select("found", "kind").distinct().withColumn("score", F.lit(1.0))
-    open_links = links.where("kind IS NULL").select("pattern", "found")
-    accepted = None
+    guess = F.when(F.col("found").rlike(RANDOM), SECRET)
+    linked = base.select(F.explode("patterns").alias("pattern"), "found", "kind", F.lit(True).alias("sure")).unionByName(candidates.select(F.explode("patterns").alias("pattern"), "found", guess.alias("kind"), F.lit(False).alias("sure")))
+    links = staged(linked.distinct(), "pattern-links")
+    seed = links.where("kind IS NOT NULL").select("found", "kind").distinct().withColumn("score", F.lit(1.0))
+    pairs = links.select("pattern", "found").distinct()
+    sizes = staged(pairs.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= seeds), "pattern-sizes")
+    known, accepted = seed, None
     for _ in range(rounds):
-        sizes = links.select("pattern", "found").distinct().groupBy("pattern").agg(F.count("*").alias("n"))
-        votes = links.select("pattern", "found").distinct().join(known, "found").groupBy("pattern", "kind").agg(F.sum("score").alias("votes"))
+        votes = pairs.join(known, "found").groupBy("pattern", "kind").agg(F.sum("score").alias("votes"))
         trusted = votes.join(sizes, "pattern").withColumn("trust", F.col("votes") / (F.col("n") + 1)).where((F.col("trust") >= trust) & (F.col("votes") >= seeds))
-        best = open_links.join(trusted, "pattern").groupBy("found").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"), F.max("trust").alias("score"))
+        best = links.where("NOT sure").select("pattern", "found").join(staged(trusted, "trusted-patterns"), "pattern").groupBy("found").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"), F.max("trust").alias("score"))
         accepted = staged(best, "learned-identifiers")
-        known = links.where("kind IS NOT NULL").select("found", "kind").distinct().withColumn("score", F.lit(1.0)).unionByName(accepted)
+        known = seed.unionByName(accepted.join(seed, "found", "left_anti"))
     return candidates.drop("kind").join(accepted.select("found", "kind"), "found")
 
 
@@ -82,8 +101,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """One row per document: ``doc_id, spans``, each span a ``kind, start, end, learned``.
 
     Spans count characters from 0, the end exclusive, and are sorted by kind (email,
-    ip, card, phone) and place. Those of fixed patterns are always there; learned ones
-    never overlap them. A context is trusted once ``seeds`` different identifiers, and a
+    ip, card, phone, secret) and place. Those of fixed patterns are always there; learned ones
+    never overlap them, and only they can be secrets. A context is trusted once ``seeds`` different identifiers, and a
     share of ``trust`` of all that it surrounds, are known. Null and empty texts have no
     span. Repeated rows each get their row with the same spans.
     """
@@ -91,7 +110,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = [matches(texts, kind, BASE[kind], CUES[kind]).where(_holds(kind, F.col("found"))) for kind in KINDS]
     base = staged(reduce(DataFrame.unionByName, found), "personal-data")
 
-    loose = matches(texts, "", CANDIDATE, "").withColumn("base", F.lit(False))
+    loose = trimmed(matches(texts, "", CANDIDATE, "")).withColumn("base", F.lit(False))
     here = Window.partitionBy("doc_id", "code").orderBy("start", F.desc("base"))
     both = loose.unionByName(base.withColumn("base", F.lit(True)))
     before = F.max(F.when(F.col("base"), F.col("end"))).over(here.rowsBetween(Window.unboundedPreceding, 0))
@@ -100,7 +119,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     candidates = staged(apart.drop("base", "before", "after"), "identifier-candidates")
     learned = learned_spans(base, candidates, rounds, trust, seeds)
 
-    rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
+    rank = F.array_position(F.array(*map(F.lit, [*KINDS, SECRET])), F.col("kind"))
     spans = base.withColumn("learned", F.lit(False)).unionByName(learned.withColumn("learned", F.lit(True)))
     listed = spans.groupBy(F.col("doc_id").alias("id"), F.col("code").alias("text_code")).agg(F.sort_array(F.collect_set(F.struct(rank.alias("rank"), "start", "end", "kind", "learned"))).alias("spans"))
     joined = texts.select("doc_id", "code").join(listed, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("code") == F.col("text_code")), "left")

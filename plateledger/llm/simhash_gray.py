@@ -11,6 +11,7 @@ bits already differ too much are passed over with everything below them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -117,51 +118,60 @@ def linked_groups(codes: np.ndarray, routes: np.ndarray, max_distance: int) -> n
     return labels
 
 
+def finer_masks(mask: int, blocks: int) -> list[int]:
+    """The mask with one more block of bits each time, the bits outside it being cut into ``blocks`` blocks."""
+    free = [k for k in range(BITS) if not mask >> k & 1]
+    edges = [len(free) * k // blocks for k in range(blocks + 1)]
+    return [mask | sum(1 << k for k in free[a:b]) for a, b in zip(edges, edges[1:])]
+
+
+def _signed(mask: int) -> int:
+    return mask - (mask >> (BITS - 1) << BITS)
+
+
+def routes(distinct: DataFrame, max_distance: int, crowded: int) -> DataFrame:
+    """``bits, mask, value``: fingerprints within ``max_distance`` share a mask and the value of their bits under it.
+
+    Where over ``crowded`` fingerprints share both, they differ only in the bits outside the
+    mask. These are cut into blocks again, one of which two near fingerprints must share too.
+    """
+    done, waiting = [], distinct.select("bits", F.lit(0).cast("long").alias("mask"))
+    masks = [0]
+    while True:
+        finer = [(_signed(m), _signed(f)) for m in masks for f in finer_masks(m, max_distance + 1)]
+        children = F.create_map(*[F.lit(x) for m in masks for x in (_signed(m), [f for old, f in finer if old == _signed(m)])])
+        routed = waiting.select("bits", F.explode(F.element_at(children, F.col("mask")).cast("array<long>")).alias("mask"))
+        routed = routed.withColumn("value", F.col("bits").bitwiseAND(F.col("mask")))
+        # With so few bits left, all that share a value are near each other, and they are few.
+        splits = BITS - F.bit_count("mask") > max_distance
+        full = staged(routed.groupBy("mask", "value").agg(F.count("*").alias("n")).where((F.col("n") > crowded) & splits).select("mask", "value"), "crowded-fingerprints")
+        masks = [r["mask"] % (1 << BITS) for r in full.select("mask").distinct().collect()]
+        if not masks:
+            return reduce(DataFrame.unionByName, [*done, routed])
+        done.append(routed.join(full, ["mask", "value"], "left_anti"))
+        waiting = staged(routed.join(full, ["mask", "value"], "left_semi").select("bits", "mask"), "crowded-routes")
+
+
 def fingerprint_links(distinct: DataFrame, max_distance: int = 2, crowded: int = 20_000) -> DataFrame:
     """Links ``a, b`` between the distinct fingerprints in column ``bits``, enough to connect each group.
 
-    A block value that over ``crowded`` fingerprints share would be much work
-    for one task. Those fingerprints are linked through the codes that lie
-    halfway between two of them instead, which spreads over all tasks and finds
-    the same groups.
+    No task searches more than about ``crowded`` fingerprints that share a route.
     """
-    blocks = max_distance + 1
-    edges = [BITS * k // blocks for k in range(blocks + 1)]
-    route = F.explode(F.array(*[F.struct(F.lit(k).alias("block"), F.shiftrightunsigned(F.shiftleft("bits", BITS - hi), BITS - hi + lo).alias("value")) for k, (lo, hi) in enumerate(zip(edges, edges[1:]))]))
-    routed = distinct.select("bits", route.alias("route")).select("bits", "route.*")
-    sizes = routed.groupBy("block", "value").agg(F.count("*").alias("n"))
-    full = staged(sizes.where(F.col("n") > crowded).select("block", "value"), "crowded-fingerprints")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         got = [b for b in batches if b.num_rows]
         if not got:
             return
         table = pa.Table.from_batches(got)
-        codes = table["bits"].to_numpy().view(np.uint64)
-        block, value = table["block"].to_numpy().astype(np.uint64), table["value"].to_numpy().view(np.uint64)
-        routes = (block << np.uint64(56)) ^ value if max_distance else value
-        order = np.lexsort([gray_rank(codes), routes])
-        codes, routes = codes[order], routes[order]
-        labels = linked_groups(codes, routes, max_distance)
+        codes, mask, value = (table[c].to_numpy().view(np.uint64) for c in ("bits", "mask", "value"))
+        order = np.lexsort([gray_rank(codes), value, mask])
+        codes, mask, value = codes[order], mask[order], value[order]
+        route = np.cumsum(np.concatenate([[0], (mask[1:] != mask[:-1]) | (value[1:] != value[:-1])]))
+        labels = linked_groups(codes, route, max_distance)
         other = np.flatnonzero(labels != np.arange(len(labels)))
         yield pa.RecordBatch.from_arrays([pa.array(codes[other].view(np.int64)), pa.array(codes[labels[other]].view(np.int64))], ["a", "b"])
 
-    even = routed.join(full, ["block", "value"], "left_anti").repartition("block", "value").mapInArrow(search, "a long, b long")
-    if full.isEmpty():
-        return even
-    return even.unionByName(_links_by_halfway_codes(routed.join(full, ["block", "value"], "left_semi").select("bits").distinct(), max_distance))
-
-
-def _links_by_halfway_codes(distinct: DataFrame, max_distance: int) -> DataFrame:
-    """Links between codes that can both reach a third one by changing half of the allowed bits."""
-    if max_distance not in (1, 2):
-        raise ValueError("crowded fingerprints can be linked at a distance of 1 or 2 bits only")
-    flips = [0, *((1 << k) - (1 << BITS if k == BITS - 1 else 0) for k in range(BITS))]
-    halfway = distinct.select("bits", F.explode(F.transform(F.array(*map(F.lit, flips)), lambda x: F.col("bits").bitwiseXOR(x))).alias("code"))
-    # At most 65 codes lie within one bit of any code, so the groups are small.
-    near = halfway.groupBy("code").agg(F.sort_array(F.collect_list("bits")).alias("codes")).where(F.size("codes") > 1)
-    pairs = near.select(F.explode(F.slice("codes", 2, BITS + 1)).alias("a"), F.col("codes")[0].alias("b"))
-    return (pairs if max_distance == 2 else pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 1)).distinct()
+    return routes(distinct, max_distance, crowded).repartition("mask", "value").mapInArrow(search, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

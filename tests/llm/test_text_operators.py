@@ -12,6 +12,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 import corpus_pipeline
@@ -103,6 +104,23 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert got[51].spans == []
 
 
+def test_contexts_reveal_identifiers_of_any_form(spark):
+    """Gaps with spaces, written-out addresses and access keys, all made up; the same forms elsewhere stay."""
+    rng = random.Random(9)
+    key = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+    words = [f"{a}{b}" for a in ("ba", "co", "du", "fi", "ge") for b in ("lor", "mit", "nes", "par")]
+    texts = {i: f"{rng.choice(words)} please call me at +41911234{i:03d} after lunch" for i in range(12)}
+    texts |= {100 + i: f"{rng.choice(words)} write to mary{i}@mail.example today" for i in range(12)}
+    texts |= {200 + i: f'{rng.choice(words)} token = "{key()}" {rng.choice(words)}' for i in range(12)}
+    texts |= {300: "please call me at 091 123 45 67 after lunch", 301: "Do write to jane.doe(at)firm.example today", 302: "It cost 091 123 45 68 in all", 303: f"the digest {key()} of a file", 304: "see a/b(c)d.e now", 305: "7 " * 40_000, 306: "a-" * 40_000}
+    got = by_id(personal_data.find_personal_data(documents(spark, texts)))
+    spans = {i: [(s.kind, texts[i][s.start : s.end], s.learned) for s in got[i].spans] for i in texts}
+    assert spans[300] == [("phone", "091 123 45 67", True)]
+    assert spans[301] == [("email", "jane.doe(at)firm.example", True)]
+    assert all(spans[200 + i] == [("secret", re.search("[0-9a-f]{40}", texts[200 + i])[0], True)] for i in range(12))
+    assert all(spans[i] == [] for i in range(302, 307))
+
+
 def test_languages(spark):
     rng = random.Random(1)
     words = {"aa": "the and of with that".split(), "bb": "der und mit nicht auch".split(), "cc": "les des que pour avec".split()}
@@ -112,9 +130,12 @@ def test_languages(spark):
     got = by_id(language_codes.identify(df, model))
     assert all(got[i].lang_pred == lang and 0 <= got[i].score <= 1 for i, _, lang in rows)
     assert {got[i].lang_pred for i in (900, 901, 902)} == {"und"}
-    assert language_codes.keep_identified(df, model).count() == len(rows)
+    kept = {r.doc_id: r.lang for r in language_codes.keep_identified(df.withColumn("lang", F.expr("IF(doc_id % 3 = 0, lang, IF(doc_id % 3 = 1, 'zz', NULL))")), model).collect()}
+    assert kept == {i: lang for i, _, lang in rows}
+    assert {r.lang for r in language_codes.keep_identified(df, model, languages=["bb"]).collect()} == {"bb"}
     nothing = language_codes.learn(df.where("false"))
     assert {r.lang_pred for r in language_codes.identify(df, nothing).collect()} == {"und"}
+    assert {r.doc_id: r.lang for r in language_codes.keep_identified(df, nothing).collect()} == {i: lang for i, _, lang in rows}
 
 
 def test_rare_languages_are_learned_from_large_tables(spark):
@@ -194,6 +215,16 @@ def test_benchmark_questions_inside_sentences(spark):
     assert {i: r.item_ids for i, r in got.items()} == {1: [1], 2: [1], 3: [1], 5: [2]}
 
 
+def test_short_benchmark_items_leave_other_sentences_alone(spark):
+    items = {1: "Paris", 2: "Yes", 3: "What is 2+2?", 4: "Blue whale", 5: "If Tom has 12 apples and eats 25 of them each day, what will he do with all the others?"}
+    texts = {
+        1: "She lived in Paris for long. Yes, she did, and saw a blue whale there", 2: "The answer is long:\nParis\nnot Rome", 3: "Is it so? Yes. It is", 4: "So, what is 2+2?", 5: "Blue whale",
+        6: "If Tom has twelve apples and eats twenty-five of them each day, what will he do with all the others?", 7: "Paris is fine", 8: "It is in Paris",
+    }
+    got = by_id(benchmark_templates.contaminated(documents(spark, texts), spark.createDataFrame(list(items.items()), "item_id long, text string")))
+    assert {i: r.item_ids for i, r in got.items()} == {2: [1], 3: [2], 4: [3], 5: [4], 6: [5]}
+
+
 def plain_fingerprint(text):
     words = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
     if not words:
@@ -202,13 +233,13 @@ def plain_fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(x >> b & 1 for x in h) > len(h))
 
 
-@pytest.mark.parametrize("crowded", [20_000, 3])
-def test_links_between_fingerprints(spark, crowded):
+@pytest.mark.parametrize("distance, crowded", [(2, 20_000), (2, 40), (1, 40), (3, 40), (0, 1)])
+def test_links_between_fingerprints(spark, distance, crowded):
     rng = random.Random(5)
-    centres = [rng.getrandbits(64) for _ in range(12)]
-    codes = sorted({c ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 3))) for c in centres for _ in range(40)})
+    centres = [rng.getrandbits(64) for _ in range(4)]
+    codes = sorted({c ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 3))) for c in centres for _ in range(130)} | {4, 9, 12, 13, *range(64, 96)})
     signed = [c - (1 << 64) if c >> 63 else c for c in codes]
-    links = simhash_gray.fingerprint_links(spark.createDataFrame([(c,) for c in signed], "bits long"), 2, crowded)
+    links = simhash_gray.fingerprint_links(spark.createDataFrame([(c,) for c in signed], "bits long"), distance, crowded)
     root = {r.node: r.root for r in components.smallest_reachable(links).collect()}
     label = {c: c for c in signed}
 
@@ -219,7 +250,7 @@ def test_links_between_fingerprints(spark, crowded):
 
     for a, x in zip(codes, signed):
         for b, y in zip(codes, signed):
-            if (a ^ b).bit_count() <= 2 and top(x) != top(y):
+            if (a ^ b).bit_count() <= distance and top(x) != top(y):
                 label[max(top(x), top(y))] = min(top(x), top(y))
     assert {c: root.get(c, c) for c in signed} == {c: top(c) for c in signed}
 
