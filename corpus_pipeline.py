@@ -1,4 +1,9 @@
-"""From raw documents to tokens: five stages, each stored before the next one reads it."""
+"""From raw documents to tokens: five stages, each stored before the next one reads it.
+
+Every stage takes empty tables, repeated rows, and nulls in any column. All but the last
+return the columns that they were given. Rows whose ``doc_id`` is missing or repeated are told
+apart by their text; of rows that are alike in both, all go or one stays.
+"""
 
 from __future__ import annotations
 
@@ -25,28 +30,31 @@ def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in some language; those without a letter go."""
+    """Documents whose text is in some language, which ``lang`` then names; those without a letter go.
+
+    The labelled documents teach the classifier. Without any label all texts with a letter stay.
+    """
     model = language_codes.learn(docs.where(~queries.held_out()))
     return language_codes.keep_identified(docs, model)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each set of equal texts, the one with the smallest doc_id."""
+    """One document of each set of equal texts, the one with the smallest doc_id. Null texts equal empty ones."""
     return digest_index.drop_copies(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each component of near duplicates, the one with the smallest doc_id."""
+    """One document of each component of near duplicates, the one with the smallest doc_id; a missing one comes last."""
     return _without(docs, simhash_gray.near_duplicates(_keyed(docs)).where("doc_id <> component_id"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no text of the benchmark."""
+    """Documents that hold no text of the benchmark; null and empty texts hold none."""
     return _without(docs, benchmark_templates.contaminated(_keyed(docs), read_table(spark, sf_dir, "benchmark")))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text again."""
+    """Token ids of each document, and a digest of the text that they decode to; null texts count as empty."""
     encoded = queries.encoded_documents(docs)
     return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
