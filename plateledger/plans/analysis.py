@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from plateledger.operators import approx, estimate, plate_patterns, price_index, reports
 from plateledger.plans.cleaning import snapshots
 from plateledger.plans.store import register_views
+from plateledger.session import staged
 
 log = logging.getLogger(__name__)
 
@@ -68,10 +69,10 @@ def dashboard_panels(snapshot_rows: DataFrame) -> dict[str, DataFrame]:
 def dashboard_refresh(snapshot_rows: DataFrame) -> DataFrame:
     """All four panels as one long table: panel, position, label, value.
 
-    Their columns of the snapshot rows are checkpointed once, so the four panels read the
+    Their columns of the snapshot rows are stored once, so the four panels read the
     same materialised table instead of rebuilding it four times.
     """
-    rows = snapshot_rows.select("plate_number", "starting_price", "current_offer", "source_file", "scraped_at", "scraped_date").checkpoint(eager=True)
+    rows = staged(snapshot_rows.select("plate_number", "starting_price", "current_offer", "source_file", "scraped_at", "scraped_date"), "dashboard-rows")
     p = dashboard_panels(rows)
     h = p["headline"]
     def metric(position: int, label: str, value, text):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plateledger.operators import clean, extract, page_drift
 from plateledger.schema import RAW_CELLS
-from plateledger.session import new_work_folder
+from plateledger.session import new_work_folder, staged
 from plateledger.sinks.capture_csv import write_capture_csv
 from plateledger.sources.tables import listing_pages
 
@@ -74,18 +74,18 @@ def run_pages_to_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def capture_pages_to_csv(pages: DataFrame, folder: str) -> DataFrame:
     """The capture job over saved pages.
 
-    Parses each page once (the parsed table is checkpointed, so the page
+    Parses each page once (the parsed table is stored, so the page
     checks, the CSV write and the returned lines reuse it), writes page
     health and per-page counts as tables, and writes one CSV per capture
     named with the page's stamp, with the layout's header. Returns the
     extracted lines, read back from the stored line table.
     """
-    parsed = extract.parse_pages(pages).checkpoint(eager=True)
+    parsed = staged(extract.parse_pages(pages), "parsed-pages")
     extract.page_health(parsed).write.mode("overwrite").parquet(f"{folder}/page_health")
     extract.extraction_counts(parsed).write.mode("overwrite").parquet(f"{folder}/extraction_counts")
     lines = extract.capture_lines_from_pages(pages, parsed)
     lines.write.mode("overwrite").parquet(f"{folder}/lines")
-    stored = pages.sparkSession.read.parquet(f"{folder}/lines")
+    stored = pages.sparkSession.read.schema(lines.schema).parquet(f"{folder}/lines")
     named = stored.withColumn("_capture", F.regexp_extract(extract.page_capture_path("page_path"), r"([^/\\]*)$", 1))
     write_capture_csv(named, f"{folder}/csv", capture_col="_capture", layout_col="layout")
     return stored

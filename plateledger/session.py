@@ -63,15 +63,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(target)
 
 
-def staged(df: DataFrame, purpose: str) -> DataFrame:
+def staged(df: DataFrame, purpose: str, within: str | None = None) -> DataFrame:
     """Computes the rows once, writes them under the shared folder and reads them back.
 
     This cuts the lineage: a lost executor costs a reread, not a recomputation.
-    The files go when the Spark application ends.
+    The files go when the Spark application ends, or with the :func:`passing_folder`
+    that ``within`` names.
     """
     spark = df.sparkSession
-    folder = new_work_folder(spark, purpose)
+    folder = f"{within}/{purpose}" if within else new_work_folder(spark, purpose)
     df.write.parquet(folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).deleteOnExit(path)
+    if not within:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(folder)

@@ -36,7 +36,7 @@ from plateledger import functions as PF
 from plateledger.functions.paths import path_of_uri
 from plateledger.operators import clean
 from plateledger.schema import AUCTION, FIXED_PRICE, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
-from plateledger.session import path_exists, staged
+from plateledger.session import passing_folder, path_exists, staged
 from plateledger.sources.capture_csv import parse_capture_text
 
 DAY = "scraped_date"
@@ -133,18 +133,23 @@ class SnapshotRefresh:
         self.layout = layout
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        """Stores what a batch brings; copies that are needed only meanwhile go with the batch."""
+        with passing_folder(batch.sparkSession, "stream-batch") as meanwhile:
+            self._store(batch, batch_id, meanwhile)
+
+    def _store(self, batch: DataFrame, batch_id: int, meanwhile: str) -> None:
         spark, layout = batch.sparkSession, self.layout
         this_batch = F.lit(batch_id).cast("long").alias("batch")
         name = PF.base_name("source_path")
         bucket = F.pmod(F.xxhash64(name), F.lit(FILE_BUCKETS)).cast("int")
-        arrived = staged(batch.select("source_path", "content", name.alias("source_file"), bucket.alias("bucket")), "stream-files")
+        arrived = staged(batch.select("source_path", "content", name.alias("source_file"), bucket.alias("bucket")), "files", meanwhile)
         buckets = [r.bucket for r in arrived.select("bucket").distinct().collect()]
         stored = earlier_batches(spark, layout.files, FILES, batch_id).where(F.col("bucket").isin(buckets))
         files = arrived.join(stored.select("source_path"), "source_path", "left_anti")
-        built = staged(clean.build_snapshots(parse_capture_text(files), keep=LINE), "stream-batch")
+        built = staged(clean.build_snapshots(parse_capture_text(files), keep=LINE), "rows", meanwhile)
 
         names = files.join(stored.select("source_file"), "source_file", "left_semi").select("source_file").distinct()
-        rows, anew = self._merged(spark, built, staged(names, "shared-names"), batch_id)
+        rows, anew = self._merged(spark, built, staged(names, "shared-names", meanwhile), batch_id, meanwhile)
         write_batch(files.select("source_path", "source_file", "bucket", this_batch).distinct(), layout.files, ["bucket", "batch"])
         if rows.isEmpty():
             return
@@ -174,7 +179,7 @@ class SnapshotRefresh:
         if anew:
             write_batch(spark.createDataFrame([(d, batch_id) for d in anew], f"{DAY} date, batch long"), layout.days_anew, ["batch"])
 
-    def _merged(self, spark: SparkSession, built: DataFrame, names: DataFrame, batch_id: int) -> tuple[DataFrame, list]:
+    def _merged(self, spark: SparkSession, built: DataFrame, names: DataFrame, batch_id: int, meanwhile: str) -> tuple[DataFrame, list]:
         """The rows to store, and the days for which they replace all that is stored.
 
         ``names`` are the file names that the batch shares with stored files.
@@ -186,7 +191,7 @@ class SnapshotRefresh:
         anew = [r[DAY] for r in both.join(names, "source_file", "left_semi").select(DAY).distinct().collect()]
         together = kept.where(F.col(DAY).isin(anew)).unionByName(built)
         first = clean.dedupe_per_capture(together, keys=("source_file", "plate_number"))
-        return staged(first, "stream-days-anew"), anew
+        return staged(first, "days-anew", meanwhile), anew
 
 
 def _latest_before(spark: SparkSession, layout: RefreshLayout, batch_id: int) -> DataFrame:
@@ -224,7 +229,7 @@ def read_daily_summary(spark: SparkSession, layout: RefreshLayout) -> DataFrame:
 
 def read_latest_snapshot(spark: SparkSession, layout: RefreshLayout) -> DataFrame:
     """The maintained rows of the newest capture time."""
-    stored = spark.read.parquet(layout.latest)
+    stored = earlier_batches(spark, layout.latest, f"{COLUMNS}, batch long")
     last = stored.agg(F.max("batch").alias("batch"))
     return stored.join(F.broadcast(last), "batch", "left_semi").select(*SNAPSHOT_COLUMNS)
 

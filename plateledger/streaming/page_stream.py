@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from plateledger.operators import extract
 from plateledger.schema import RAW_CELLS
+from plateledger.session import passing_folder, path_exists, staged
 from plateledger.sinks.capture_csv import write_capture_csv
 
+LINES = ", ".join(["page_path string", "layout string", "row_pos int", *(f"{c} string" for c in RAW_CELLS), "batch int"])
+
 
 class PageExtraction:
     """The foreachBatch body of the page stream."""
@@ -25,15 +28,16 @@ class PageExtraction:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         pages = batch.select("page_id", "path", "html")
-        parsed = extract.parse_pages(pages).checkpoint(eager=True)
-        lines = extract.capture_lines_from_pages(pages, parsed).withColumn("batch", F.lit(batch_id))
-        (
-            lines.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(f"{self.root}/lines")
-        )
-        stored = batch.sparkSession.read.schema(lines.schema).parquet(f"{self.root}/lines").where(F.col("batch") == batch_id)
+        with passing_folder(batch.sparkSession, "page-batch") as meanwhile:
+            parsed = staged(extract.parse_pages(pages), "parsed", meanwhile)
+            lines = extract.capture_lines_from_pages(pages, parsed).withColumn("batch", F.lit(batch_id))
+            (
+                lines.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch")
+                .parquet(f"{self.root}/lines")
+            )
+        stored = batch.sparkSession.read.schema(LINES).parquet(f"{self.root}/lines").where(F.col("batch") == batch_id)
         if stored.isEmpty():
             return
         named = stored.withColumn(
@@ -54,5 +58,6 @@ def run_page_extraction(pages: DataFrame, root: str) -> None:
 
 
 def read_extracted_lines(spark: SparkSession, root: str) -> DataFrame:
-    """All capture lines extracted so far, keyed by page path and row_pos."""
-    return spark.read.parquet(f"{root}/lines").select("page_path", "layout", "row_pos", *RAW_CELLS)
+    """All capture lines extracted so far, keyed by page path and row_pos; none before the first page with listings."""
+    stored = spark.read.schema(LINES).parquet(f"{root}/lines") if path_exists(spark, f"{root}/lines") else spark.createDataFrame([], LINES)
+    return stored.select("page_path", "layout", "row_pos", *RAW_CELLS)

@@ -11,6 +11,7 @@ import pytest
 
 from plateledger.schema import RAW_CELLS
 from plateledger.sinks.capture_csv import capture_of_path, write_capture_csv
+from plateledger.sources import capture_csv
 from plateledger.sources.capture_csv import EmptyCaptureFolder, file_inventory, parse_capture_text, scan_snapshot_csv
 
 FILES = {
@@ -108,3 +109,9 @@ def test_inventory_matches_python_on_delivered_files(spark, medium_tables):
         assert g.data_lines == sum(1 for row in rows if row)
         first_break = body.find("\n")
         assert g.crlf == (first_break > 0 and body[first_break - 1] == "\r")
+
+
+def test_only_line_feeds_end_a_line():
+    """A carriage return alone stays in its cell, quoted or not, whatever else the line holds."""
+    assert capture_csv.records("a,b\r\nA\rB,1\n\"x\ry\r\nz\",2\r\n") == [["a", "b"], ["A\rB", "1"], ["x\ry\r\nz", "2"]]
+    assert capture_csv.records('a\r\r\n"b\r\n') == [["a\r"], ['"b']]
