@@ -10,6 +10,8 @@ each task before it.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -197,26 +199,27 @@ def newest_captures(lines: DataFrame, sites: DataFrame | None = None) -> DataFra
     these files hold no valid line, more of them are taken until a row is as new as the
     oldest file that was taken.
     """
-    paths = lines.select("source_path").distinct().select("source_path", PF.base_name("source_path").alias("source_file"), PF.capture_time("source_path").alias("at"))
-    paths = with_site(paths, sites) if sites is not None else paths.withColumn("site_code", F.lit(None).cast("string"))
-    # Stored first: Spark would move the filter below the distinct and parse the path of every line.
-    paths = staged(paths, "capture-paths").where("at IS NOT NULL")
+
+    def sited(rows: DataFrame) -> DataFrame:
+        return with_site(rows, sites) if sites is not None else rows.withColumn("site_code", F.lit(None).cast("string"))
+
+    paths = capture_time(file_lineage(lines.select("source_path").distinct())).withColumnRenamed("scraped_at", "at")
     # A row's time may be that of any path with its file's name.
-    files = paths.groupBy("site_code", "source_file").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.collect_set("source_path").alias("paths"))
+    files = paths.groupBy("source_file").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.collect_set(F.when(F.col("at").isNotNull(), F.col("source_path"))).alias("paths"))
+    files = staged(sited(files.where(F.col("first").isNotNull())), "capture-files")
     newest = Window.partitionBy("site_code").orderBy(F.desc("first"), "source_file")
     taken = 1
     while True:
-        since = files.select("site_code", "first", F.row_number().over(newest).alias("n")).where(F.col("n") <= taken)
-        since = since.groupBy(F.col("site_code").alias("site")).agg(F.min("first").alias("since"), F.max("n").alias("n"))
-        chosen = files.join(since, F.col("site_code").eqNullSafe(F.col("site")) & (F.col("last") >= F.col("since"))).select("site", "since", "n", F.explode("paths").alias("source_path"))
-        few = chosen.limit(PATHS_IN_FILTER + 1).collect()
-        small = len(few) <= PATHS_IN_FILTER
-        held = lines.where(F.col("source_path").isin([r.source_path for r in few])) if small else lines.join(chosen, "source_path", "left_semi")
+        ranked = files.select("site_code", "first", F.row_number().over(newest).alias("n")).where(F.col("n") <= taken)
+        # One row per site, and there are few sites.
+        since = ranked.groupBy("site_code").agg(F.min("first").alias("first"), F.max("n").alias("n")).collect()
+        recent = reduce(or_, (F.col("site_code").eqNullSafe(F.lit(r.site_code)) & (F.col("last") >= F.lit(r["first"]).cast("timestamp_ntz")) for r in since), F.lit(False))
+        chosen = files.where(recent).select(F.explode("paths").alias("source_path"))
+        few = [r.source_path for r in chosen.limit(PATHS_IN_FILTER + 1).collect()]
+        held = lines.where(F.col("source_path").isin(few)) if len(few) <= PATHS_IN_FILTER else lines.join(chosen, "source_path", "left_semi")
         rows = staged(build_snapshots(held), "newest-captures")
-        sited = with_site(rows, sites) if sites is not None else rows.withColumn("site_code", F.lit(None).cast("string"))
-        reached = {r.site_code: r.at for r in sited.groupBy("site_code").agg(F.max("scraped_at").alias("at")).collect()}
-        wanted = {r.site: r for r in (few if small else since.collect())}
-        if all(r.n < taken or (site in reached and reached[site] >= r.since) for site, r in wanted.items()):
+        reached = {r.site_code: r.at for r in sited(rows).groupBy("site_code").agg(F.max("scraped_at").alias("at")).collect()}
+        if all(r.n < taken or (r.site_code in reached and reached[r.site_code] >= r["first"]) for r in since):
             return rows
         taken *= 8
 
