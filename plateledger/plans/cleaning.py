@@ -68,6 +68,12 @@ def run_classify_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.select("source_path", "row_pos", PF.classify_listing("current_offer").alias("listing_type"))
 
 
+def run_quoted_price_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price each capture line quotes, as its site wrote it: the current offer, else the starting price."""
+    lines = clean.sentinels_to_null(capture_lines(spark, tables_dir), ["current_offer", "starting_price"])
+    return clean.first_nonempty_text(lines, ["current_offer", "starting_price"], "price_text").select("source_path", "row_pos", "price_text")
+
+
 def run_dedupe_per_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The surviving line of each (capture file, plate key)."""
     keyed = clean.keyed_lines(capture_lines(spark, tables_dir)).where(F.col("plate_key").isNotNull())

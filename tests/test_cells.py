@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from plateledger import functions as PF
 from plateledger.operators import clean
+from plateledger.plans import cleaning
+from plateledger.schema import LINE_SCHEMA
 
 
 def one_column(spark, values, expr):
@@ -107,6 +109,14 @@ def test_first_nonempty_text(spark):
     assert got == ["7", "", "9"]
 
 
+def test_quoted_price_is_the_first_cell_with_a_price(spark, tmp_path):
+    offers = [("10", " 1'200 "), ("10", "N/A"), (" CHF 5", None), ("10", ""), ("na", "-"), ("N/A", " ")]
+    rows = [("/c/a.csv", i, "7", start, None, offer, None, None) for i, (start, offer) in enumerate(offers)]
+    spark.createDataFrame(rows, LINE_SCHEMA).write.parquet(str(tmp_path / "capture_rows.parquet"))
+    got = cleaning.run_quoted_price_text(spark, str(tmp_path)).orderBy("row_pos").collect()
+    assert [r.price_text for r in got] == ["1'200", "10", "CHF 5", "10", "-", None]
+
+
 def test_singular_day_and_strict_build(spark):
     import pytest
 
