@@ -10,6 +10,7 @@ import tempfile
 import pytest
 
 from plateledger.schema import RAW_CELLS
+from plateledger.session import small_file_tasks
 from plateledger.sinks.capture_csv import capture_of_path, write_capture_csv
 from plateledger.sources import capture_csv
 from plateledger.sources.capture_csv import EmptyCaptureFolder, file_inventory, parse_capture_text, scan_snapshot_csv
@@ -115,3 +116,33 @@ def test_only_line_feeds_end_a_line():
     """A carriage return alone stays in its cell, quoted or not, whatever else the line holds."""
     assert capture_csv.records("a,b\r\nA\rB,1\n\"x\ry\r\nz\",2\r\n") == [["a", "b"], ["A\rB", "1"], ["x\ry\r\nz", "2"]]
     assert capture_csv.records('a\r\r\n"b\r\n') == [["a\r"], ['"b']]
+
+
+def test_a_capture_is_one_file_alone(spark):
+    """Names keep odd characters, and no side file is written per capture."""
+    names = ["a%2F b:c=d_20260105_080000.csv", "site_b_20260105_090000.csv"]
+    lines = spark.createDataFrame([(n, i, str(i), "1", None, "2", "3", "4") for n in names for i in (2, 1)],
+                                  "source_file string, row_pos int, plate_number string, starting_price string,"
+                                  " min_increment string, current_offer string, time_to_go string, offers_number string")
+    folder = tempfile.mkdtemp(prefix="written-") + "/out"
+    write_capture_csv(lines, folder)
+    held = [files for at, _, files in os.walk(folder) if "capture=" in os.path.basename(at)]
+    assert [len(files) for files in held] == [1, 1]
+    back = scan_snapshot_csv(spark, folder).select(capture_of_path("source_path"), "row_pos", "plate_number")
+    assert sorted(map(tuple, back.collect())) == [(n, i, str(i)) for n in names for i in (1, 2)]
+    write_capture_csv(lines.where("source_file LIKE 'site%'"), folder)
+    assert scan_snapshot_csv(spark, folder).count() == 2
+
+
+def test_many_small_files_share_few_tasks(spark):
+    folder, most = tempfile.mkdtemp(prefix="captures-"), small_file_tasks(spark)
+    for i in range(most + 5):
+        with open(f"{folder}/{i}.csv", "w", encoding="utf-8") as out:
+            out.write("plate_number\n7\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+        read = capture_csv.read_capture_texts(spark, folder)
+        assert read.rdd.getNumPartitions() <= most and read.count() == most + 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
