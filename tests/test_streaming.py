@@ -66,3 +66,16 @@ def test_files_of_one_name_in_several_batches_equal_the_batch_build(spark):
     assert bag(capture_stream.read_daily_summary(spark, layout).collect()) == bag(reports.daily_summary(batch).collect())
     latest = reports.latest_snapshot(batch).drop("position")
     assert bag(capture_stream.read_latest_snapshot(spark, layout).collect()) == bag(latest.collect())
+
+
+def test_each_capture_of_a_page_stream_is_one_file_alone(spark):
+    from plateledger.schema import PAGE_SCHEMA
+    from plateledger.streaming.page_stream import read_extracted_lines, run_page_extraction
+    from tests.test_pages import pages_df
+
+    landing, root = new_work_folder(spark, "pages"), new_work_folder(spark, "page-stream")
+    pages_df(spark).select(*PAGE_SCHEMA.fieldNames()).write.parquet(landing)
+    run_page_extraction(spark.readStream.schema(PAGE_SCHEMA).parquet(landing), root)
+    held = [files for at, _, files in os.walk(root.replace("file:", "") + "/csv") if "capture=" in os.path.basename(at)]
+    assert [len(files) for files in held] == [1, 1, 1]
+    assert read_extracted_lines(spark, root).count() == 14
