@@ -157,3 +157,16 @@ def test_capture_job_writes_one_csv_per_capture(spark):
     assert written["capture=s_b_20260106_080000.csv"][1] == "TI 100,N/A,SFr. 0'000, 20.01.2026,0"
     counts = {r.page_id: (r.auction_rows, r.total_rows) for r in spark.read.parquet(f"{folder}/extraction_counts").collect()}
     assert counts[4] == (0, 0)
+
+
+def test_few_pages_are_held_at_once():
+    """However many pages a batch brings, rows leave after a few of them."""
+    import pyarrow as pa
+
+    from plateledger.operators.page_parse import PAGES_AT_ONCE, extract_batches
+
+    n = 2 * PAGES_AT_ONCE + 1
+    page = {"path": "/p/s_20260105_080000.html", "html": page_b(B_AUCTIONS, B_FIXED), "url": "u", "html_chars": 1, "has_marker": False}
+    out = list(extract_batches(iter([pa.RecordBatch.from_pylist([page | {"page_id": i} for i in range(n)])])))
+    assert [len(set(b.column("page_id").to_pylist())) for b in out] == [PAGES_AT_ONCE, PAGES_AT_ONCE, 1]
+    assert sum(b.num_rows for b in out) == n * 8
