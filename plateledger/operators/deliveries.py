@@ -31,9 +31,15 @@ def duplicate_delivery_report(files: DataFrame, lines: DataFrame) -> DataFrame:
         .where(F.col("deliveries") >= 2)
         .select(F.lit("files").alias("origin"), "path", "deliveries", "identical")
     )
-    cells = F.sha2(F.to_json(F.struct(*[F.col(c) for c in RAW_CELLS])), 256)
-    pairs = lines.groupBy("source_path", "row_pos").agg(
-        F.count(F.lit(1)).alias("_copies"), F.count_distinct(cells).alias("_variants")
+    # Nearly every line is a group of its own, so grouping before the shuffle would only fill memory:
+    # a capture's lines are brought together first, in a set number of parts, since parts of the usual
+    # size in bytes would hold too many of these well compressed rows. Two 64-bit hashes stand for the cells.
+    cells = F.to_json(F.struct(*[F.col(c) for c in RAW_CELLS]))
+    hashed = lines.select("source_path", "row_pos", F.xxhash64(cells).alias("_h"), F.xxhash64(F.lit(1), cells).alias("_k"))
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = hashed.repartition(parts, "source_path").groupBy("source_path", "row_pos").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.when((F.min("_h") == F.max("_h")) & (F.min("_k") == F.max("_k")), 1).otherwise(2).alias("_variants"),
     )
     from_rows = (
         pairs.groupBy("source_path")

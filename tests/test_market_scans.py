@@ -216,3 +216,17 @@ def test_overdue_sites(spark, arrivals):
     want = [(site, START + a * HOUR, START + (a + 36) * HOUR) for site in ("a", "b", "ab") for a, b in zip(hours[site], [*hours[site][1:], 260.5]) if b - a > 36]
     assert sorted(map(tuple, overdue_alerts.read_overdue_alerts(spark, root).collect())) == sorted(want)
     assert overdue_alerts.read_overdue_alerts(spark, f"{root}/none").count() == 0
+
+
+def test_copied_lines_are_grouped_in_many_small_parts(spark):
+    """Copies that differ in which cell is missing disagree; no task groups lines before they are dealt out."""
+    from plateledger.operators.deliveries import duplicate_delivery_report
+
+    cells = "plate_number string, starting_price string, min_increment string, current_offer string, time_to_go string, offers_number string"
+    same, moved = ("1", "2", None, "3", None, None), ("1", None, "2", "3", None, None)
+    lines = spark.createDataFrame([("a", 1, *same), ("a", 1, *same), ("b", 1, *same), ("b", 1, *moved), ("c", 1, *same)], f"source_path string, row_pos int, {cells}")
+    files = spark.createDataFrame([], "file_id long, path string, content string")
+    report = duplicate_delivery_report(files, lines)
+    assert sorted(map(tuple, report.collect())) == [("rows", "a", 2, True), ("rows", "b", 2, False)]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [source_path" in plan
