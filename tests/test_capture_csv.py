@@ -146,3 +146,16 @@ def test_many_small_files_share_few_tasks(spark):
         assert read.rdd.getNumPartitions() <= most and read.count() == most + 5
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_tasks_list_the_captures_themselves(spark):
+    """The driver holds no list of the files; folders at any depth are read, and hidden names passed over as by Spark."""
+    folder = tempfile.mkdtemp(prefix="captures-")
+    for name in ("a.csv", "x/y/z/b.csv", "_k=1/c d%20é.csv", ".hidden.csv", "_temporary/e.csv", "x/f.txt"):
+        os.makedirs(os.path.dirname(f"{folder}/{name}"), exist_ok=True)
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as out:
+            out.write(f"plate_number\n{name}\n")
+    read = capture_csv.read_capture_texts(spark, folder)
+    assert read.inputFiles() == []
+    want = [f"{folder}/{name}" for name in ("_k=1/c d%20é.csv", "a.csv", "x/y/z/b.csv")]
+    assert sorted(map(tuple, read.collect())) == [(path, f"plate_number\n{path.removeprefix(folder + '/')}\n") for path in want]
