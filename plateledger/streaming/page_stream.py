@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plateledger.operators import extract
 from plateledger.schema import RAW_CELLS
-from plateledger.session import passing_folder, path_exists, staged
+from plateledger.session import passing_folder, path_exists, small_file_tasks, staged
 from plateledger.sinks.capture_csv import write_capture_csv
 
 LINES = ", ".join(["page_path string", "layout string", "row_pos int", *(f"{c} string" for c in RAW_CELLS), "batch int"])
@@ -27,7 +27,8 @@ class PageExtraction:
         self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        pages = batch.select("page_id", "path", "html")
+        # Parsing costs far more than moving a page, and arrivals may lie in very few files.
+        pages = batch.select("page_id", "path", "html").repartition(small_file_tasks(batch.sparkSession))
         with passing_folder(batch.sparkSession, "page-batch") as meanwhile:
             parsed = staged(extract.parse_pages(pages), "parsed", meanwhile)
             lines = extract.capture_lines_from_pages(pages, parsed).withColumn("batch", F.lit(batch_id))

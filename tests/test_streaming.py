@@ -9,9 +9,9 @@ import os
 import time
 
 from plateledger.operators import clean, reports
-from plateledger.session import new_work_folder
+from plateledger.session import new_work_folder, small_file_tasks
 from plateledger.sources.capture_csv import parse_capture_text, read_capture_texts
-from plateledger.streaming import capture_stream
+from plateledger.streaming import capture_stream, page_stream
 from tests.helpers import bag
 
 HEADER = "plate_number,starting_price,min_increment,current_offer,time_to_go,offers_number\n"
@@ -79,3 +79,12 @@ def test_each_capture_of_a_page_stream_is_one_file_alone(spark):
     held = [files for at, _, files in os.walk(root.replace("file:", "") + "/csv") if "capture=" in os.path.basename(at)]
     assert [len(files) for files in held] == [1, 1, 1]
     assert read_extracted_lines(spark, root).count() == 14
+
+
+def test_pages_that_arrive_in_one_file_are_parsed_by_all_cores(spark, monkeypatch):
+    parts, parse = [], page_stream.extract.parse_pages
+    monkeypatch.setattr(page_stream.extract, "parse_pages", lambda pages: parts.append(pages.rdd.getNumPartitions()) or parse(pages))
+    # The pages are made up for the test.
+    pages = spark.range(0, 20, 1, 1).selectExpr("id AS page_id", "concat('/p/s_a_20260105_0800', 10 + id, '.html') AS path", "'<p>out</p>' AS html")
+    page_stream.PageExtraction(new_work_folder(spark, "one-file"))(pages, 0)
+    assert parts == [small_file_tasks(spark)]
