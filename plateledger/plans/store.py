@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from plateledger import functions as PF
 from plateledger.operators import clean, reports
 from plateledger.plans.cleaning import snapshots
-from plateledger.session import new_work_folder
+from plateledger.session import new_work_folder, passing_folder, staged
 from plateledger.sinks.snapshot_store import (
     PARTITION,
     export_merged_csv,
@@ -152,15 +152,16 @@ def upsert_by_capture(spark: SparkSession, table_dir: str, files: DataFrame) ->
     """
     named = files.withColumn("source_file", PF.base_name("path"))
     last = latest_deliveries(named, key="source_file")
-    replaced = last.select("source_file").distinct()
-    new_rows = clean.build_snapshots(
-        parse_capture_text(last.select(F.col("path").alias("source_path"), "content"))
-    )
-    stored = read_snapshot_table(spark, table_dir)
-    hit = stored.join(replaced, "source_file", "left_semi")
-    dates = hit.select(PARTITION).union(new_rows.select(PARTITION)).distinct()
-    kept = stored.join(dates, PARTITION, "left_semi").join(replaced, "source_file", "left_anti")
-    replace_partitions(spark, table_dir, kept.unionByName(new_rows), dates)
+    lines = parse_capture_text(last.select(F.col("path").alias("source_path"), "content"))
+    # The merge reads each of these several times.
+    with passing_folder(spark, "merge") as meanwhile:
+        replaced = staged(last.select("source_file"), "replaced-files", meanwhile)
+        new_rows = staged(clean.build_snapshots(lines), "new-rows", meanwhile)
+        stored = read_snapshot_table(spark, table_dir)
+        hit = stored.join(replaced, "source_file", "left_semi")
+        dates = staged(hit.select(PARTITION).union(new_rows.select(PARTITION)).distinct(), "dates", meanwhile)
+        kept = stored.join(dates, PARTITION, "left_semi").join(replaced, "source_file", "left_anti")
+        replace_partitions(spark, table_dir, kept.unionByName(new_rows), dates)
 
 
 def backfill_late_files(spark: SparkSession, table_dir: str, files: DataFrame, cutoff) -> None:

@@ -117,3 +117,21 @@ def test_backfill_equals_batch_build(spark, medium_tables):
     store.backfill_late_files(spark, table, files, dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=cutoff))
     want = clean.build_snapshots(store.lines_from_files(files))
     assert bag(read_snapshot_table(spark, table).collect()) == bag(want.collect())
+
+
+def test_merge_reads_each_delivered_text_once(spark):
+    table = new_work_folder(spark, "t")
+    materialize_snapshots(clean.build_snapshots(lines(spark, [("/c/a_20240101_080000.csv", 1, "1", "5", None, "N/A", "N/A", "N/A")])), table)
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(path):
+        reads.add(1)
+        return "plate_number,starting_price,current_offer,time_to_go,offers_number\n7,9,N/A,N/A,N/A\n"
+
+    delivered = spark.range(1, 4).selectExpr(
+        "id AS file_id", "concat('/c/a_2024010', id, '_080000.csv') AS path", "timestamp '2024-01-05' AS modified_at"
+    )
+    store.upsert_by_capture(spark, table, delivered.withColumn("content", text("path")))
+    assert reads.value == 3
+    assert [r.plate_number for r in read_snapshot_table(spark, table).collect()] == ["7"] * 3
