@@ -159,3 +159,15 @@ def test_tasks_list_the_captures_themselves(spark):
     assert read.inputFiles() == []
     want = [f"{folder}/{name}" for name in ("_k=1/c d%20é.csv", "a.csv", "x/y/z/b.csv")]
     assert sorted(map(tuple, read.collect())) == [(path, f"plate_number\n{path.removeprefix(folder + '/')}\n") for path in want]
+
+
+def test_looking_for_a_first_capture_runs_no_job(spark):
+    folder = tempfile.mkdtemp(prefix="captures-")
+    with open(f"{folder}/a.csv", "w", encoding="utf-8") as out:
+        out.write("plate_number\n7\n")
+    spark.sparkContext.setJobGroup("first-capture", "")
+    try:
+        capture_csv.read_capture_texts(spark, folder)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("first-capture")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
