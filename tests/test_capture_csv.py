@@ -9,6 +9,7 @@ import tempfile
 
 import pytest
 
+from plateledger.plans.captures import write_snapshot_csv
 from plateledger.schema import RAW_CELLS
 from plateledger.session import small_file_tasks
 from plateledger.sinks.capture_csv import capture_of_path, write_capture_csv
@@ -171,3 +172,12 @@ def test_looking_for_a_first_capture_runs_no_job(spark):
         assert not spark.sparkContext.statusTracker().getJobIdsForGroup("first-capture")
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_written_captures_are_read_back_without_a_list_of_them(spark):
+    lines = spark.createDataFrame([(f"/d/site_a_20260105_08000{i}.csv", 1, str(i), "1", "2", "3", "4", "5") for i in range(3)],
+                                  "source_path string, row_pos int, plate_number string, starting_price string,"
+                                  " min_increment string, current_offer string, time_to_go string, offers_number string")
+    back = write_snapshot_csv(spark, lines, tempfile.mkdtemp(prefix="written-") + "/out")
+    assert back.inputFiles() == []
+    assert sorted(r.source_file for r in back.collect()) == [f"site_a_20260105_08000{i}.csv" for i in range(3)]
