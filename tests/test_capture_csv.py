@@ -181,3 +181,22 @@ def test_written_captures_are_read_back_without_a_list_of_them(spark):
     back = write_snapshot_csv(spark, lines, tempfile.mkdtemp(prefix="written-") + "/out")
     assert back.inputFiles() == []
     assert sorted(r.source_file for r in back.collect()) == [f"site_a_20260105_08000{i}.csv" for i in range(3)]
+
+
+def test_lines_of_many_small_files_leave_together():
+    """A batch for each file would cost more than parsing the file."""
+    import pyarrow as pa
+
+    class Files:
+        schema = {"tag": type("Field", (), {"dataType": type("Kind", (), {"simpleString": lambda self: "int"})()})}
+        select = lambda self, *_: self
+        mapInArrow = lambda self, parse, _: parse
+
+    n = capture_csv.LINES_AT_ONCE
+    parse = parse_capture_text(Files(), carry=["tag"])
+    files = pa.RecordBatch.from_pylist([{"p": str(i), "t": "plate_number\n7\n\n8\n", "tag": i} for i in range(n)])
+    out = [batch.to_pylist() for batch in parse(iter([files]))]
+    assert [len(batch) for batch in out] == [n, n]
+    assert [(r["source_path"], r["row_pos"], r["plate_number"], r["tag"]) for batch in out for r in batch] == [
+        (str(i), pos, plate, i) for i in range(n) for pos, plate in ((1, "7"), (3, "8"))
+    ]
