@@ -11,7 +11,9 @@ plate is ever sorted whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from plateledger import functions as PF
@@ -69,29 +71,56 @@ def listing_episodes(snapshots_with_site: DataFrame) -> DataFrame:
     return episodes(snapshots_with_site).drop("next_capture")
 
 
-def episodes(snapshots_with_site: DataFrame) -> DataFrame:
-    """Listing episodes, each with the site's capture after its last one, null where there is none.
+def _runs(rows: DataFrame, first: Sequence[str], last: Sequence[str], most: Sequence[str] = ()) -> DataFrame:
+    """One row per unbroken run of captures: its times, its captures, and the named values.
 
-    Within a run, capture index minus position in the listing is constant,
-    so that difference names the episode and a grouped aggregation (which
-    combines map-side) summarises it.
+    ``first`` and ``last`` name columns taken from the run's first and last sighting,
+    ``most`` those whose largest value counts. The sightings are shuffled once and summed
+    up per chunk of captures, where capture index minus position is constant within a run.
+    Only runs that touch a chunk's border may go on in the next chunk; those of a listing,
+    two per chunk at most, are then put together.
     """
-    rows = _listing_scan(_priced(sightings(snapshots_with_site)), carry=["capture_idx"])
-    rows = rows.withColumn("_episode", F.col("capture_idx") - F.col("seq"))
-    return (
-        rows.groupBy("site_code", "plate_number", "_episode")
-        .agg(
-            F.min("scraped_at").alias("first_seen"),
-            F.max("scraped_at").alias("last_seen"),
-            F.count(F.lit(1)).alias("captures"),
-            F.min_by("price", "capture_idx").alias("first_price"),
-            F.max_by("price", "capture_idx").alias("last_price"),
-            F.max("current_offer").alias("max_offer"),
-            F.max_by("listing_type", "capture_idx").alias("last_listing_type"),
-            F.max_by("offers_number", "capture_idx").alias("last_offers_number"),
-            F.max_by("next_capture", "capture_idx").alias("next_capture"),
+    listing, idx = ["site_code", "plate_number"], F.col("capture_idx")
+
+    def summed(groups: GroupedData, start: str, end: str, times: tuple[str, str], captures: Column) -> DataFrame:
+        return groups.agg(
+            F.min(start).alias("_start"),
+            F.max(end).alias("_end"),
+            F.min(times[0]).alias("first_seen"),
+            F.max(times[1]).alias("last_seen"),
+            captures.alias("captures"),
+            *(F.min_by(c, start).alias(c) for c in first),
+            *(F.max_by(c, end).alias(c) for c in last),
+            *(F.max(c).alias(c) for c in most),
         )
-        .drop("_episode")
+
+    rows = rows.select(*listing, "capture_chunk", "capture_idx", "scraped_at", *first, *last, *most)
+    position = F.row_number().over(Window.partitionBy(*listing, "capture_chunk").orderBy("capture_idx"))
+    here = rows.withColumn("_run", idx - position).groupBy(*listing, "capture_chunk", "_run")
+    pieces = summed(here, "capture_idx", "capture_idx", ("scraped_at", "scraped_at"), F.count(F.lit(1)))
+
+    pieces = pieces.withColumn("_before", F.col("_start") - 1).withColumn("_after", F.col("_end") + 1)
+    inside = (capture_chunk("_before") == F.col("capture_chunk")) & (capture_chunk("_after") == F.col("capture_chunk"))
+    pieces = pieces.withColumn("_alone", F.when(inside, F.col("_start"))).drop("_before", "_after")
+    along = Window.partitionBy(*listing, "_alone").orderBy("_start")
+    pieces = pieces.withColumn("_starts", F.coalesce(F.lag("_end").over(along) + 1 != F.col("_start"), F.lit(True)).cast("int"))
+    whole = pieces.withColumn("_run", F.sum("_starts").over(along)).groupBy(*listing, "_alone", "_run")
+    return summed(whole, "_start", "_end", ("first_seen", "last_seen"), F.sum("captures")).drop("_alone", "_run", "_start", "_end")
+
+
+def episodes(snapshots_with_site: DataFrame) -> DataFrame:
+    """Listing episodes, each with the site's capture after its last one, null where there is none."""
+    rows = _priced(sightings(snapshots_with_site)).withColumns({
+        "first_price": F.col("price"),
+        "last_price": F.col("price"),
+        "max_offer": F.col("current_offer"),
+        "last_listing_type": F.col("listing_type"),
+        "last_offers_number": F.col("offers_number"),
+    })
+    last = ["last_price", "last_listing_type", "last_offers_number", "next_capture"]
+    return _runs(rows, ["first_price"], last, ["max_offer"]).select(
+        "site_code", "plate_number", "first_seen", "last_seen", "captures", "first_price", "last_price",
+        "max_offer", "last_listing_type", "last_offers_number", "next_capture",
     )
 
 
@@ -104,26 +133,22 @@ def auction_closing_offers(snapshots_with_site: DataFrame) -> DataFrame:
     sale price the captures hold. Runs still listed in the site's newest
     capture are open and left out.
     """
-    scanned = _listing_scan(sightings(snapshots_with_site), carry=["capture_idx"])
-    scanned = scanned.withColumn("_episode", F.col("capture_idx") - F.col("seq"))
-    last = F.struct("listing_type", "current_offer", "offers_number", "time_to_go_seconds", "scraped_at", "next_capture")
-    runs = scanned.groupBy("site_code", "plate_number", "_episode").agg(
-        F.min("scraped_at").alias("first_seen"),
-        F.count(F.lit(1)).alias("captures"),
-        F.min_by("starting_price", "capture_idx").alias("starting_price"),
-        F.max_by(last, "capture_idx").alias("_last"),
-    )
-    closed = runs.where((F.col("_last.listing_type") == AUCTION) & F.col("_last.next_capture").isNotNull())
-    return closed.select(
+    rows = sightings(snapshots_with_site).withColumns({
+        # A flag instead of the next capture's name and time, which would be shuffled with every sighting.
+        "closed": (F.col("listing_type") == AUCTION) & F.col("next_capture").isNotNull(),
+        "closed_at": F.col("scraped_at"),
+    })
+    last = ["closed", "closed_at", "current_offer", "offers_number", "time_to_go_seconds"]
+    return _runs(rows, ["starting_price"], last).where("closed").select(
         "site_code",
         "plate_number",
         "first_seen",
-        F.col("_last.scraped_at").alias("last_seen"),
+        F.col("closed_at").alias("last_seen"),
         "captures",
         "starting_price",
-        F.col("_last.current_offer").alias("closing_offer"),
-        F.col("_last.offers_number").alias("closing_bids"),
-        F.col("_last.time_to_go_seconds").alias("seconds_left"),
+        F.col("current_offer").alias("closing_offer"),
+        F.col("offers_number").alias("closing_bids"),
+        F.col("time_to_go_seconds").alias("seconds_left"),
     )
 
 
