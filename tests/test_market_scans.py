@@ -56,6 +56,13 @@ def plain_id(plate):
     return plate[3:] if plate.startswith("TI ") else plate
 
 
+def test_price_elsewhere_sorts_the_moments_of_a_plate_once(market):
+    """Each further scan would hold another sorted copy of the moments in a task's memory."""
+    df, _ = market
+    plan = cross_site.price_elsewhere(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") <= 3 and "row_number()" not in plan
+
+
 def test_price_elsewhere(market):
     rows, df = market
     got = {(r.source_file, r.plate_number): (r.price, r.other_price, r.other_site_code, r.other_seen_at) for r in cross_site.price_elsewhere(df).collect()}
