@@ -170,3 +170,20 @@ def test_few_pages_are_held_at_once():
     out = list(extract_batches(iter([pa.RecordBatch.from_pylist([page | {"page_id": i} for i in range(n)])])))
     assert [len(set(b.column("page_id").to_pylist())) for b in out] == [PAGES_AT_ONCE, PAGES_AT_ONCE, 1]
     assert sum(b.num_rows for b in out) == n * 8
+
+
+def test_a_page_is_free_once_it_is_read():
+    """Pages must not wait for the garbage collector, or a worker holds ever more of them."""
+    import gc
+    import weakref
+
+    from plateledger.operators.page_parse import parse_page
+
+    gc.disable()
+    try:
+        tree = parse_page(page_b(B_AUCTIONS, B_FIXED))
+        held = weakref.ref(tree.by_id["CAR"])
+        del tree
+        assert held() is None
+    finally:
+        gc.enable()
