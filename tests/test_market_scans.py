@@ -58,7 +58,7 @@ def plain_id(plate):
 
 def test_price_elsewhere_sorts_the_moments_of_a_plate_once(market):
     """Each further scan would hold another sorted copy of the moments in a task's memory."""
-    df, _ = market
+    _, df = market
     plan = cross_site.price_elsewhere(df)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Window [") <= 3 and "row_number()" not in plan
 
