@@ -187,3 +187,19 @@ def test_a_page_is_free_once_it_is_read():
         assert held() is None
     finally:
         gc.enable()
+
+
+def test_long_pages_reach_a_worker_a_few_mb_at_a_time(spark, monkeypatch):
+    """The length of the pages must not decide how much a worker holds."""
+    import pyarrow as pa
+
+    def measured(batches, *_):
+        for batch in batches:
+            row = {"page_id": batch.num_rows, "total_rows": batch.nbytes}
+            yield pa.RecordBatch.from_pylist([row], schema=extract.page_parse.OUTPUT_SCHEMA)
+
+    monkeypatch.setattr(extract.page_parse, "extract_batches", measured)
+    pages = spark.range(0, 1000, 1, 1).selectExpr("id AS page_id", "repeat('x', 20000) AS html")
+    held = extract.parse_pages(pages).select("page_id", "total_rows").collect()
+    assert sum(r.page_id for r in held) == 1000
+    assert max(r.total_rows for r in held) < 8 * 2**20
